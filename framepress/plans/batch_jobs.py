@@ -152,3 +152,79 @@ def merge_poll_outcomes(spark: SparkSession, folder: str, layout: Layout = DEFAU
         "video_id", "transcription_status", "transcript_path", "text_panel_path", "sentence_panel_path",
         "transcription_error", "changed",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_LATEST = """
+polls AS (SELECT DISTINCT * FROM batch_operations),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY operation_name ORDER BY polled_at DESC, coalesce(done, false) DESC) AS rn,
+                  count(*) OVER (PARTITION BY operation_name) AS n_polls FROM polls),
+latest AS (SELECT *, CASE WHEN NOT coalesce(done, false) THEN 'pending'
+                          WHEN error.code IS NOT NULL AND error.code <> 0 THEN 'failed' ELSE 'done' END AS state
+           FROM ranked WHERE rn = 1)
+"""
+
+LATEST_OPERATION_STATE_SQL = f"""
+WITH {_LATEST}
+SELECT operation_name, polled_at, state, error.code AS error_code,
+       CASE WHEN state = 'failed' THEN CASE WHEN error.message IS NOT NULL AND error.message <> '' THEN error.message
+            ELSE 'Google operation failed with code ' || CAST(error.code AS VARCHAR) || '.' END END AS error_message,
+       n_polls, CAST(coalesce(len(file_results), 0) AS BIGINT) AS n_entries
+FROM latest
+"""
+
+TRANSCRIPT_SOURCE_SQL = f"""
+WITH {_LATEST},
+e AS (SELECT operation_name, unnest(file_results) AS f FROM latest WHERE state = 'done'),
+s AS (SELECT operation_name, f.audio_uri AS audio_uri,
+             CASE WHEN coalesce(len(f.inline_result.results), 0) > 0 THEN 'inline'
+                  WHEN coalesce(len(f.transcript.results), 0) > 0 THEN 'legacy_inline'
+                  WHEN coalesce(f.cloud_storage_uri, '') <> '' THEN 'stored'
+                  WHEN coalesce(f.uri, '') <> '' THEN 'legacy_stored' ELSE 'none' END AS source, f
+      FROM e)
+SELECT operation_name, audio_uri, source,
+       CASE WHEN source = 'stored' THEN f.cloud_storage_uri WHEN source = 'legacy_stored' THEN f.uri END AS result_uri
+FROM s
+"""
+
+ERROR_MESSAGES_SQL = """
+WITH e AS (SELECT error AS e FROM batch_operations WHERE error IS NOT NULL
+           UNION ALL SELECT f.error FROM (SELECT unnest(file_results) AS f FROM batch_operations) WHERE f.error IS NOT NULL),
+p AS (SELECT DISTINCT e.code AS code, e.message AS message FROM e)
+SELECT code, message,
+       CASE WHEN code IS NOT NULL AND code <> 0 THEN
+            CASE WHEN message IS NOT NULL AND message <> '' THEN message
+                 ELSE 'Google operation failed with code ' || CAST(code AS VARCHAR) || '.' END END AS text
+FROM p
+"""
+
+BATCH_MEMBERSHIP_SQL = """
+WITH m AS (SELECT batch_id, CAST(unnest(generate_series(1, len(gcs_uris))) AS INTEGER) AS member_index, unnest(gcs_uris) AS gcs_uri
+           FROM stt_batches WHERE len(gcs_uris) > 0)
+SELECT m.batch_id, m.member_index, m.gcs_uri, count(v.video_id) AS n_matches,
+       CASE WHEN count(v.video_id) = 1 THEN min(v.video_id) END AS video_id
+FROM m LEFT JOIN video_state v ON v.transcription_batch_id = m.batch_id AND v.gcs_uri = m.gcs_uri
+GROUP BY m.batch_id, m.member_index, m.gcs_uri
+"""
+
+BATCH_FAILURE_CASCADE_SQL = f"""
+WITH {_LATEST}
+SELECT v.video_id, b.batch_id,
+       CASE WHEN l.error.message IS NOT NULL AND l.error.message <> '' THEN l.error.message
+            ELSE 'Google operation failed with code ' || CAST(l.error.code AS VARCHAR) || '.' END AS error
+FROM stt_batches b JOIN latest l USING (operation_name) JOIN video_state v ON v.transcription_batch_id = b.batch_id
+WHERE b.status = 'submitted' AND l.state = 'failed' AND v.transcription_status <> 'done'
+"""
+
+OLDEST_SUBMITTED_BATCHES_SQL = """
+SELECT batch_id, operation_name, submitted_at, CAST(len(gcs_uris) AS INTEGER) AS n_uris FROM stt_batches
+WHERE status = 'submitted' ORDER BY submitted_at, batch_id LIMIT 50
+"""
+
+BATCH_PACKING_SQL = """
+WITH u AS (SELECT DISTINCT * FROM stage_outcomes WHERE stage = 'upload'),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY started_at DESC,
+                       CASE WHEN ok THEN 2 WHEN NOT ok THEN 1 ELSE 0 END DESC, coalesce(gcs_uri, '') DESC) AS rn FROM u) WHERE rn = 1),
+g AS (SELECT video_id, gcs_uri, row_number() OVER (ORDER BY video_id) AS r FROM l WHERE ok AND gcs_uri IS NOT NULL AND gcs_uri <> '')
+SELECT video_id, gcs_uri, CAST((r - 1) // 5 + 1 AS BIGINT) AS batch_seq, CAST((r - 1) % 5 + 1 AS INTEGER) AS position FROM g
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framepress.operators import manifest as M
+from framepress.plans.sqltext import FALSE_SQL, KNOWN_SQL, TRUE_SQL, number, strip
 from framepress.session import new_run_dir
 from framepress.sources import state_store as store
 from framepress.sources import tables
@@ -136,3 +137,59 @@ def state_write(spark: SparkSession, folder: str) -> DataFrame:
         "transcript_path",
         "transcription_error",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+MANIFEST_SCAN_SQL = """
+SELECT coalesce(id, '') AS id, coalesce(path, '') AS path, coalesce(title, '') AS title,
+       coalesce(is_downloaded, '') AS is_downloaded, coalesce(has_heatmap, '') AS has_heatmap,
+       coalesce(duration, '') AS duration
+FROM manifest_rows
+"""
+
+MANIFEST_VIOLATIONS_SQL = f"""
+WITH r AS (
+  SELECT {strip("coalesce(id, '')")} AS video_id, {strip("coalesce(path, '')")} AS p,
+         {strip("coalesce(is_downloaded, '')")} AS d, {strip("coalesce(has_heatmap, '')")} AS h
+  FROM manifest_rows),
+long AS (
+  SELECT video_id, 'path' AS column_name, p AS value FROM r WHERE video_id <> ''
+  UNION ALL SELECT video_id, 'is_downloaded', d FROM r WHERE video_id <> ''
+  UNION ALL SELECT video_id, 'has_heatmap', h FROM r WHERE video_id <> ''),
+per AS (
+  SELECT video_id, column_name, count(DISTINCT value) AS n_distinct,
+         count(DISTINCT CASE WHEN column_name <> 'path' AND lower(value) NOT IN ({KNOWN_SQL}) THEN value END) AS n_unknown
+  FROM long GROUP BY video_id, column_name)
+SELECT '' AS video_id, 'id' AS column_name, 'blank_id' AS violation, count(*) AS n_values
+FROM r WHERE video_id = '' HAVING count(*) > 0
+UNION ALL SELECT video_id, column_name, 'conflict', n_distinct FROM per WHERE n_distinct > 1
+UNION ALL SELECT video_id, column_name, 'unknown_flag', n_unknown FROM per WHERE n_unknown > 0
+"""
+
+PARSE_FLAGS_SQL = f"""
+SELECT DISTINCT column_name, raw_value,
+       CASE WHEN lower({strip("raw_value")}) IN ({TRUE_SQL}) THEN true
+            WHEN lower({strip("raw_value")}) IN ({FALSE_SQL}) THEN false END AS value
+FROM (SELECT 'is_downloaded' AS column_name, coalesce(is_downloaded, '') AS raw_value FROM manifest_rows
+      UNION ALL SELECT 'has_heatmap', coalesce(has_heatmap, '') FROM manifest_rows)
+"""
+
+PARSE_DURATIONS_SQL = f"""
+SELECT raw_value, {number("s")} AS minutes
+FROM (SELECT raw_value, {strip("raw_value")} AS s FROM (SELECT DISTINCT coalesce(duration, '') AS raw_value FROM manifest_rows))
+"""
+
+DURATION_FILTER_SQL = f"""
+WITH r AS (SELECT {strip("coalesce(id, '')")} AS vid, {strip("coalesce(duration, '')")} AS s FROM manifest_rows),
+n AS (SELECT vid, {number("s")} AS d FROM r WHERE vid <> '')
+SELECT vid AS video_id, min(d) AS duration_minutes FROM n GROUP BY vid
+HAVING bool_and(d IS NOT NULL) AND count(DISTINCT d) = 1 AND min(d) < 30
+"""
+
+UNANALYZED_DIFF_SQL = f"""
+WITH m AS (SELECT {strip("coalesce(id, '')")} AS vid, source_file FROM manifest_rows),
+a AS (SELECT DISTINCT {strip("video_id")} AS vid FROM analyzed_ids)
+SELECT vid AS video_id, count(*) AS n_rows, count(DISTINCT source_file) AS n_sources
+FROM m WHERE vid <> '' AND vid NOT IN (SELECT vid FROM a) GROUP BY vid
+"""

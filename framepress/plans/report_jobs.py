@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from framepress.operators import reports as R
+from framepress.plans.sqltext import ascii_lower
 from framepress.sources import tables
 
 
@@ -58,3 +59,99 @@ def batch_turnaround(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_violations(spark: SparkSession, folder: str) -> DataFrame:
     return R.state_violations(tables.video_state(spark, folder), tables.stt_batches(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+STATUS_COUNTS_SQL = """
+WITH known(area, status) AS (
+  SELECT a, s FROM (VALUES ('audio'), ('image'), ('transcription')) t(a),
+       (VALUES ('waiting_source'), ('waiting_audio'), ('queued'), ('running'), ('done'), ('failed'), ('skipped')) u(s)
+  UNION ALL SELECT 'stt_batch', s FROM (VALUES ('submitted'), ('done'), ('failed')) u(s)),
+found AS (
+  SELECT area, status, count(*) AS n FROM (
+    SELECT 'audio' AS area, audio_status AS status FROM video_state
+    UNION ALL SELECT 'image', image_status FROM video_state
+    UNION ALL SELECT 'transcription', transcription_status FROM video_state
+    UNION ALL SELECT 'stt_batch', status FROM stt_batches) GROUP BY area, status)
+SELECT coalesce(k.area, f.area) AS area, coalesce(k.status, f.status) AS status, CAST(coalesce(f.n, 0) AS BIGINT) AS count
+FROM known k FULL OUTER JOIN found f ON k.area = f.area AND k.status = f.status
+"""
+
+FAILURE_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT CASE WHEN {ascii_lower("transcription_error")} LIKE '%too long%' THEN 'too_long'
+              WHEN {ascii_lower("transcription_error")} LIKE '%internal error%' THEN 'internal_error'
+              WHEN {ascii_lower("transcription_error")} LIKE '%word_level_confidence%' THEN 'old_bad_config_word_confidence'
+              WHEN {ascii_lower("transcription_error")} LIKE '%does not exist in the location named "global"%' THEN 'old_bad_config_global'
+              WHEN transcription_error IS NULL OR transcription_error = '' THEN 'blank_error'
+              ELSE 'other' END AS reason
+  FROM video_state WHERE transcription_status = 'failed')
+SELECT reason, count(*) AS count FROM c GROUP BY reason ORDER BY count DESC, reason
+"""
+
+STAGE_RUN_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM stage_outcomes),
+d AS (SELECT *, row_number() OVER (PARTITION BY stage, run_id, video_id ORDER BY started_at DESC,
+                 CASE WHEN ok THEN 2 WHEN NOT ok THEN 1 ELSE 0 END DESC) AS rn FROM o)
+SELECT stage, run_id, count(*) AS selected, count(*) FILTER (WHERE ok) AS succeeded,
+       count(*) FILTER (WHERE NOT ok) AS failed, count(*) FILTER (WHERE ok IS NULL) AS crashed
+FROM d WHERE rn = 1 GROUP BY stage, run_id
+"""
+
+RECENT_BATCHES_SQL = """
+SELECT batch_id, status, submitted_at, finished_at, error FROM stt_batches ORDER BY submitted_at DESC, batch_id LIMIT 10
+"""
+
+RECENT_FAILED_VIDEOS_SQL = """
+SELECT video_id, transcription_batch_id, gcs_uri, transcription_error, transcription_finished_at FROM video_state
+WHERE transcription_status = 'failed' ORDER BY transcription_finished_at DESC NULLS LAST, video_id LIMIT 20
+"""
+
+RECENT_DONE_VIDEOS_SQL = """
+WITH t AS (SELECT video_id, transcription_finished_at, transcript_path, sentence_panel_path FROM video_state
+           WHERE transcription_status = 'done' ORDER BY transcription_finished_at DESC NULLS LAST, video_id LIMIT 20)
+SELECT t.*, EXISTS (SELECT 1 FROM artifact_files a WHERE a.path = t.transcript_path) AS transcript_exists FROM t
+"""
+
+DONE_BATCH_VIDEOS_SQL = """
+SELECT v.video_id, b.batch_id, b.submitted_at, v.transcription_status, v.gcs_uri
+FROM video_state v JOIN stt_batches b ON v.transcription_batch_id = b.batch_id
+WHERE b.status = 'done' ORDER BY b.submitted_at DESC, v.video_id LIMIT 50
+"""
+
+TRANSCRIPT_AUDIT_SQL = """
+WITH t AS (SELECT v.video_id, b.batch_id, b.submitted_at, v.transcription_status, v.transcript_path
+           FROM video_state v JOIN stt_batches b ON v.transcription_batch_id = b.batch_id
+           WHERE b.status = 'done' ORDER BY b.submitted_at DESC, v.video_id LIMIT 50)
+SELECT t.*, EXISTS (SELECT 1 FROM artifact_files a WHERE a.path = t.transcript_path) AS transcript_exists FROM t
+"""
+
+STAGE_THROUGHPUT_DAILY_SQL = """
+WITH s AS (
+  SELECT 'audio' AS stage, audio_status AS status, audio_started_at AS st, audio_finished_at AS fi FROM video_state
+  UNION ALL SELECT 'image', image_status, image_started_at, image_finished_at FROM video_state
+  UNION ALL SELECT 'transcription', transcription_status, transcription_started_at, transcription_finished_at FROM video_state)
+SELECT CAST(fi AT TIME ZONE 'UTC' AS DATE) AS day, stage, count(*) AS finished,
+       count(*) FILTER (WHERE status = 'done') AS done, count(*) FILTER (WHERE status = 'failed') AS failed,
+       avg((epoch_us(fi) - epoch_us(st)) / 60000000.0) AS mean_minutes
+FROM s WHERE fi IS NOT NULL AND status IN ('done', 'failed') GROUP BY 1, 2
+"""
+
+STORAGE_BY_KIND_SQL = """
+WITH f AS (SELECT kind, video_id, count(*) AS n FROM artifact_files GROUP BY kind, video_id),
+top AS (SELECT kind, video_id, n FROM (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY n DESC, video_id) AS rn FROM f) WHERE rn = 1),
+k AS (SELECT kind, count(*) AS n_files, sum(size_bytes) AS total_bytes, count(*) FILTER (WHERE size_bytes = 0) AS empty_files
+      FROM artifact_files GROUP BY kind)
+SELECT k.kind, k.n_files, CAST(k.total_bytes AS BIGINT) AS total_bytes, k.empty_files, top.video_id AS top_video_id, top.n AS top_files
+FROM k JOIN top USING (kind)
+"""
+
+BATCH_TURNAROUND_SQL = """
+WITH m AS (SELECT transcription_batch_id AS batch_id, count(*) FILTER (WHERE transcription_status = 'done') AS members_done,
+                  count(*) FILTER (WHERE transcription_status = 'failed') AS members_failed
+           FROM video_state WHERE transcription_batch_id IS NOT NULL GROUP BY 1)
+SELECT b.batch_id, b.status, (epoch_us(b.finished_at) - epoch_us(b.submitted_at)) / 60000000.0 AS turnaround_minutes,
+       CAST(len(b.gcs_uris) AS INTEGER) AS n_uris, coalesce(m.members_done, 0) AS members_done,
+       coalesce(m.members_failed, 0) AS members_failed
+FROM stt_batches b LEFT JOIN m USING (batch_id) WHERE b.finished_at IS NOT NULL
+"""

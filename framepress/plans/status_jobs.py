@@ -11,6 +11,7 @@ from framepress.functions.errors import is_quota_error
 from framepress.functions.times import utc_text, utc_timestamp
 from framepress.operators import status as S
 from framepress.plans.settings import DEFAULT_LAYOUT, Layout
+from framepress.plans import sqltext as Q
 from framepress.session import new_run_dir
 from framepress.sources import state_store as store
 from framepress.sources import tables
@@ -193,3 +194,212 @@ def quota_errors(spark: SparkSession, folder: str) -> DataFrame:
     v = tables.video_state(spark, folder).select(F.col("transcription_error").alias("error"))
     texts = b.unionByName(v).where(F.col("error").isNotNull()).distinct()
     return texts.select("error", is_quota_error(F.col("error")).alias("retryable"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), for the default layout.
+_ROOT = DEFAULT_LAYOUT.output_root
+
+AUDIO_CANDIDATES_SQL = """
+SELECT video_id, nas_path, audio_status, audio_attempts FROM video_state WHERE audio_status IN ('queued', 'failed')
+"""
+
+IMAGE_CANDIDATES_SQL = """
+SELECT video_id, nas_path, image_status, image_attempts FROM video_state WHERE image_status IN ('queued', 'failed')
+"""
+
+TRANSCRIPTION_CANDIDATES_SQL = f"""
+SELECT video_id, duration_minutes, transcription_status,
+       CASE WHEN audio_output_path IS NOT NULL AND audio_output_path <> '' THEN audio_output_path
+            ELSE '{_ROOT}/' || video_id || '/audio_temp/audio_full.wav' END AS audio_path
+FROM video_state
+WHERE audio_status = 'done' AND duration_minutes < 20 AND transcription_status IN ('queued', 'failed')
+"""
+
+VIDEO_LOOKUP_SQL = """
+SELECT r.video_id, v.video_id IS NOT NULL AS found, v.nas_path, v.duration_minutes, v.audio_status, v.audio_output_path,
+       v.image_status, v.frame_count, v.transcription_status, v.transcript_path, v.text_panel_path, v.sentence_panel_path
+FROM (SELECT DISTINCT video_id FROM stage_outcomes) r LEFT JOIN video_state v ON v.video_id = r.video_id
+"""
+
+_INVENTORY = f"""
+frames AS (
+  SELECT split_part(substr(path, {len(_ROOT) + 2}), '/', 1) AS vid, count(*) AS n
+  FROM artifact_files
+  WHERE starts_with(path, '{_ROOT}/') AND regexp_full_match(substr(path, {len(_ROOT) + 2}), '(?s)[^/]+/image_temp/image_split-[^/]*[.]png')
+  GROUP BY 1),
+inventory AS (
+  SELECT v.video_id, a.path IS NOT NULL AS audio_exists, CAST(coalesce(f.n, 0) AS BIGINT) AS n_frames,
+         t.path IS NOT NULL AS transcript_exists,
+         CASE WHEN t.path IS NOT NULL THEN t.size_bytes = 0 OR (t.size_bytes <= 256 AND {Q.strip("coalesce(t.text_head, '')")} = '') END AS transcript_blank
+  FROM video_state v
+  LEFT JOIN artifact_files a ON a.path = '{_ROOT}/' || v.video_id || '/audio_temp/audio_full.wav'
+  LEFT JOIN frames f ON f.vid = v.video_id
+  LEFT JOIN artifact_files t ON t.path = v.transcript_path)
+"""
+
+ARTIFACT_INVENTORY_SQL = f"WITH {_INVENTORY} SELECT * FROM inventory"
+
+VIDEO_PROGRESS_SQL = f"""
+WITH {_INVENTORY},
+p AS (
+  SELECT v.video_id, v.audio_status, v.image_status, v.transcription_status, i.audio_exists, i.n_frames, i.transcript_exists,
+    CASE WHEN v.audio_status = 'done' AND i.audio_exists THEN 'reuse'
+         WHEN i.audio_exists AND v.audio_status IN ('queued', 'failed') THEN 'adopt'
+         WHEN v.audio_status IN ('queued', 'failed') THEN 'run' ELSE 'blocked' END AS audio_action,
+    CASE WHEN v.image_status = 'done' AND v.frame_count IS NOT NULL THEN 'reuse'
+         WHEN i.n_frames > 0 THEN 'adopt'
+         WHEN v.image_status IN ('queued', 'failed') THEN 'run' ELSE 'blocked' END AS image_action,
+    CASE WHEN v.transcription_status = 'done' AND v.transcript_path IS NOT NULL AND v.text_panel_path IS NOT NULL
+              AND v.sentence_panel_path IS NOT NULL THEN 'reuse'
+         WHEN v.transcription_status = 'done' THEN 'blocked'
+         WHEN v.transcription_status NOT IN ('queued', 'failed') THEN 'blocked'
+         WHEN v.audio_status <> 'done' THEN 'blocked' ELSE 'run' END AS transcription_action,
+    v.audio_status = 'done' AND v.image_status = 'done' AND v.transcription_status = 'done' AS complete
+  FROM video_state v JOIN inventory i USING (video_id))
+SELECT * FROM p
+"""
+
+RESUME_ACTIONS_SQL = f"""
+WITH progress AS ({VIDEO_PROGRESS_SQL})
+SELECT video_id, 'audio' AS stage, audio_action AS action FROM progress
+UNION ALL SELECT video_id, 'image', image_action FROM progress
+UNION ALL SELECT video_id, 'transcription', transcription_action FROM progress
+"""
+
+FRAME_COUNT_CHECK_SQL = f"""
+WITH {_INVENTORY}
+SELECT v.video_id, v.frame_count, i.n_frames FROM video_state v JOIN inventory i USING (video_id)
+WHERE v.image_status = 'done' AND v.frame_count IS NOT NULL AND i.n_frames <> v.frame_count
+"""
+
+ORPHAN_ARTIFACTS_SQL = """
+SELECT video_id, count(*) AS n_files, sum(size_bytes) AS total_bytes FROM artifact_files
+WHERE video_id NOT IN (SELECT video_id FROM video_state) GROUP BY video_id
+"""
+
+STALE_RUNNING_STAGES_SQL = """
+WITH s AS (
+  SELECT video_id, 'audio' AS stage, audio_status AS status, audio_started_at AS started_at FROM video_state
+  UNION ALL SELECT video_id, 'image', image_status, image_started_at FROM video_state
+  UNION ALL SELECT video_id, 'transcription', transcription_status, transcription_started_at FROM video_state)
+SELECT video_id, stage, started_at,
+       (epoch_us(TIMESTAMPTZ '2026-06-30 00:00:00+00') - epoch_us(started_at)) / 3600000000.0 AS hours_running
+FROM s WHERE status = 'running'
+  AND (started_at IS NULL OR started_at < TIMESTAMPTZ '2026-06-30 00:00:00+00' - INTERVAL 24 HOUR)
+"""
+
+REQUEUE_INTERNAL_ERRORS_SQL = f"""
+WITH c AS (SELECT *, transcription_status = 'failed' AND coalesce(contains({Q.ascii_lower("transcription_error")}, 'internal error'), false) AS changed
+           FROM video_state)
+SELECT video_id,
+       CASE WHEN changed THEN 'queued' ELSE transcription_status END AS transcription_status,
+       CASE WHEN changed THEN NULL ELSE transcription_error END AS transcription_error,
+       CASE WHEN changed THEN NULL ELSE transcription_batch_id END AS transcription_batch_id,
+       CASE WHEN changed THEN NULL ELSE gcs_uri END AS gcs_uri,
+       CASE WHEN changed THEN NULL ELSE transcription_started_at END AS transcription_started_at,
+       CASE WHEN changed THEN NULL ELSE transcription_finished_at END AS transcription_finished_at,
+       changed
+FROM c
+"""
+
+REQUEUE_EMPTY_TRANSCRIPTS_SQL = f"""
+WITH c AS (
+  SELECT v.*, v.transcription_status = 'done' AND v.transcript_path IS NOT NULL
+         AND (a.path IS NULL OR a.size_bytes = 0 OR (a.size_bytes <= 256 AND {Q.strip("coalesce(a.text_head, '')")} = '')) AS changed
+  FROM video_state v LEFT JOIN artifact_files a ON a.path = v.transcript_path)
+SELECT video_id,
+       CASE WHEN changed THEN 'queued' ELSE transcription_status END AS transcription_status,
+       CASE WHEN changed THEN NULL ELSE transcript_path END AS transcript_path,
+       CASE WHEN changed THEN NULL ELSE text_panel_path END AS text_panel_path,
+       CASE WHEN changed THEN NULL ELSE sentence_panel_path END AS sentence_panel_path,
+       CASE WHEN changed THEN NULL ELSE transcription_batch_id END AS transcription_batch_id,
+       CASE WHEN changed THEN NULL ELSE gcs_uri END AS gcs_uri,
+       changed
+FROM c
+"""
+
+_DECIDING = """
+o AS (SELECT DISTINCT * FROM stage_outcomes WHERE stage = '{stage}'),
+runs AS (SELECT video_id, count(DISTINCT run_id) AS n_runs FROM o GROUP BY video_id),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY started_at DESC,
+                          coalesce(finished_at, started_at) DESC, CAST(ok AS INT) DESC NULLS LAST, run_id DESC) AS rn FROM o) WHERE rn = 1),
+m AS (SELECT v.*, d.video_id IS NOT NULL AND v.{stage}_status IN ('queued', 'failed') AS changed, runs.n_runs,
+             d.started_at AS d_started, d.finished_at AS d_finished, d.ok AS d_ok, d.output_path AS d_output,
+             d.frame_count AS d_frames, d.error AS d_error
+      FROM video_state v LEFT JOIN d USING (video_id) LEFT JOIN runs USING (video_id))
+"""
+
+MERGE_AUDIO_OUTCOMES_SQL = "WITH " + _DECIDING.format(stage="audio") + """
+SELECT video_id,
+  CASE WHEN NOT changed THEN audio_status WHEN d_ok THEN 'done' WHEN NOT d_ok THEN 'failed' ELSE 'running' END AS audio_status,
+  CASE WHEN changed AND d_ok THEN d_output ELSE audio_output_path END AS audio_output_path,
+  CASE WHEN changed THEN audio_attempts + n_runs ELSE audio_attempts END AS audio_attempts,
+  CASE WHEN changed THEN d_started ELSE audio_started_at END AS audio_started_at,
+  CASE WHEN NOT changed THEN audio_finished_at WHEN d_ok IS NULL THEN NULL ELSE d_finished END AS audio_finished_at,
+  CASE WHEN NOT changed THEN audio_error WHEN d_ok = false THEN d_error END AS audio_error,
+  CASE WHEN changed AND d_ok AND transcription_status = 'waiting_audio' THEN 'queued' ELSE transcription_status END AS transcription_status,
+  CASE WHEN changed THEN coalesce(d_finished, d_started) ELSE updated_at END AS updated_at
+FROM m
+"""
+
+MERGE_IMAGE_OUTCOMES_SQL = "WITH " + _DECIDING.format(stage="image") + """
+SELECT video_id,
+  CASE WHEN NOT changed THEN image_status WHEN d_ok THEN 'done' WHEN NOT d_ok THEN 'failed' ELSE 'running' END AS image_status,
+  CASE WHEN changed AND d_ok THEN d_output ELSE image_output_dir END AS image_output_dir,
+  CASE WHEN changed AND d_ok THEN d_frames ELSE frame_count END AS frame_count,
+  CASE WHEN changed THEN image_attempts + n_runs ELSE image_attempts END AS image_attempts,
+  CASE WHEN changed THEN d_started ELSE image_started_at END AS image_started_at,
+  CASE WHEN NOT changed THEN image_finished_at WHEN d_ok IS NULL THEN NULL ELSE d_finished END AS image_finished_at,
+  CASE WHEN NOT changed THEN image_error WHEN d_ok = false THEN d_error END AS image_error,
+  CASE WHEN changed THEN coalesce(d_finished, d_started) ELSE updated_at END AS updated_at
+FROM m
+"""
+
+MERGE_TRANSCRIPTION_OUTCOMES_SQL = "WITH " + _DECIDING.format(stage="transcription") + """
+SELECT video_id,
+  CASE WHEN NOT changed THEN transcription_status WHEN d_ok THEN 'done' WHEN NOT d_ok THEN 'failed' ELSE 'running' END AS transcription_status,
+  CASE WHEN changed AND d_ok THEN d_output ELSE transcript_path END AS transcript_path,
+  CASE WHEN changed AND d_ok THEN regexp_extract(d_output, '(?s)^(.*/)', 1) || 'text_panel_google.csv' ELSE text_panel_path END AS text_panel_path,
+  CASE WHEN changed AND d_ok THEN regexp_extract(d_output, '(?s)^(.*/)', 1) || 'google_sentence_panel.csv' ELSE sentence_panel_path END AS sentence_panel_path,
+  CASE WHEN changed THEN transcription_attempts + n_runs ELSE transcription_attempts END AS transcription_attempts,
+  CASE WHEN NOT changed THEN transcription_finished_at WHEN d_ok IS NULL THEN NULL ELSE d_finished END AS transcription_finished_at,
+  CASE WHEN NOT changed THEN transcription_error WHEN d_ok = false THEN d_error END AS transcription_error
+FROM m
+"""
+
+UPGRADE_STATUS_TABLE_SQL = """
+SELECT video_id, transcription_batch_id, transcription_status, updated_at FROM video_state
+"""
+
+ARTIFACT_PATHS_SQL = f"""
+SELECT video_id, '{_ROOT}/' || video_id AS work_dir,
+       '{_ROOT}/' || video_id || '/audio_temp/audio_full.wav' AS audio_path,
+       '{_ROOT}/' || video_id || '/audio_temp/audio_full_left.wav' AS left_path,
+       '{_ROOT}/' || video_id || '/audio_temp/audio_full_right.wav' AS right_path,
+       '{_ROOT}/' || video_id || '/image_temp' AS image_dir,
+       '{_ROOT}/' || video_id || '/result_temp/script_google.txt' AS transcript_path,
+       '{_ROOT}/' || video_id || '/result_temp/text_panel_google.csv' AS text_panel_path,
+       '{_ROOT}/' || video_id || '/result_temp/google_sentence_panel.csv' AS sentence_panel_path,
+       CASE WHEN transcription_batch_id IS NOT NULL
+            THEN '{DEFAULT_LAYOUT.bucket_uri}/stt_results/' || transcription_batch_id || '/' END AS result_prefix
+FROM video_state
+"""
+
+SPLIT_OBJECT_URIS_SQL = """
+WITH u AS (SELECT gcs_uri AS uri FROM video_state UNION SELECT unnest(gcs_uris) FROM stt_batches)
+SELECT uri, regexp_full_match(uri, '(?s)gs://[^/]+/.+') AS valid,
+       CASE WHEN regexp_full_match(uri, '(?s)gs://[^/]+/.+') THEN split_part(substr(uri, 6), '/', 1) END AS bucket,
+       CASE WHEN regexp_full_match(uri, '(?s)gs://[^/]+/.+') THEN substr(uri, 7 + length(split_part(substr(uri, 6), '/', 1))) END AS object
+FROM u WHERE uri IS NOT NULL
+"""
+
+UTC_STAMPS_SQL = f"""
+SELECT video_id, {Q.utc_text("created_at")} AS created_text, {Q.utc_text("updated_at")} AS updated_text FROM video_state
+"""
+
+QUOTA_ERRORS_SQL = f"""
+WITH e AS (SELECT error FROM stt_batches UNION SELECT transcription_error FROM video_state)
+SELECT error, contains({Q.ascii_lower("error")}, 'resource_exhausted') OR contains({Q.ascii_lower("error")}, 'resourceexhausted')
+              OR contains({Q.ascii_lower("error")}, 'resource has been exhausted') OR contains({Q.ascii_lower("error")}, 'check quota') AS retryable
+FROM e WHERE error IS NOT NULL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framepress.operators import operations as O
 from framepress.operators import transcripts as TR
+from framepress.plans.sqltext import strip
 from framepress.sources import tables
 
 KEY = ["result_uri"]
@@ -49,3 +50,88 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def inline_word_panel(spark: SparkSession, folder: str) -> DataFrame:
     return O.inline_word_panel(tables.batch_operations(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_FILES = """
+files AS (SELECT DISTINCT ON (result_uri) result_uri, written_at, results FROM stored_results),
+fw AS (SELECT result_uri, results,
+              flatten(list_transform(list_filter(results, lambda r: r.alternatives[1].words IS NOT NULL),
+                                     lambda r: r.alternatives[1].words)) AS ws
+       FROM files),
+words AS (
+  SELECT result_uri, word_index, w.word AS text,
+         coalesce(TRY_CAST(regexp_replace(w.start_offset, 's$', '') AS DOUBLE), 0) AS onset,
+         coalesce(TRY_CAST(regexp_replace(w.end_offset, 's$', '') AS DOUBLE), 0) AS "offset",
+         coalesce(right(w.word, 1) IN (',', '.', '!', '?'), false) AS sentence_end
+  FROM (SELECT result_uri, unnest(generate_series(1, len(ws))) AS word_index, unnest(ws) AS w FROM fw WHERE len(ws) > 0))
+"""
+
+RESULT_SCAN_SQL = f"""
+WITH files AS (SELECT DISTINCT ON (result_uri) result_uri, written_at, results FROM stored_results)
+SELECT result_uri, written_at, CAST(len(results) AS BIGINT) AS n_results,
+       CAST(coalesce(list_sum(list_transform(results, lambda r: coalesce(len(r.alternatives[1].words), 0))), 0) AS BIGINT) AS n_words,
+       CAST(len(list_filter(results, lambda r: r.alternatives[1] IS NOT NULL
+                                       AND coalesce(len(r.alternatives[1].words), 0) = 0
+                                       AND coalesce({strip("r.alternatives[1].transcript")}, '') <> '')) AS BIGINT) AS n_text_only
+FROM files
+"""
+
+WORD_PANEL_SQL = f"""
+WITH {_FILES}
+SELECT result_uri, CAST(word_index AS BIGINT) AS word_index, text, onset, "offset", "offset" - onset AS duration, sentence_end
+FROM words
+"""
+
+SENTENCE_PANEL_SQL = f"""
+WITH {_FILES},
+tagged AS (
+  SELECT *, "offset" - onset AS duration,
+         1 + coalesce(sum(CASE WHEN right(text, 1) IN ('.', '!', '?') THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY result_uri ORDER BY word_index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS sentence_id,
+         sum(CASE WHEN right(text, 1) IN ('.', '!', '?') THEN 1 ELSE 0 END) OVER (PARTITION BY result_uri) AS n_closed
+  FROM words)
+SELECT result_uri, CAST(sentence_id AS BIGINT) AS sentence_id, string_agg(coalesce(text, ''), ' ' ORDER BY word_index) AS text,
+       min(onset) AS onset, max("offset") AS "offset", sum(duration) AS duration, count(*) AS n_words
+FROM tagged WHERE sentence_id <= n_closed GROUP BY result_uri, sentence_id
+"""
+
+TRANSCRIPT_TEXT_SQL = f"""
+WITH {_FILES},
+t AS (
+  SELECT result_uri,
+         array_to_string(list_transform(ws, lambda x: coalesce(x.word, '')), ' ') AS from_words,
+         array_to_string(list_filter(list_transform(list_filter(results, lambda r: r.alternatives[1] IS NOT NULL),
+                                                    lambda r: {strip("r.alternatives[1].transcript")}),
+                                     lambda x: x IS NOT NULL AND x <> ''), ' ') AS from_segments
+  FROM fw)
+SELECT result_uri, CASE WHEN coalesce(from_words, '') <> '' THEN from_words ELSE coalesce(from_segments, '') END AS transcript_text FROM t
+"""
+
+OFFSET_SECONDS_SQL = """
+WITH w AS (SELECT unnest(flatten(list_transform(list_filter(results, lambda r: r.alternatives[1].words IS NOT NULL),
+                                                lambda r: r.alternatives[1].words))) AS w FROM stored_results),
+v AS (SELECT w.start_offset AS raw_value FROM w UNION SELECT w.end_offset FROM w)
+SELECT raw_value, coalesce(TRY_CAST(regexp_replace(raw_value, 's$', '') AS DOUBLE), 0) AS seconds FROM v
+"""
+
+FORMAT_PANEL_VALUES_SQL = f"""
+WITH {_FILES}
+SELECT result_uri, CAST(word_index AS BIGINT) AS word_index, printf('%.2f', onset) AS onset_text,
+       printf('%.2f', "offset") AS offset_text, printf('%.2f', "offset" - onset) AS duration_text,
+       CASE WHEN sentence_end THEN 'True' ELSE 'False' END AS sentence_end_text
+FROM words
+"""
+
+SPEECH_RATE_PER_FILE_SQL = f"""
+WITH {_FILES},
+s AS (
+  SELECT result_uri, count(*) AS n_words, sum("offset" - onset) AS speech_seconds, max("offset") - min(onset) AS span_seconds,
+         count(*) FILTER (WHERE right(text, 1) IN ('.', '!', '?')) AS n_sentences,
+         count(*) - coalesce(max(word_index) FILTER (WHERE right(text, 1) IN ('.', '!', '?')), 0) AS trailing_words
+  FROM words GROUP BY result_uri)
+SELECT result_uri, n_words, speech_seconds, span_seconds,
+       CASE WHEN span_seconds > 0 THEN n_words * 60.0 / span_seconds END AS words_per_minute,
+       n_sentences, CAST(trailing_words AS BIGINT) AS trailing_words
+FROM s
+"""

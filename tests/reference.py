@@ -1,0 +1,71 @@
+"""Compare a job's rows with its DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import duckdb
+
+TABLES = ["manifest_rows", "video_state", "stt_batches", "batch_operations", "stored_results",
+          "artifact_files", "stage_outcomes", "analyzed_ids"]
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v.isoformat())
+    if isinstance(v, dt.date):
+        return ("date", v.isoformat())
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return ("f", v)
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
+    if isinstance(v, dict):
+        return ("d", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+    if v is None:
+        return ("none",)
+    return ("v", v)
+
+
+def _key(row):
+    return tuple(repr(x) if x[0] != "f" else repr(round(x[1], 6)) for x in row)
+
+
+def _close(a, b):
+    if a[0] == "f" and b[0] == "f":
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def spark_rows(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def duck_rows(con, sql, columns):
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in columns]
+    return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
+
+
+def assert_same(df, con, sql, ordered: bool = False):
+    got = spark_rows(df)
+    want = duck_rows(con, sql, df.columns)
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
+    if not ordered:
+        got, want = sorted(got, key=_key), sorted(want, key=_key)
+    for g, w in zip(got, want):
+        if not all(_close(a, b) for a, b in zip(g, w)):
+            raise AssertionError(f"rows differ:\n spark {g}\n sql   {w}")
