@@ -390,3 +390,67 @@ def poll_summary(batches: DataFrame, polls: DataFrame, videos: DataFrame, n: int
         *[F.col(x).cast("long").alias(x) for x in ["checked", "pending", "done_batches", "failed_batches", "errored_batches", "done_videos", "failed_videos"]],
         (F.col("submitted_total") - F.col("done_batches") - F.col("failed_batches")).cast("long").alias("still_submitted"),
     )
+
+
+def poll_phases(n_batches: int, first_unsettled: list[int], window: int) -> list[tuple[int, int, int, int]]:
+    """Pass arithmetic of a poll loop, as (start, end, first_pass, step) position ranges.
+
+    Positions 1..n_batches are the initially submitted batches, oldest first;
+    ``first_unsettled`` holds the (1-based) positions of the first ``window``
+    batches that never settle. Each pass polls the ``window`` oldest batches
+    still submitted: the u unsettled ones seen so far plus ``window - u`` new
+    ones. While u stays the same, passes advance by a fixed step, so the whole
+    schedule is at most ``window`` arithmetic progressions. The loop stops
+    after a pass that settles nothing, which happens once u reaches ``window``
+    or every batch has been seen.
+    """
+    p = sorted(first_unsettled)[:window]
+    phases = []
+    n, k = 0, 0
+    while n < n_batches:
+        u = sum(1 for x in p if x <= n)
+        if u >= window:
+            break
+        step = window - u
+        nxt = p[u] if u < len(p) else None
+        target = n_batches if nxt is None else min(nxt, n_batches)
+        passes = -(-(target - n) // step)
+        end = min(n + passes * step, n_batches)
+        phases.append((n, end, k, step))
+        n, k = end, k + passes
+    return phases
+
+
+def poll_loop_schedule(batches: DataFrame, polls: DataFrame, videos: DataFrame, window: int = 10) -> DataFrame:
+    """The pass in which each initially submitted batch settles under repeated poll passes.
+
+    Batches are ordered by (submitted_at, batch_id) with a distributed global
+    rank. Only the positions of the first ``window`` unsettled batches (a
+    top-k) and the batch count reach the driver; the pass of every position is
+    then a closed-form column expression.
+    """
+    members = submitted_members(batches, polls, videos)
+    outcome = members.groupBy("batch_id").agg(F.first("new_batch_status").alias("new_status"))
+    submitted = batches.where(F.col("status") == "submitted").select("batch_id", "submitted_at")
+    ranked = global_row_number(
+        submitted.join(outcome, "batch_id", "left").withColumn(
+            "settles", F.coalesce(F.col("new_status").isin("done", "failed"), F.lit(False))
+        ),
+        ["submitted_at", "batch_id"],
+        name="pos",
+    )
+    n_batches = ranked.count()
+    heads = [r["pos"] for r in ranked.where(~F.col("settles")).orderBy("pos").limit(window).select("pos").collect()]
+    phases = poll_phases(n_batches, heads, window)
+    pos = F.col("pos")
+    settled_pass = F.lit(None).cast("long")
+    for start, end, first_pass, step in reversed(phases):
+        settled_pass = F.when(
+            (pos > start) & (pos <= end), F.lit(first_pass) + F.ceil((pos - F.lit(start)) / F.lit(step))
+        ).otherwise(settled_pass)
+    settled_pass = F.when(F.col("settles"), settled_pass).cast("long")
+    return ranked.select(
+        "batch_id",
+        settled_pass.alias("settled_pass"),
+        F.when(settled_pass.isNotNull(), F.col("new_status")).otherwise(F.lit("submitted")).alias("final_status"),
+    )

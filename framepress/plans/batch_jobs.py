@@ -53,6 +53,12 @@ def oldest_submitted_batches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def poll_loop_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return B.poll_loop_schedule(
+        tables.stt_batches(spark, folder), tables.batch_operations(spark, folder), tables.video_state(spark, folder)
+    )
+
+
 def poll_summary(spark: SparkSession, folder: str) -> DataFrame:
     return B.poll_summary(
         tables.stt_batches(spark, folder), tables.batch_operations(spark, folder), tables.video_state(spark, folder)
