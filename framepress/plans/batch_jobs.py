@@ -100,9 +100,12 @@ def done_member_files(members: DataFrame, polls: DataFrame, stored: DataFrame) -
     return from_inline.unionByName(from_stored)
 
 
-def collect_results(
+def collect_tables(
     spark: SparkSession,
-    folder: str,
+    batches: DataFrame,
+    polls: DataFrame,
+    videos: DataFrame,
+    stored: DataFrame,
     out_dir: str,
     run_time: Column,
     layout: Layout = DEFAULT_LAYOUT,
@@ -111,21 +114,17 @@ def collect_results(
     """One collection pass over every submitted batch.
 
     Writes, under ``out_dir``: the classified members, the word, sentence and
-    transcript tables of done members, the new videos and batches, and the
-    pass counters; optionally exports each done video's three files. Returns
-    the members as written.
+    transcript tables of done members, and the new videos and batches
+    (together, as one state); optionally exports each done video's three
+    files under the output root. Every stage is written before the next reads
+    it, so a lost executor only recomputes from the last written table.
+    Returns the members as written.
     """
-    batches = tables.stt_batches(spark, folder)
-    polls = tables.batch_operations(spark, folder)
-    videos = tables.video_state(spark, folder)
-    stored = tables.stored_results(spark, folder)
-
     B.submitted_members(batches, polls, videos).write.mode("errorifexists").parquet(f"{out_dir}/members")
     members = spark.read.parquet(f"{out_dir}/members")
 
     files = done_member_files(members, polls, stored)
-    words = TR.word_panel(files, ["video_id"])
-    words.write.mode("errorifexists").parquet(f"{out_dir}/word_panel")
+    TR.word_panel(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/word_panel")
     words = spark.read.parquet(f"{out_dir}/word_panel")
     TR.sentence_panel(words, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/sentence_panel")
     TR.transcripts(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/transcripts")
@@ -137,14 +136,36 @@ def collect_results(
 
     cascade = B.batch_failure_cascade(batches, polls, videos)
     events = B.poll_events(members, cascade)
-    new_videos = B.merge_poll_videos(videos, events, layout.output_root, run_time)
-    new_videos.write.mode("errorifexists").parquet(f"{out_dir}/videos_with_changes")
+    B.merge_poll_videos(videos, events, layout.output_root, run_time).write.mode("errorifexists").parquet(
+        f"{out_dir}/videos_with_changes"
+    )
     written = spark.read.parquet(f"{out_dir}/videos_with_changes")
-    new_batches = B.merge_poll_batches(batches, members, run_time)
-    store.write_state(out_dir, written.drop("changed"), new_batches)
+    store.write_state(out_dir, written.drop("changed"), B.merge_poll_batches(batches, members, run_time))
     return members
 
 
+def collect_results(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    run_time: Column,
+    layout: Layout = DEFAULT_LAYOUT,
+    export_files: bool = False,
+) -> DataFrame:
+    """``collect_tables`` over a collection folder's tables."""
+    return collect_tables(
+        spark,
+        tables.stt_batches(spark, folder),
+        tables.batch_operations(spark, folder),
+        tables.video_state(spark, folder),
+        tables.stored_results(spark, folder),
+        out_dir,
+        run_time,
+        layout,
+        export_files,
+    )
+
+
 def collect_batch_results(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     out = new_run_dir(spark, "collect")
     members = collect_results(spark, folder, out, F.current_timestamp(), layout)

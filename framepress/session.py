@@ -62,3 +62,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(shared_work_root(spark), "checkpoints"))
+
+
+_SHIPPED: dict[str, str] = {}
+
+
+def ship_packages(spark: SparkSession, packages: list[str]) -> None:
+    """Send importable Python packages to the executors with ``addPyFile``.
+
+    Needed when the package is not installed on the executors (a notebook, a
+    checkout used in place). Each package is zipped once per process.
+    """
+    import importlib
+    import zipfile
+
+    for name in packages:
+        if name in _SHIPPED:
+            continue
+        pkg_dir = os.path.dirname(importlib.import_module(name).__file__)
+        parent = os.path.dirname(pkg_dir)
+        target = os.path.join(tempfile.mkdtemp(prefix="framepress-ship-"), f"{name.replace('.', '_')}.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.relpath(full, parent))
+        spark.sparkContext.addPyFile(target)
+        _SHIPPED[name] = target
