@@ -61,7 +61,9 @@ def membership_error_text(batch_id: Column, uri: Column, n: Column) -> Column:
     )
 
 
-def submitted_members(batches: DataFrame, polls: DataFrame, videos: DataFrame) -> DataFrame:
+def submitted_members(
+    batches: DataFrame, polls: DataFrame, videos: DataFrame, statuses: tuple[str, ...] = ("submitted",)
+) -> DataFrame:
     """Every member of every submitted batch with its operation's latest state and its outcome.
 
     Outcomes: pending (no poll, or not done), operation_failed, membership_error
@@ -69,7 +71,7 @@ def submitted_members(batches: DataFrame, polls: DataFrame, videos: DataFrame) -
     skipped, missing_result, file_error, missing_transcript or done.
     ``new_batch_status`` is what the batch becomes.
     """
-    submitted = batches.where(F.col("status") == "submitted")
+    submitted = batches.where(F.col("status").isin(*statuses))
     snaps = latest_snapshots(polls)
     states = snaps.select(
         "operation_name",

@@ -166,6 +166,50 @@ def collect_results(
     )
 
 
+def transcript_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the transcript text and both panels of every video with a finished recognition result.
+
+    Members of batches in any status whose operation finished are matched to
+    exactly one video; their inline or stored results become word, sentence
+    and transcript tables, and each video's three files are written under a
+    fresh output root in the shared work folder. Returns one row per video
+    with its counts and the file names relative to that root.
+    """
+    out = new_run_dir(spark, "export")
+    members = B.submitted_members(
+        tables.stt_batches(spark, folder),
+        tables.batch_operations(spark, folder),
+        tables.video_state(spark, folder),
+        statuses=("submitted", "done", "failed"),
+    )
+    ready = members.where(F.col("outcome").isin("done", "skipped") & F.col("video_id").isNotNull())
+    ready = ready.withColumn("outcome", F.lit("done"))
+    files = done_member_files(ready, tables.batch_operations(spark, folder), tables.stored_results(spark, folder))
+    files = files.groupBy("video_id").agg(F.first("norm").alias("norm"))
+    files.write.mode("errorifexists").parquet(f"{out}/files")
+    files = spark.read.parquet(f"{out}/files")
+    words = TR.word_panel(files, ["video_id"])
+    words.write.mode("errorifexists").parquet(f"{out}/word_panel")
+    words = spark.read.parquet(f"{out}/word_panel")
+    sentences = TR.sentence_panel(words, ["video_id"])
+    bundles = export.export_bundles(TR.transcripts(files, ["video_id"]), words, sentences)
+    root = f"{out}/files_root"
+    export.export_transcripts(bundles, root).write.mode("errorifexists").parquet(f"{out}/exported")
+    done = spark.read.parquet(f"{out}/exported")
+    counts = words.groupBy("video_id").agg(F.count(F.lit(1)).alias("n_words"))
+    n_sent = sentences.groupBy("video_id").agg(F.count(F.lit(1)).alias("n_sentences"))
+    rel = len(root) + 2
+    return done.join(counts, "video_id", "left").join(n_sent, "video_id", "left").select(
+        "video_id",
+        F.substring("transcript_path", rel, 1 << 20).alias("transcript_file"),
+        F.substring("text_panel_path", rel, 1 << 20).alias("text_panel_file"),
+        F.substring("sentence_panel_path", rel, 1 << 20).alias("sentence_panel_file"),
+        F.coalesce(F.col("n_words"), F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce(F.col("n_sentences"), F.lit(0)).cast("long").alias("n_sentences"),
+        "error",
+    )
+
+
 def collect_batch_results(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     out = new_run_dir(spark, "collect")
     members = collect_results(spark, folder, out, F.current_timestamp(), layout)
