@@ -21,8 +21,14 @@ def video(video_id: str, **over) -> dict:
     return row
 
 
+def _nullable(schema):
+    from pyspark.sql import types as T
+
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
 def videos_df(spark, rows):
-    return spark.createDataFrame([tuple(r[f.name] for f in VIDEOS.fields) for r in rows], VIDEOS)
+    return spark.createDataFrame([tuple(r[f.name] for f in VIDEOS.fields) for r in rows], _nullable(VIDEOS))
 
 
 def batches_df(spark, rows):
