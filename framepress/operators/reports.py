@@ -48,16 +48,17 @@ def status_counts(videos: DataFrame, batches: DataFrame | None) -> DataFrame:
     only the stage areas are reported.
     """
     long = videos.select(
-        F.inline(F.array(*[F.struct(F.lit(s).alias("area"), F.col(f"{s}_status").alias("status")) for s in STAGES]))
+        F.inline(F.array(*[F.struct(F.lit(s).alias("area"), F.col(f"{s}_status").alias("status")) for s in STAGES])),
+        F.lit(1).alias("w"),
     )
     if batches is not None:
-        long = long.unionByName(batches.select(F.lit("stt_batch").alias("area"), "status"))
-    counts = long.groupBy("area", "status").agg(F.count(F.lit(1)).alias("count"))
+        long = long.unionByName(batches.select(F.lit("stt_batch").alias("area"), "status", F.lit(1).alias("w")))
     known = known_statuses(videos.sparkSession)
     if batches is None:
         known = known.where(F.col("area") != "stt_batch")
-    joined = known.join(counts, ["area", "status"], "full_outer")
-    return joined.select("area", "status", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
+    # Known statuses enter with weight 0, so they appear even when no row has them; no join needed.
+    rows = long.unionByName(known.withColumn("w", F.lit(0)))
+    return rows.groupBy("area", "status").agg(F.sum("w").cast("long").alias("count"))
 
 
 def failure_class(error: Column) -> Column:

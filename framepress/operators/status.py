@@ -124,15 +124,25 @@ def blank_text_file(size_bytes: Column, text_head: Column) -> Column:
     return (size_bytes == 0) | ((size_bytes <= 256) & (F.coalesce(strip_ws(text_head), F.lit("")) == ""))
 
 
+FRAME_PATH_PATTERN = rf"(?s)/{IMAGE_DIR}/{FRAME_PREFIX}[^/]*\.png\z"
+
+
 def file_checks(videos: DataFrame, files: DataFrame, path_col: str) -> DataFrame:
     """``(video_id, exists, blank)`` for the file each video records in ``path_col``.
 
-    Paths compare exactly. The listing side is projected to three columns; a
-    null path never matches.
+    Paths compare exactly; a null path never matches. Frame files make up
+    nearly all of a listing, so recorded paths that do not look like frame
+    files are matched only against non-frame listing rows, and the frame rows
+    are shuffled only when some recorded path does look like one (checked
+    with a cheap existence query first). The result is the same either way.
     """
     listed = files.select(F.col("path").alias("_p"), "size_bytes", "text_head")
     wanted = videos.select("video_id", F.col(path_col).alias("_p")).where(F.col("_p").isNotNull())
-    joined = wanted.join(listed, "_p", "left")
+    frame_like = F.col("_p").rlike(FRAME_PATH_PATTERN)
+    joined = wanted.where(~frame_like).join(listed.where(~frame_like), "_p", "left")
+    frame_wanted = wanted.where(frame_like)
+    if not frame_wanted.isEmpty():
+        joined = joined.unionByName(frame_wanted.join(listed.where(frame_like), "_p", "left"))
     exists = F.col("size_bytes").isNotNull()
     return joined.select(
         "video_id",
@@ -141,14 +151,19 @@ def file_checks(videos: DataFrame, files: DataFrame, path_col: str) -> DataFrame
     )
 
 
-def artifact_inventory(videos: DataFrame, files: DataFrame, root: str) -> DataFrame:
-    """Per status-table video: audio file present, frame files counted, transcript present and blank."""
+def artifact_inventory(videos: DataFrame, files: DataFrame, root: str, keep: list[str] | None = None) -> DataFrame:
+    """Per status-table video: audio file present, frame files counted, transcript present and blank.
+
+    ``keep`` names status-table columns to carry along, so callers need no second join.
+    """
+    keep = keep or []
     folders = folder_facts(files, root).withColumnRenamed("folder_id", "video_id")
     transcript = file_checks(videos, files, "transcript_path")
-    base = videos.select("video_id")
+    base = videos.select("video_id", *keep)
     joined = base.join(folders, "video_id", "left").join(transcript, "video_id", "left")
     return joined.select(
         "video_id",
+        *keep,
         F.coalesce(F.col("audio_exists"), F.lit(False)).alias("audio_exists"),
         F.coalesce(F.col("n_frames"), F.lit(0)).cast("long").alias("n_frames"),
         F.coalesce(F.col("exists"), F.lit(False)).alias("transcript_exists"),
@@ -188,17 +203,20 @@ def _actions(v: DataFrame) -> list[Column]:
 
 def video_progress(videos: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """One overview row per video: statuses, files on disk, next action per stage, completeness."""
-    inv = artifact_inventory(videos, files, root)
-    v = videos.select(
-        "video_id",
-        "audio_status",
-        "image_status",
-        "transcription_status",
-        "frame_count",
-        "transcript_path",
-        "text_panel_path",
-        "sentence_panel_path",
-    ).join(inv, "video_id", "left")
+    v = artifact_inventory(
+        videos,
+        files,
+        root,
+        keep=[
+            "audio_status",
+            "image_status",
+            "transcription_status",
+            "frame_count",
+            "transcript_path",
+            "text_panel_path",
+            "sentence_panel_path",
+        ],
+    )
     return v.select(
         "video_id",
         "audio_status",
