@@ -225,7 +225,7 @@ def merge_poll_outcomes(spark: SparkSession, folder: str, layout: Layout = DEFAU
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated in SQL (DuckDB, tables registered as views under their names).
 _LATEST = """
 polls AS (SELECT DISTINCT * FROM batch_operations),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY operation_name ORDER BY polled_at DESC, coalesce(done, false) DESC) AS rn,

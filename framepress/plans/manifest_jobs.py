@@ -139,7 +139,7 @@ def state_write(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated in SQL (DuckDB, tables registered as views under their names).
 
 MANIFEST_SCAN_SQL = """
 SELECT coalesce(id, '') AS id, coalesce(path, '') AS path, coalesce(title, '') AS title,

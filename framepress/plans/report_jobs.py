@@ -61,7 +61,7 @@ def state_violations(spark: SparkSession, folder: str) -> DataFrame:
     return R.state_violations(tables.video_state(spark, folder), tables.stt_batches(spark, folder))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated in SQL (DuckDB, tables registered as views under their names).
 STATUS_COUNTS_SQL = """
 WITH known(area, status) AS (
   SELECT a, s FROM (VALUES ('audio'), ('image'), ('transcription')) t(a),

@@ -287,7 +287,7 @@ def poll_pass(
     return collect_tables(spark, batches, polls.unionByName(new_polls), videos, stored, f"{out_dir}/collect", run_time, layout, True)
 
 
-def decompose_videos(
+def prepare_videos(
     spark: SparkSession,
     videos: DataFrame,
     out_dir: str,

@@ -1,4 +1,4 @@
-"""Fragments for the DuckDB reference SQL kept beside each job."""
+"""Fragments for the DuckDB statements kept beside each job, which state its result in SQL."""
 
 from __future__ import annotations
 

@@ -196,7 +196,7 @@ def quota_errors(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("error", is_quota_error(F.col("error")).alias("retryable"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), for the default layout.
+# The same results stated in SQL (DuckDB, tables registered as views under their names), for the default layout.
 _ROOT = DEFAULT_LAYOUT.output_root
 
 AUDIO_CANDIDATES_SQL = """

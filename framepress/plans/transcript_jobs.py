@@ -52,7 +52,7 @@ def inline_word_panel(spark: SparkSession, folder: str) -> DataFrame:
     return O.inline_word_panel(tables.batch_operations(spark, folder))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated in SQL (DuckDB, tables registered as views under their names).
 _FILES = """
 files AS (SELECT DISTINCT ON (result_uri) result_uri, written_at, results FROM stored_results),
 fw AS (SELECT result_uri, results,

@@ -1,4 +1,4 @@
-"""Compare a job's rows with its DuckDB reference SQL over the same Parquet tables."""
+"""Compare a job's rows with its DuckDB statement over the same Parquet tables."""
 
 from __future__ import annotations
 

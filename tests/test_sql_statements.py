@@ -1,9 +1,9 @@
-"""Each job against its reference SQL, at two scales and on the odd-rows copy."""
+"""Each job against its SQL statement, at two scales and on the odd-rows copy."""
 
 import pytest
 
 from framepress.plans import batch_jobs, manifest_jobs, report_jobs, status_jobs, transcript_jobs
-from tests.reference import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = {
     "manifest_scan": (manifest_jobs.manifest_scan, manifest_jobs.MANIFEST_SCAN_SQL),
@@ -64,7 +64,7 @@ SCALES = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, scale, name):
+def test_job_matches_sql_statement(spark, data_root, scale, name):
     folder = f"{data_root}/{scale}"
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder), sql)

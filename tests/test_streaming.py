@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from framepress.operators import operations as O
 from framepress.operators import transcripts as TR
 from framepress.streaming import polls, transcripts
-from tests.reference import spark_rows
+from tests.sqlcheck import spark_rows
 
 
 def _split(src: str, dest: str, parts: int, start: int = 0):
