@@ -299,3 +299,168 @@ l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY
 g AS (SELECT video_id, gcs_uri, row_number() OVER (ORDER BY video_id) AS r FROM l WHERE ok AND gcs_uri IS NOT NULL AND gcs_uri <> '')
 SELECT video_id, gcs_uri, CAST((r - 1) // 5 + 1 AS BIGINT) AS batch_seq, CAST((r - 1) % 5 + 1 AS INTEGER) AS position FROM g
 """
+
+_ERROR_TEXT = """CASE WHEN {e}.code IS NOT NULL AND {e}.code <> 0 THEN
+  CASE WHEN {e}.message IS NOT NULL AND {e}.message <> '' THEN {e}.message
+       ELSE 'Google operation failed with code ' || CAST({e}.code AS VARCHAR) || '.' END END"""
+
+
+def _members_sql(batch_filter: str) -> str:
+    """CTEs classifying every member of the batches chosen by ``batch_filter`` (a WHERE clause on stt_batches)."""
+    return f"""{_LATEST},
+members AS (
+  SELECT batch_id, operation_name, CAST(unnest(generate_series(1, len(gcs_uris))) AS INTEGER) AS member_index,
+         unnest(gcs_uris) AS gcs_uri
+  FROM stt_batches WHERE {batch_filter} AND len(gcs_uris) > 0),
+matched AS (
+  SELECT m.batch_id, m.operation_name, m.member_index, m.gcs_uri, count(v.video_id) AS n_matches,
+         CASE WHEN count(v.video_id) = 1 THEN min(v.video_id) END AS video_id,
+         CASE WHEN count(v.video_id) = 1 THEN min(v.transcription_status) END AS video_status
+  FROM members m LEFT JOIN video_state v ON v.transcription_batch_id = m.batch_id AND v.gcs_uri = m.gcs_uri
+  GROUP BY m.batch_id, m.operation_name, m.member_index, m.gcs_uri),
+flagged AS (SELECT *, bool_or(n_matches <> 1) OVER (PARTITION BY batch_id) AS batch_bad FROM matched),
+entries AS (
+  SELECT operation_name, f.audio_uri AS audio_uri, f FROM (
+    SELECT operation_name, f, row_number() OVER (PARTITION BY operation_name, f.audio_uri ORDER BY pos) AS rn
+    FROM (SELECT operation_name, unnest(file_results) AS f, unnest(generate_series(1, len(file_results))) AS pos
+          FROM latest WHERE state = 'done' AND len(file_results) > 0))
+  WHERE rn = 1),
+classified AS (
+  SELECT x.*, coalesce(l.state, 'pending') AS state, l.error AS op_error, e.f AS f,
+         CASE WHEN coalesce(len(e.f.inline_result.results), 0) > 0 THEN 'inline'
+              WHEN coalesce(len(e.f.transcript.results), 0) > 0 THEN 'legacy_inline'
+              WHEN coalesce(e.f.cloud_storage_uri, '') <> '' THEN 'stored'
+              WHEN coalesce(e.f.uri, '') <> '' THEN 'legacy_stored' ELSE 'none' END AS source
+  FROM flagged x LEFT JOIN latest l ON l.operation_name = x.operation_name
+  LEFT JOIN entries e ON e.operation_name = x.operation_name AND e.audio_uri = x.gcs_uri),
+outcomes AS (
+  SELECT *,
+    CASE WHEN state = 'pending' THEN 'pending' WHEN state = 'failed' THEN 'operation_failed'
+         WHEN batch_bad THEN 'membership_error' WHEN video_status = 'done' THEN 'skipped'
+         WHEN f IS NULL THEN 'missing_result' WHEN f.error.code IS NOT NULL AND f.error.code <> 0 THEN 'file_error'
+         WHEN source = 'none' THEN 'missing_transcript' ELSE 'done' END AS outcome,
+    CASE WHEN state = 'failed' THEN 'failed' WHEN state = 'done' AND NOT batch_bad THEN 'done' ELSE 'submitted' END
+      AS new_batch_status
+  FROM classified),
+described AS (
+  SELECT *,
+    CASE outcome WHEN 'operation_failed' THEN {_ERROR_TEXT.format(e="op_error")}
+                 WHEN 'membership_error' THEN 'Batch ' || batch_id || ' lists ' || coalesce(gcs_uri, 'null') || ' matching '
+                                              || CAST(n_matches AS VARCHAR) || ' videos; expected exactly one.'
+                 WHEN 'missing_result' THEN 'Google response missing result for ' || gcs_uri || '.'
+                 WHEN 'file_error' THEN {_ERROR_TEXT.format(e="f.error")}
+                 WHEN 'missing_transcript' THEN 'Google response missing transcript for ' || gcs_uri || '.' END AS error
+  FROM outcomes)"""
+
+
+RECONCILE_RESULTS_SQL = f"""
+WITH {_members_sql("status = 'submitted'")}
+SELECT batch_id, member_index, gcs_uri, video_id, outcome, error FROM described WHERE state = 'done'
+"""
+
+COLLECT_BATCH_RESULTS_SQL = f"""
+WITH {_members_sql("status = 'submitted'")}
+SELECT batch_id, member_index, gcs_uri, video_id, outcome, new_batch_status FROM described
+"""
+
+MERGE_POLL_OUTCOMES_SQL = f"""
+WITH {_members_sql("status = 'submitted'")},
+rec AS (
+  SELECT video_id, outcome, error FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY member_index) AS rn FROM described
+    WHERE video_id IS NOT NULL AND outcome IN ('done', 'missing_result', 'file_error', 'missing_transcript'))
+  WHERE rn = 1),
+cascade AS (
+  SELECT v.video_id, 'failed' AS outcome, {_ERROR_TEXT.format(e="l.error")} AS error
+  FROM stt_batches b JOIN latest l USING (operation_name) JOIN video_state v ON v.transcription_batch_id = b.batch_id
+  WHERE b.status = 'submitted' AND l.state = 'failed' AND v.transcription_status <> 'done'),
+ev AS (
+  SELECT video_id, outcome, error FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY CASE WHEN outcome = 'failed' THEN 1 ELSE 0 END) AS rn
+    FROM (SELECT * FROM rec UNION ALL SELECT * FROM cascade))
+  WHERE rn = 1),
+m AS (SELECT v.*, ev.outcome, ev.error AS ev_error, ev.video_id IS NOT NULL AND v.transcription_status <> 'done' AS changed
+      FROM video_state v LEFT JOIN ev USING (video_id))
+SELECT video_id,
+  CASE WHEN NOT changed THEN transcription_status WHEN outcome = 'done' THEN 'done' ELSE 'failed' END AS transcription_status,
+  CASE WHEN changed AND outcome = 'done' THEN '{DEFAULT_LAYOUT.output_root}/' || video_id || '/result_temp/script_google.txt'
+       ELSE transcript_path END AS transcript_path,
+  CASE WHEN changed AND outcome = 'done' THEN '{DEFAULT_LAYOUT.output_root}/' || video_id || '/result_temp/text_panel_google.csv'
+       ELSE text_panel_path END AS text_panel_path,
+  CASE WHEN changed AND outcome = 'done' THEN '{DEFAULT_LAYOUT.output_root}/' || video_id || '/result_temp/google_sentence_panel.csv'
+       ELSE sentence_panel_path END AS sentence_panel_path,
+  CASE WHEN NOT changed THEN transcription_error WHEN outcome = 'done' THEN NULL ELSE ev_error END AS transcription_error,
+  changed
+FROM m
+"""
+
+POLL_SUMMARY_SQL = f"""
+WITH checked AS (SELECT batch_id FROM stt_batches WHERE status = 'submitted' ORDER BY submitted_at, batch_id LIMIT 50),
+{_members_sql("batch_id IN (SELECT batch_id FROM checked)")},
+per_batch AS (
+  SELECT batch_id, min(state) AS state, min(new_batch_status) AS new_status,
+         count(*) FILTER (WHERE outcome = 'done') AS done_videos,
+         count(*) FILTER (WHERE outcome IN ('missing_result', 'file_error', 'missing_transcript')) AS failed_videos
+  FROM described GROUP BY batch_id),
+cascade AS (
+  SELECT b.batch_id, count(*) AS n FROM stt_batches b JOIN latest l USING (operation_name)
+  JOIN video_state v ON v.transcription_batch_id = b.batch_id
+  WHERE b.batch_id IN (SELECT batch_id FROM checked) AND l.state = 'failed' AND v.transcription_status <> 'done'
+  GROUP BY b.batch_id),
+c AS (
+  SELECT count(*) AS checked,
+         count(*) FILTER (WHERE coalesce(p.state, 'pending') = 'pending') AS pending,
+         count(*) FILTER (WHERE p.new_status = 'done') AS done_batches,
+         count(*) FILTER (WHERE p.state = 'failed') AS failed_batches,
+         count(*) FILTER (WHERE p.state = 'done' AND p.new_status = 'submitted') AS errored_batches,
+         coalesce(sum(p.done_videos), 0) AS done_videos,
+         coalesce(sum(p.failed_videos), 0) + coalesce(sum(cascade.n), 0) AS failed_videos
+  FROM checked LEFT JOIN per_batch p USING (batch_id) LEFT JOIN cascade USING (batch_id))
+SELECT CAST(checked AS BIGINT) AS checked, CAST(pending AS BIGINT) AS pending, CAST(done_batches AS BIGINT) AS done_batches,
+       CAST(failed_batches AS BIGINT) AS failed_batches, CAST(errored_batches AS BIGINT) AS errored_batches,
+       CAST(done_videos AS BIGINT) AS done_videos, CAST(failed_videos AS BIGINT) AS failed_videos,
+       CAST((SELECT count(*) FROM stt_batches WHERE status = 'submitted') - done_batches - failed_batches AS BIGINT) AS still_submitted
+FROM c
+"""
+
+INLINE_WORD_PANEL_SQL = f"""
+WITH {_LATEST},
+e AS (SELECT operation_name, f FROM (
+        SELECT operation_name, f, row_number() OVER (PARTITION BY operation_name, f.audio_uri ORDER BY pos) AS rn
+        FROM (SELECT operation_name, unnest(file_results) AS f, unnest(generate_series(1, len(file_results))) AS pos
+              FROM latest WHERE state = 'done' AND len(file_results) > 0))
+      WHERE rn = 1),
+r AS (SELECT operation_name, f.audio_uri AS audio_uri,
+             CASE WHEN coalesce(len(f.inline_result.results), 0) > 0 THEN f.inline_result.results
+                  WHEN coalesce(len(f.transcript.results), 0) > 0 THEN f.transcript.results END AS results
+      FROM e),
+w AS (SELECT operation_name, audio_uri,
+             flatten(list_transform(list_filter(results, lambda x: x.alternatives[1].words IS NOT NULL),
+                                    lambda x: x.alternatives[1].words)) AS ws
+      FROM r WHERE results IS NOT NULL),
+u AS (SELECT operation_name, audio_uri, unnest(generate_series(1, len(ws))) AS word_index, unnest(ws) AS w
+      FROM w WHERE len(ws) > 0)
+SELECT operation_name, audio_uri, CAST(word_index AS BIGINT) AS word_index, w.word AS text,
+       coalesce(w.start_offset.seconds, 0) + coalesce(w.start_offset.nanos, 0) / 1e9 AS onset,
+       coalesce(w.end_offset.seconds, 0) + coalesce(w.end_offset.nanos, 0) / 1e9 AS "offset",
+       (coalesce(w.end_offset.seconds, 0) + coalesce(w.end_offset.nanos, 0) / 1e9)
+         - (coalesce(w.start_offset.seconds, 0) + coalesce(w.start_offset.nanos, 0) / 1e9) AS duration,
+       coalesce(right(w.word, 1) IN (',', '.', '!', '?'), false) AS sentence_end
+FROM u
+"""
+
+SUBMISSION_SUMMARY_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM stage_outcomes WHERE stage = 'upload'),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY started_at DESC,
+                       CASE WHEN ok THEN 2 WHEN NOT ok THEN 1 ELSE 0 END DESC, coalesce(gcs_uri, '') DESC) AS rn FROM u) WHERE rn = 1),
+c AS (SELECT video_id FROM video_state WHERE audio_status = 'done' AND duration_minutes < 20
+      AND transcription_status IN ('queued', 'failed')),
+s AS (SELECT l.*, l.video_id IN (SELECT video_id FROM c) AS cand FROM l)
+SELECT count(*) FILTER (WHERE cand) AS selected,
+       count(*) FILTER (WHERE cand AND ok AND gcs_uri IS NOT NULL AND gcs_uri <> '') AS uploaded,
+       count(*) FILTER (WHERE cand AND NOT ok) AS upload_failed,
+       CAST(ceil(count(*) FILTER (WHERE ok AND gcs_uri IS NOT NULL AND gcs_uri <> '') / 5.0) AS BIGINT) AS batches_submitted,
+       CAST(0 AS BIGINT) AS rejected_batch_videos,
+       count(*) FILTER (WHERE cand AND NOT ok) AS failed_total
+FROM s
+"""

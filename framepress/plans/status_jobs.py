@@ -11,6 +11,7 @@ from framepress.functions.errors import is_quota_error
 from framepress.functions.times import utc_text, utc_timestamp
 from framepress.operators import status as S
 from framepress.plans.settings import DEFAULT_LAYOUT, Layout
+from framepress.schemas import SCHEMA_VERSION
 from framepress.plans import sqltext as Q
 from framepress.session import new_run_dir
 from framepress.sources import state_store as store
@@ -58,9 +59,8 @@ def stale_running_stages(spark: SparkSession, folder: str, as_of: str = "2026-06
     return S.stale_running_stages(tables.video_state(spark, folder), utc_timestamp(as_of))
 
 
-def _publish(spark: SparkSession, label: str, videos: DataFrame, batches: DataFrame) -> DataFrame:
-    """Write a complete new state and return its videos read back (lineage cut at the table)."""
-    out = new_run_dir(spark, label)
+def _publish(spark: SparkSession, out: str, videos: DataFrame, batches: DataFrame) -> DataFrame:
+    """Write a complete new state into ``out`` and return its videos read back (lineage cut at the table)."""
     flagged = videos.select(*store.conform_videos(videos).columns, "changed")
     flagged.write.mode("errorifexists").parquet(f"{out}/videos_with_changes")
     written = spark.read.parquet(f"{out}/videos_with_changes")
@@ -68,10 +68,20 @@ def _publish(spark: SparkSession, label: str, videos: DataFrame, batches: DataFr
     return written
 
 
-def merge_outcomes(spark: SparkSession, folder: str, stage: str, run_time: Column | None = None) -> DataFrame:
+def merge_outcomes(spark: SparkSession, folder: str, stage: str) -> DataFrame:
+    """Merge one stage's outcomes into a new state.
+
+    Videos whose latest start has more than one distinct outcome are decided
+    by a fixed tie-break (later finish, then success, then run id) and listed
+    in ``ambiguous_outcomes`` beside the new state.
+    """
     videos = tables.video_state(spark, folder)
-    merged = S.merge_stage_outcomes(videos, tables.stage_outcomes(spark, folder), stage)
-    return _publish(spark, f"merge-{stage}", merged, tables.stt_batches(spark, folder))
+    outcomes = tables.stage_outcomes(spark, folder)
+    merged = S.merge_stage_outcomes(videos, outcomes, stage)
+    out = new_run_dir(spark, f"merge-{stage}")
+    written = _publish(spark, out, merged, tables.stt_batches(spark, folder))
+    S.ambiguous_outcomes(outcomes, stage).write.mode("errorifexists").parquet(f"{out}/ambiguous_outcomes")
+    return written
 
 
 def merge_audio_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +108,7 @@ def merge_transcription_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def requeue_internal_errors(spark: SparkSession, folder: str, run_time: Column | None = None) -> DataFrame:
     videos = tables.video_state(spark, folder)
     out = S.requeue_internal_errors(videos, run_time if run_time is not None else F.current_timestamp())
-    return _publish(spark, "requeue-internal", out, tables.stt_batches(spark, folder)).select(
+    return _publish(spark, new_run_dir(spark, "requeue-internal"), out, tables.stt_batches(spark, folder)).select(
         "video_id", "transcription_status", "transcription_error", "transcription_batch_id", "gcs_uri",
         "transcription_started_at", "transcription_finished_at", "changed",
     )
@@ -109,19 +119,26 @@ def requeue_empty_transcripts(spark: SparkSession, folder: str, run_time: Column
     out = S.requeue_empty_transcripts(
         videos, tables.artifact_files(spark, folder), run_time if run_time is not None else F.current_timestamp()
     )
-    return _publish(spark, "requeue-empty", out, tables.stt_batches(spark, folder)).select(
+    return _publish(spark, new_run_dir(spark, "requeue-empty"), out, tables.stt_batches(spark, folder)).select(
         "video_id", "transcription_status", "transcript_path", "text_panel_path", "sentence_panel_path",
         "transcription_batch_id", "gcs_uri", "changed",
     )
 
 
+def upgrade_state(spark: SparkSession, videos_path: str, batches_path: str, out_dir: str, recorded_version: int = 0) -> str:
+    """Write the stored tables in the current layout, an empty batch table when there was none,
+    and a schema version of at least the current one, into ``out_dir``. Running it on its own
+    output writes the same rows."""
+    videos, batches, _ = store.upgrade_tables(spark, videos_path, batches_path)
+    store.write_state(out_dir, videos, batches)
+    store.write_schema_version(spark, out_dir, max(recorded_version, SCHEMA_VERSION))
+    return out_dir
+
+
 def upgrade_status_table(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored status and batch tables to the current layout and write them as a new state."""
-    videos, batches, _ = store.upgrade_tables(
-        spark, tables.table_path(folder, "video_state"), tables.table_path(folder, "stt_batches")
-    )
     out = new_run_dir(spark, "upgrade")
-    store.write_state(out, videos, batches)
+    upgrade_state(spark, tables.table_path(folder, "video_state"), tables.table_path(folder, "stt_batches"), out)
     return spark.read.parquet(f"{out}/{store.VIDEOS_TABLE}").select(
         "video_id", "transcription_batch_id", "transcription_status", "updated_at"
     )

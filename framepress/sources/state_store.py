@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from framepress.schemas import BATCH_COLUMNS, BATCHES, METADATA, SCHEMA_VERSION, SEED_COUNTERS, VIDEO_COLUMNS, VIDEOS
 
 VIDEOS_TABLE = "videos"
+VERSION_TABLE = "schema_version"
 BATCHES_TABLE = "transcription_batches"
 METADATA_TABLE = "state_metadata"
 
@@ -97,3 +98,20 @@ def upgrade_tables(spark: SparkSession, videos_path: str, batches_path: str) ->
     if batches is None:
         return videos, empty_batches(spark), False
     return videos, conform_batches(batches), True
+
+
+def read_schema_version(spark: SparkSession, state_dir: str) -> int:
+    """The schema version recorded in a state folder; 0 when none is recorded."""
+    for table, col in ((VERSION_TABLE, "schema_version"), (METADATA_TABLE, "schema_version")):
+        df = _read(spark, f"{state_dir}/{table}")
+        if df is not None and col in df.columns:
+            row = df.agg(F.max(col)).first()
+            if row and row[0] is not None:
+                return int(row[0])
+    return 0
+
+
+def write_schema_version(spark: SparkSession, out_dir: str, version: int) -> None:
+    spark.createDataFrame([(int(version),)], "schema_version bigint").coalesce(1).write.mode("errorifexists").parquet(
+        f"{out_dir}/{VERSION_TABLE}"
+    )

@@ -123,3 +123,26 @@ def test_poll_summary_counts(spark):
     s = B.poll_summary(b, p, v).collect()[0]
     assert (s.checked, s.pending, s.done_batches, s.failed_batches, s.errored_batches) == (7, 1, 3, 2, 1)
     assert s.done_videos == 2 and s.failed_videos == 3 + 2 and s.still_submitted == 2
+
+
+def test_scenario_against_sql_statements(spark, scratch):
+    from framepress.plans import batch_jobs, transcript_jobs
+    from tests.sqlcheck import assert_same, duck
+
+    v, b, p, s = scenario(spark)
+    folder = f"{scratch}/tables"
+    for name, df in (("video_state", v), ("stt_batches", b), ("batch_operations", p), ("stored_results", s)):
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    con = duck(folder)
+    checks = {
+        batch_jobs.reconcile_results: batch_jobs.RECONCILE_RESULTS_SQL,
+        batch_jobs.collect_batch_results: batch_jobs.COLLECT_BATCH_RESULTS_SQL,
+        batch_jobs.merge_poll_outcomes: batch_jobs.MERGE_POLL_OUTCOMES_SQL,
+        batch_jobs.poll_summary: batch_jobs.POLL_SUMMARY_SQL,
+        batch_jobs.batch_failure_cascade: batch_jobs.BATCH_FAILURE_CASCADE_SQL,
+        batch_jobs.transcript_source: batch_jobs.TRANSCRIPT_SOURCE_SQL,
+        batch_jobs.latest_operation_state: batch_jobs.LATEST_OPERATION_STATE_SQL,
+        transcript_jobs.inline_word_panel: batch_jobs.INLINE_WORD_PANEL_SQL,
+    }
+    for job, sql in checks.items():
+        assert_same(job(spark, folder), con, sql)

@@ -57,6 +57,12 @@ CASES = {
     "batch_failure_cascade": (batch_jobs.batch_failure_cascade, batch_jobs.BATCH_FAILURE_CASCADE_SQL),
     "oldest_submitted_batches": (batch_jobs.oldest_submitted_batches, batch_jobs.OLDEST_SUBMITTED_BATCHES_SQL),
     "batch_packing": (batch_jobs.batch_packing, batch_jobs.BATCH_PACKING_SQL),
+    "reconcile_results": (batch_jobs.reconcile_results, batch_jobs.RECONCILE_RESULTS_SQL),
+    "collect_batch_results": (batch_jobs.collect_batch_results, batch_jobs.COLLECT_BATCH_RESULTS_SQL),
+    "merge_poll_outcomes": (batch_jobs.merge_poll_outcomes, batch_jobs.MERGE_POLL_OUTCOMES_SQL),
+    "poll_summary": (batch_jobs.poll_summary, batch_jobs.POLL_SUMMARY_SQL),
+    "inline_word_panel": (transcript_jobs.inline_word_panel, batch_jobs.INLINE_WORD_PANEL_SQL),
+    "submission_summary": (batch_jobs.submission_summary, batch_jobs.SUBMISSION_SUMMARY_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
