@@ -257,3 +257,54 @@ def vocabulary_size(files: DataFrame, norm_col: str = "norm", rsd: float = 0.02)
     return normed.groupBy("language_code").agg(
         F.approx_count_distinct("w", rsd).alias("n_distinct"), F.count(F.lit(1)).alias("n_words")
     )
+
+
+def confidence_by_language(stored_files: DataFrame) -> DataFrame:
+    """Per result language: results with a first alternative, their mean confidence, and how many
+    are below 0.5 or carry no confidence — a quick read of recognition quality per language.
+
+    ``stored_files`` are distinct stored files with their raw ``results`` (confidence is not
+    part of the normalised layout).
+    """
+    firsts = stored_files.select(
+        F.inline(
+            F.transform(
+                F.filter("results", lambda r: F.get(r["alternatives"], 0).isNotNull()),
+                lambda r: F.struct(
+                    r["language_code"].alias("language_code"), F.get(r["alternatives"], 0)["confidence"].alias("c")
+                ),
+            )
+        )
+    )
+    return firsts.groupBy("language_code").agg(
+        F.count(F.lit(1)).alias("n_results"),
+        F.avg("c").alias("mean_confidence"),
+        F.count_if(F.col("c") < 0.5).alias("n_low"),
+        F.count_if(F.col("c").isNull()).alias("n_missing"),
+    )
+
+
+def silence_gaps(words: DataFrame, keys: Sequence[str], min_gap: float = 2.0) -> DataFrame:
+    """Per file with at least two words: pauses longer than ``min_gap`` seconds between
+    consecutive words (onset minus the previous word's offset), the longest pause and the
+    total paused time. Long pauses point at dropped audio or missed speech.
+    """
+    w = Window.partitionBy(*keys).orderBy("word_index")
+    gaps = words.select(*keys, (F.col("onset") - F.lag("offset").over(w)).alias("gap")).where(F.col("gap").isNotNull())
+    return gaps.groupBy(*keys).agg(
+        F.count_if(F.col("gap") > min_gap).alias("n_long_gaps"),
+        F.max("gap").alias("longest_gap"),
+        F.sum(F.when(F.col("gap") > 0, F.col("gap")).otherwise(F.lit(0.0))).alias("paused_seconds"),
+    )
+
+
+def duplicate_transcripts(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Files whose non-empty transcript equals another file's, with the shared text hash and
+    the group size. Groups are counted by hash and joined back, so a large group is never
+    gathered in one place and no pairs are formed.
+    """
+    hashed = texts.where(F.col("transcript_text") != "").select(
+        *keys, F.sha2(F.col("transcript_text"), 256).alias("text_hash")
+    )
+    sizes = hashed.groupBy("text_hash").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") > 1)
+    return hashed.join(sizes, "text_hash").select(*keys, "text_hash", "group_size")

@@ -48,6 +48,19 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return TR.vocabulary_size(_files(spark, folder))
 
 
+def confidence_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    stored = TR.distinct_files(tables.stored_results(spark, folder))
+    return TR.confidence_by_language(stored)
+
+
+def silence_gaps_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.silence_gaps(TR.word_panel(_files(spark, folder), KEY), KEY)
+
+
+def duplicate_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.duplicate_transcripts(TR.transcripts(_files(spark, folder), KEY), KEY)
+
+
 def inline_word_panel(spark: SparkSession, folder: str) -> DataFrame:
     return O.inline_word_panel(tables.batch_operations(spark, folder))
 
@@ -135,3 +148,27 @@ SELECT result_uri, n_words, speech_seconds, span_seconds,
        n_sentences, CAST(trailing_words AS BIGINT) AS trailing_words
 FROM s
 """
+
+CONFIDENCE_BY_LANGUAGE_SQL = """
+WITH files AS (SELECT DISTINCT ON (result_uri) result_uri, results FROM stored_results),
+r AS (SELECT unnest(results) AS r FROM files)
+SELECT r.language_code AS language_code, count(*) AS n_results, avg(r.alternatives[1].confidence) AS mean_confidence,
+       count(*) FILTER (WHERE r.alternatives[1].confidence < 0.5) AS n_low,
+       count(*) FILTER (WHERE r.alternatives[1].confidence IS NULL) AS n_missing
+FROM r WHERE r.alternatives[1] IS NOT NULL GROUP BY 1
+"""
+
+SILENCE_GAPS_PER_FILE_SQL = f"""
+WITH {_FILES},
+g AS (SELECT result_uri, onset - lag("offset") OVER (PARTITION BY result_uri ORDER BY word_index) AS gap FROM words)
+SELECT result_uri, count(*) FILTER (WHERE gap > 2.0) AS n_long_gaps, max(gap) AS longest_gap,
+       sum(CASE WHEN gap > 0 THEN gap ELSE 0 END) AS paused_seconds
+FROM g WHERE gap IS NOT NULL GROUP BY result_uri
+"""
+
+DUPLICATE_TRANSCRIPTS_SQL = f"""
+WITH t AS ({TRANSCRIPT_TEXT_SQL}),
+h AS (SELECT result_uri, sha256(transcript_text) AS text_hash FROM t WHERE transcript_text <> ''),
+s AS (SELECT text_hash, count(*) AS group_size FROM h GROUP BY text_hash HAVING count(*) > 1)
+SELECT h.result_uri, h.text_hash, s.group_size FROM h JOIN s USING (text_hash)
+"""

@@ -19,6 +19,9 @@ CASES = {
     "offset_seconds": (transcript_jobs.offset_seconds, transcript_jobs.OFFSET_SECONDS_SQL),
     "format_panel_values": (transcript_jobs.format_panel_values, transcript_jobs.FORMAT_PANEL_VALUES_SQL),
     "speech_rate_per_file": (transcript_jobs.speech_rate_per_file, transcript_jobs.SPEECH_RATE_PER_FILE_SQL),
+    "confidence_by_language": (transcript_jobs.confidence_by_language, transcript_jobs.CONFIDENCE_BY_LANGUAGE_SQL),
+    "silence_gaps_per_file": (transcript_jobs.silence_gaps_per_file, transcript_jobs.SILENCE_GAPS_PER_FILE_SQL),
+    "duplicate_transcripts": (transcript_jobs.duplicate_transcripts, transcript_jobs.DUPLICATE_TRANSCRIPTS_SQL),
     "audio_candidates": (status_jobs.audio_candidates, status_jobs.AUDIO_CANDIDATES_SQL),
     "image_candidates": (status_jobs.image_candidates, status_jobs.IMAGE_CANDIDATES_SQL),
     "transcription_candidates": (status_jobs.transcription_candidates, status_jobs.TRANSCRIPTION_CANDIDATES_SQL),

@@ -114,3 +114,30 @@ def test_stored_result_json_reader(spark, scratch):
     files = TR.normalized_files(read_result_files(spark, path))
     w = TR.word_panel(files, ["result_uri"]).orderBy("word_index").collect()
     assert [(x.text, x.onset, x.offset) for x in w] == [("a", 0.5, 1.0), ("b", 1.0, 2.0)]
+
+
+def test_duplicates_and_gaps(spark):
+    same = [_result([("same", "0s", "1s"), ("words.", "4s", "5s")])]
+    files = _files(spark, [("x", same), ("y", same), ("z", [_result([("other", "0s", "1s")])]), ("e", [])])
+    dup = {r.result_uri: r.group_size for r in TR.duplicate_transcripts(TR.transcripts(files, ["result_uri"]), ["result_uri"]).collect()}
+    assert dup == {"x": 2, "y": 2}
+    gaps = {r.result_uri: r for r in TR.silence_gaps(TR.word_panel(files, ["result_uri"]), ["result_uri"]).collect()}
+    assert set(gaps) == {"x", "y"} and gaps["x"].n_long_gaps == 1 and gaps["x"].longest_gap == 3.0
+
+
+def test_duration_percentiles_rank_error(spark, data_root):
+    from framepress.operators.reports import duration_percentiles
+
+    videos = spark.read.parquet(f"{data_root}/sf0.1/video_state.parquet")
+    grp = F.when(F.col("source_has_heatmap"), "heatmap").when(F.col("source_downloaded"), "downloaded").otherwise("not_downloaded")
+    values = {}
+    for r in videos.select(grp.alias("g"), "duration_minutes").collect():
+        values.setdefault(r.g, []).append(r.duration_minutes)
+    for r in duration_percentiles(videos).collect():
+        xs = sorted(values[r.grp])
+        n = len(xs)
+        assert r.n_videos == n
+        below = sum(1 for x in xs if x < r.duration_minutes)
+        at_or_below = sum(1 for x in xs if x <= r.duration_minutes)
+        target = r.p * n
+        assert below - 0.01 * n <= target <= at_or_below + 0.01 * n
