@@ -456,3 +456,33 @@ def poll_loop_schedule(batches: DataFrame, polls: DataFrame, videos: DataFrame,
         settled_pass.alias("settled_pass"),
         F.when(settled_pass.isNotNull(), F.col("new_status")).otherwise(F.lit("submitted")).alias("final_status"),
     )
+
+
+def pass_counters(members: DataFrame, cascade: DataFrame) -> DataFrame:
+    """Counters of one collection pass over the batches in ``members`` (one row)."""
+    per_batch = members.groupBy("batch_id").agg(
+        F.first("state").alias("state"),
+        F.first("new_batch_status").alias("new_status"),
+        F.count_if(F.col("outcome") == "done").alias("done_videos"),
+        F.count_if(F.col("outcome").isin("missing_result", "file_error", "missing_transcript")).alias("failed_videos"),
+        F.lit(0).cast("long").alias("cascaded"),
+    )
+    cascaded = cascade.groupBy("batch_id").agg(
+        F.lit(None).cast("string").alias("state"),
+        F.lit(None).cast("string").alias("new_status"),
+        F.lit(0).cast("long").alias("done_videos"),
+        F.lit(0).cast("long").alias("failed_videos"),
+        F.count(F.lit(1)).alias("cascaded"),
+    )
+    rows = per_batch.unionByName(cascaded)
+    return rows.agg(
+        F.count_if(F.col("state").isNotNull()).alias("checked"),
+        F.count_if(F.col("state") == "pending").alias("pending"),
+        F.count_if(F.col("new_status") == "done").alias("done_batches"),
+        F.count_if(F.col("state") == "failed").alias("failed_batches"),
+        F.count_if((F.col("state") == "done") & (F.col("new_status") == "submitted")).alias("errored_batches"),
+        F.coalesce(F.sum("done_videos"), F.lit(0)).cast("long").alias("done_videos"),
+        (F.coalesce(F.sum("failed_videos"), F.lit(0)) + F.coalesce(F.sum("cascaded"), F.lit(0))).cast("long").alias(
+            "failed_videos"
+        ),
+    )

@@ -109,16 +109,17 @@ def collect_tables(
     out_dir: str,
     run_time: Column,
     layout: Layout = DEFAULT_LAYOUT,
-    export_files: bool = False,
+    export_files: bool = True,
+    export_root: str | None = None,
 ) -> DataFrame:
     """One collection pass over every submitted batch.
 
     Writes, under ``out_dir``: the classified members, the word, sentence and
-    transcript tables of done members, and the new videos and batches
-    (together, as one state); optionally exports each done video's three
-    files under the output root. Every stage is written before the next reads
-    it, so a lost executor only recomputes from the last written table.
-    Returns the members as written.
+    transcript tables of done members, the pass counters, and the new videos
+    and batches (together, as one state); exports each done video's three
+    files under ``export_root`` (the layout's output root unless given).
+    Every stage is written before the next reads it, so a lost executor only
+    recomputes from the last written table. Returns the members as written.
     """
     B.submitted_members(batches, polls, videos).write.mode("errorifexists").parquet(f"{out_dir}/members")
     members = spark.read.parquet(f"{out_dir}/members")
@@ -132,9 +133,12 @@ def collect_tables(
         bundles = export.export_bundles(
             spark.read.parquet(f"{out_dir}/transcripts"), words, spark.read.parquet(f"{out_dir}/sentence_panel")
         )
-        export.export_transcripts(bundles, layout.output_root).write.mode("errorifexists").parquet(f"{out_dir}/exported")
+        export.export_transcripts(bundles, export_root or layout.output_root).write.mode("errorifexists").parquet(
+            f"{out_dir}/exported"
+        )
 
     cascade = B.batch_failure_cascade(batches, polls, videos)
+    B.pass_counters(members, cascade).write.mode("errorifexists").parquet(f"{out_dir}/poll_counters")
     events = B.poll_events(members, cascade)
     B.merge_poll_videos(videos, events, layout.output_root, run_time).write.mode("errorifexists").parquet(
         f"{out_dir}/videos_with_changes"
@@ -150,7 +154,8 @@ def collect_results(
     out_dir: str,
     run_time: Column,
     layout: Layout = DEFAULT_LAYOUT,
-    export_files: bool = False,
+    export_files: bool = True,
+    export_root: str | None = None,
 ) -> DataFrame:
     """``collect_tables`` over a collection folder's tables."""
     return collect_tables(
@@ -163,6 +168,7 @@ def collect_results(
         run_time,
         layout,
         export_files,
+        export_root,
     )
 
 
@@ -211,14 +217,16 @@ def transcript_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_batch_results(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One collection pass; the per-video files are exported into the run folder, while the
+    status table records the layout's paths, as a deployment writing at the output root would."""
     out = new_run_dir(spark, "collect")
-    members = collect_results(spark, folder, out, F.current_timestamp(), layout)
+    members = collect_results(spark, folder, out, F.current_timestamp(), layout, export_root=f"{out}/files_root")
     return members.select("batch_id", "member_index", "gcs_uri", "video_id", "outcome", "new_batch_status")
 
 
 def merge_poll_outcomes(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     out = new_run_dir(spark, "poll")
-    collect_results(spark, folder, out, F.current_timestamp(), layout)
+    collect_results(spark, folder, out, F.current_timestamp(), layout, export_root=f"{out}/files_root")
     return spark.read.parquet(f"{out}/videos_with_changes").select(
         "video_id", "transcription_status", "transcript_path", "text_panel_path", "sentence_panel_path",
         "transcription_error", "changed",

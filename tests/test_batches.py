@@ -89,7 +89,12 @@ def test_member_outcomes(spark):
 
 def test_collect_writes_state_and_repeat_changes_nothing(spark, scratch):
     v, b, p, s = scenario(spark)
-    collect_tables(spark, b, p, v, s, f"{scratch}/run1", F.lit(RUN_TIME), LAYOUT)
+    collect_tables(spark, b, p, v, s, f"{scratch}/run1", F.lit(RUN_TIME), LAYOUT, export_root=f"{scratch}/files")
+    counters = spark.read.parquet(f"{scratch}/run1/poll_counters").collect()[0]
+    assert (counters.checked, counters.pending, counters.done_batches, counters.failed_batches, counters.errored_batches) == (7, 1, 3, 2, 1)
+    assert counters.done_videos == 2 and counters.failed_videos == 5
+    with open(f"{scratch}/files/e/result_temp/script_google.txt", encoding="utf-8") as fh:
+        assert fh.read() == "from gcs."
     videos = {r.video_id: r for r in spark.read.parquet(f"{scratch}/run1/videos_with_changes").collect()}
     assert videos["a"].transcription_status == "done" and videos["a"].transcript_path == "/out/a/result_temp/script_google.txt"
     assert videos["a"].sentence_panel_path == "/out/a/result_temp/google_sentence_panel.csv"
@@ -111,7 +116,7 @@ def test_collect_writes_state_and_repeat_changes_nothing(spark, scratch):
 
     v2 = spark.read.parquet(f"{scratch}/run1/videos")
     b2 = spark.read.parquet(f"{scratch}/run1/transcription_batches")
-    collect_tables(spark, b2, p, v2, s, f"{scratch}/run2", F.lit(RUN_TIME), LAYOUT)
+    collect_tables(spark, b2, p, v2, s, f"{scratch}/run2", F.lit(RUN_TIME), LAYOUT, export_root=f"{scratch}/files2")
     again = spark.read.parquet(f"{scratch}/run2/videos_with_changes")
     assert again.where("changed").count() == 0
     b3 = spark.read.parquet(f"{scratch}/run2/transcription_batches")
