@@ -54,3 +54,17 @@ def _json_string(s: Column) -> Column:
             "",
         ),
     )
+
+
+def parse_uri_list_json(text: Column) -> Column:
+    """The list of strings held by JSON text, or null unless the text is a JSON list of strings.
+
+    Numbers, nested lists, null elements and non-list values are rejected
+    rather than converted.
+    """
+    v = F.try_parse_json(text)
+    kind = F.schema_of_variant(v)
+    ok = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.coalesce(
+        F.exists(F.from_json(text, "array<string>"), lambda x: x.isNull()), F.lit(False)
+    )
+    return F.when(ok, F.coalesce(F.from_json(text, "array<string>"), F.array().cast("array<string>")))

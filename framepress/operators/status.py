@@ -289,16 +289,16 @@ def stale_running_stages(videos: DataFrame, as_of: Column, max_hours: float = 24
     ).select("video_id", "stage", "started_at", hours.alias("hours_running"))
 
 
-def _internal_error(text: Column) -> Column:
-    return F.coalesce(ascii_lower(text).contains("internal error"), F.lit(False))
+def _mentions(text: Column, phrase: str) -> Column:
+    return F.coalesce(ascii_lower(text).contains(phrase.lower()), F.lit(False))
 
 
-def requeue_internal_errors(videos: DataFrame, run_time: Column) -> DataFrame:
-    """Failed transcriptions whose error mentions an internal error go back to the queue.
+def requeue_by_error(videos: DataFrame, phrase: str, run_time: Column) -> DataFrame:
+    """Failed transcriptions whose error contains ``phrase`` (ignoring ASCII case) go back to the queue.
 
     All 31 columns plus ``changed``; running it again changes nothing.
     """
-    changed = (F.col("transcription_status") == "failed") & _internal_error(F.col("transcription_error"))
+    changed = (F.col("transcription_status") == "failed") & _mentions(F.col("transcription_error"), phrase)
     reset = {
         "transcription_status": F.lit("queued"),
         "transcription_started_at": F.lit(None).cast("timestamp"),
@@ -311,6 +311,11 @@ def requeue_internal_errors(videos: DataFrame, run_time: Column) -> DataFrame:
     return _apply(videos.withColumn("changed", changed), reset)
 
 
+def requeue_internal_errors(videos: DataFrame, run_time: Column) -> DataFrame:
+    """Failed transcriptions whose error mentions an internal error go back to the queue."""
+    return requeue_by_error(videos, "internal error", run_time)
+
+
 def requeue_empty_transcripts(videos: DataFrame, files: DataFrame, run_time: Column) -> DataFrame:
     """Done transcriptions whose recorded transcript is missing or blank go back to the queue."""
     checks = file_checks(videos.where(F.col("transcription_status") == "done"), files, "transcript_path")

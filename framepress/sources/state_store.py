@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framepress.functions.formatting import parse_uri_list_json
 from framepress.schemas import BATCH_COLUMNS, BATCHES, METADATA, SCHEMA_VERSION, SEED_COUNTERS, VIDEO_COLUMNS, VIDEOS
 
 VIDEOS_TABLE = "videos"
@@ -37,6 +38,11 @@ def conform_videos(videos: DataFrame) -> DataFrame:
 
 
 def conform_batches(batches: DataFrame) -> DataFrame:
+    """The batch columns in schema order. Older layouts keep the member list as JSON text
+    (``gcs_uris_json``); it is parsed, and a value that is not a list of strings becomes null
+    so the table check reports it."""
+    if "gcs_uris" not in batches.columns and "gcs_uris_json" in batches.columns:
+        batches = batches.withColumn("gcs_uris", parse_uri_list_json(F.col("gcs_uris_json")))
     have = set(batches.columns)
     return batches.select(
         *[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in BATCHES.fields]

@@ -79,3 +79,20 @@ def test_object_uris_and_names(spark):
     odd = got["gs://b/noext_20261301_250000_0123abcd"]
     assert odd.ext is None and odd.stem == "noext" and odd.stamp is None
     assert got["gs://b/v.x_20260101_000000_ABCDEF12.wav"].stem is None
+
+
+def test_uri_json_parsing(spark):
+    from framepress.functions.formatting import parse_uri_list_json
+
+    texts = ['["a", "b"]', "[]", '[1]', '"x"', '["a", null]', "not json", '[["a"]]', '{"a": 1}', '["ü \\u00e9"]', None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.u for r in df.select(parse_uri_list_json(F.col("t")).alias("u")).collect()]
+    assert got == [["a", "b"], [], None, None, None, None, None, None, ["ü é"], None]
+
+
+def test_old_batch_layout_is_converted(spark):
+    from framepress.sources.state_store import conform_batches
+
+    old = spark.createDataFrame([("B1", '["gs://b/x"]'), ("B2", "[3]")], "batch_id string, gcs_uris_json string")
+    got = {r.batch_id: r.gcs_uris for r in conform_batches(old).collect()}
+    assert got == {"B1": ["gs://b/x"], "B2": None}
