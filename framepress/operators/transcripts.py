@@ -82,6 +82,20 @@ def normalized_files(stored: DataFrame) -> DataFrame:
     return distinct_files(stored).select("result_uri", "written_at", normalize_stored(F.col("results")).alias("norm"))
 
 
+def normalized_copies(stored: DataFrame) -> DataFrame:
+    """``(result_uri, written_at, norm)`` for every delivered copy, without de-duplication.
+
+    For per-file summaries: compute them on every copy (no shuffle) and
+    de-duplicate the small results with ``once_per_file``; copies are identical,
+    so the answer is the same and only a few values per file are shuffled.
+    """
+    return stored.select("result_uri", "written_at", normalize_stored(F.col("results")).alias("norm"))
+
+
+def once_per_file(per_copy: DataFrame) -> DataFrame:
+    return per_copy.dropDuplicates(["result_uri"])
+
+
 def file_words(norm: Column) -> Column:
     """All words of a normalised file in order, across results."""
     return F.flatten(F.array_compact(F.transform(norm, lambda r: r["alt"]["words"])))
@@ -155,8 +169,11 @@ def transcripts(files: DataFrame, keys: Sequence[str], norm_col: str = "norm") -
 
 
 def result_scan(stored: DataFrame) -> DataFrame:
-    """One row per distinct result file with its result, word and text-only counts."""
-    files = distinct_files(stored)
+    """One row per distinct result file with its result, word and text-only counts.
+
+    Counted on every delivered copy, then de-duplicated (copies are identical).
+    """
+    files = stored
     first_alts = F.transform(F.col("results"), lambda r: F.get(r["alternatives"], 0))
     return files.select(
         "result_uri",
@@ -175,7 +192,7 @@ def result_scan(stored: DataFrame) -> DataFrame:
         )
         .cast("long")
         .alias("n_text_only"),
-    )
+    ).dropDuplicates(["result_uri"])
 
 
 def offset_values(stored: DataFrame) -> DataFrame:
@@ -259,23 +276,23 @@ def vocabulary_size(files: DataFrame, norm_col: str = "norm", rsd: float = 0.02)
     )
 
 
-def confidence_by_language(stored_files: DataFrame) -> DataFrame:
+def confidence_by_language(stored: DataFrame) -> DataFrame:
     """Per result language: results with a first alternative, their mean confidence, and how many
     are below 0.5 or carry no confidence — a quick read of recognition quality per language.
 
-    ``stored_files`` are distinct stored files with their raw ``results`` (confidence is not
-    part of the normalised layout).
+    Each copy of a file is reduced to its list of (language, confidence) pairs
+    first; only those small lists are de-duplicated by file.
     """
-    firsts = stored_files.select(
-        F.inline(
-            F.transform(
-                F.filter("results", lambda r: F.get(r["alternatives"], 0).isNotNull()),
-                lambda r: F.struct(
-                    r["language_code"].alias("language_code"), F.get(r["alternatives"], 0)["confidence"].alias("c")
-                ),
-            )
-        )
-    )
+    pairs = stored.select(
+        "result_uri",
+        F.transform(
+            F.filter("results", lambda r: F.get(r["alternatives"], 0).isNotNull()),
+            lambda r: F.struct(
+                r["language_code"].alias("language_code"), F.get(r["alternatives"], 0)["confidence"].alias("c")
+            ),
+        ).alias("p"),
+    ).dropDuplicates(["result_uri"])
+    firsts = pairs.select(F.inline("p"))
     return firsts.groupBy("language_code").agg(
         F.count(F.lit(1)).alias("n_results"),
         F.avg("c").alias("mean_confidence"),

@@ -28,8 +28,12 @@ def sentence_panel(spark: SparkSession, folder: str) -> DataFrame:
     return TR.sentence_panel(TR.word_panel(_files(spark, folder), KEY), KEY)
 
 
+def _copies(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.normalized_copies(tables.stored_results(spark, folder))
+
+
 def transcript_text(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.transcripts(_files(spark, folder), KEY)
+    return TR.once_per_file(TR.transcripts(_copies(spark, folder), KEY))
 
 
 def offset_seconds(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +45,7 @@ def format_panel_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speech_rate_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.speech_rate(_files(spark, folder), KEY)
+    return TR.once_per_file(TR.speech_rate(_copies(spark, folder), KEY))
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +53,7 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confidence_by_language(spark: SparkSession, folder: str) -> DataFrame:
-    stored = TR.distinct_files(tables.stored_results(spark, folder))
-    return TR.confidence_by_language(stored)
+    return TR.confidence_by_language(tables.stored_results(spark, folder))
 
 
 def silence_gaps_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +61,7 @@ def silence_gaps_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_transcripts(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.duplicate_transcripts(TR.transcripts(_files(spark, folder), KEY), KEY)
+    return TR.duplicate_transcripts(TR.once_per_file(TR.transcripts(_copies(spark, folder), KEY)), KEY)
 
 
 def inline_word_panel(spark: SparkSession, folder: str) -> DataFrame:
