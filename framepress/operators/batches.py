@@ -138,7 +138,7 @@ def reconcile_results(batches: DataFrame, polls: DataFrame, videos: DataFrame) -
 
 def batch_failure_cascade(batches: DataFrame, polls: DataFrame, videos: DataFrame) -> DataFrame:
     """Videos of submitted batches whose operation failed, not already done, with the error."""
-    snaps = latest_snapshots(polls)
+    snaps = latest_snapshots(polls, with_results=False)
     failed_ops = snaps.where(operation_state(F.col("error"), F.col("done")) == "failed").select(
         "operation_name", error_text(F.col("error")).alias("error")
     )

@@ -31,32 +31,32 @@ def operation_state(error: Column, done: Column) -> Column:
     )
 
 
-def latest_snapshots(polls: DataFrame) -> DataFrame:
-    """Per operation: its latest snapshot (``polled_at``, ``done``, ``error``, ``file_results``)
-    and ``n_polls``, the number of distinct snapshots.
+def latest_snapshots(polls: DataFrame, with_results: bool = True) -> DataFrame:
+    """Per operation: its latest snapshot (``polled_at``, ``done``, ``error``, ``n_entries`` and,
+    with ``with_results``, ``file_results``) and ``n_polls``, the number of distinct snapshots.
 
-    Among different snapshots polled at the same time one with ``done`` true wins.
+    Among different snapshots polled at the same time one with ``done`` true
+    wins. Without ``with_results`` only the entry count travels through the
+    aggregation, not the results themselves.
     """
     fp = row_fingerprint(polls, SNAPSHOT_COLUMNS)
-    rows = polls.select(*SNAPSHOT_COLUMNS, fp.alias("fp"))
+    carried = ["polled_at", "done", "error", "n_entries"] + (["file_results"] if with_results else [])
+    rows = polls.select(
+        *SNAPSHOT_COLUMNS, fp.alias("fp"), F.coalesce(F.size("file_results"), F.lit(0)).cast("long").alias("n_entries")
+    )
+    if not with_results:
+        rows = rows.drop("file_results")
     order = F.struct("polled_at", F.coalesce(F.col("done"), F.lit(False)).alias("d"), "fp")
     agg = rows.groupBy("operation_name").agg(
         F.count_distinct("fp").alias("n_polls"),
-        F.max_by(F.struct("polled_at", "done", "error", "file_results"), order).alias("s"),
-    )
-    return agg.select(
-        "operation_name",
-        F.col("s.polled_at").alias("polled_at"),
-        F.col("s.done").alias("done"),
-        F.col("s.error").alias("error"),
-        F.col("s.file_results").alias("file_results"),
-        "n_polls",
+        F.max_by(F.struct(*carried), order).alias("s"),
     )
+    return agg.select("operation_name", *[F.col(f"s.{c}").alias(c) for c in carried], "n_polls")
 
 
 def latest_operation_state(polls: DataFrame) -> DataFrame:
     """Each operation's latest state: pending, failed (with its error text) or done."""
-    s = latest_snapshots(polls)
+    s = latest_snapshots(polls, with_results=False)
     state = operation_state(F.col("error"), F.col("done"))
     return s.select(
         "operation_name",
@@ -65,7 +65,7 @@ def latest_operation_state(polls: DataFrame) -> DataFrame:
         F.col("error.code").alias("error_code"),
         F.when(state == "failed", error_text(F.col("error"))).alias("error_message"),
         "n_polls",
-        F.coalesce(F.size("file_results"), F.lit(0)).cast("long").alias("n_entries"),
+        "n_entries",
     )
 
 
