@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "framepress") -> SparkSession:
     """A session with the settings every job here assumes.
 
-    UTC session time, adaptive execution (coalescing and skew-join splitting),
+    UTC session time, adaptive execution (coalescing toward 256 MB partitions
+    and skew-join splitting), 256 MB input splits, the RocksDB state store for
+    streams (their de-duplication state grows with the number of files),
     Arrow for pandas UDFs, no speculative re-execution (some jobs call
     external services) and no web UI.
     """
@@ -23,6 +25,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.speculation", "false")
