@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Error texts recorded on videos and batches, worded exactly as existing status tables hold them.
+OPERATION_FAILED_PREFIX, OPERATION_FAILED_SUFFIX = "Google operation failed with code ", "."
+MISSING_RESULT_PREFIX = "Google response missing result for "
+MISSING_TRANSCRIPT_PREFIX = "Google response missing transcript for "
+
 # Phrases that mark an exhausted quota (matched ignoring ASCII case).
 QUOTA_PHRASES = ["RESOURCE_EXHAUSTED", "ResourceExhausted", "Resource has been exhausted", "check quota"]
 
@@ -23,17 +28,17 @@ def error_text(err: Column) -> Column:
     return F.when(
         code.isNotNull() & (code != 0),
         F.when(message.isNotNull() & (message != ""), message).otherwise(
-            F.concat(F.lit("Google operation failed with code "), code.cast("string"), F.lit("."))
+            F.concat(F.lit(OPERATION_FAILED_PREFIX), code.cast("string"), F.lit(OPERATION_FAILED_SUFFIX))
         ),
     )
 
 
 def missing_result_text(uri: Column) -> Column:
-    return F.concat(F.lit("Google response missing result for "), uri, F.lit("."))
+    return F.concat(F.lit(MISSING_RESULT_PREFIX), uri, F.lit("."))
 
 
 def missing_transcript_text(uri: Column) -> Column:
-    return F.concat(F.lit("Google response missing transcript for "), uri, F.lit("."))
+    return F.concat(F.lit(MISSING_TRANSCRIPT_PREFIX), uri, F.lit("."))
 
 
 def is_quota_error(text: Column) -> Column:

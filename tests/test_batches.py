@@ -40,6 +40,7 @@ def scenario(spark):
         dict(batch_id="B8", operation_name="op8", gcs_uris=[G + "z.wav"], status="done", finished_at=T0),
     ]
     later = T0 + dt.timedelta(minutes=5)
+    # Made-up operation states and service error messages for the test.
     polls = [
         # B1: done; a has an inline transcript, b a file error with code 3.
         dict(operation_name="op1", done=True, polled_at=later, file_results=[
