@@ -97,3 +97,14 @@ def title_letter_counts(titles: pd.Series) -> pd.DataFrame:
 def title_ratio(counts: Column) -> Column:
     """Non-Latin share of a ``title_letter_counts`` struct, 0 without letters."""
     return F.when(counts["letters"] > 0, counts["non_latin"] / counts["letters"]).otherwise(F.lit(0.0))
+
+
+def title_counts(title: Column) -> Column:
+    """Letter counts of a title: ASCII titles are counted in the JVM (every ASCII letter is
+    Latin and NFKC leaves ASCII unchanged); only other titles are sent to Python."""
+    ascii_only = ~F.coalesce(title, F.lit("")).rlike(r"[^\x00-\x7F]")
+    jvm = F.struct(
+        F.length(F.regexp_replace(F.coalesce(title, F.lit("")), "[^A-Za-z]", "")).cast("long").alias("letters"),
+        F.lit(0).cast("long").alias("non_latin"),
+    )
+    return F.when(ascii_only, jvm).otherwise(title_letter_counts(F.when(~ascii_only, title)))

@@ -18,7 +18,7 @@ from framepress.functions.text import (
     parse_flag,
     parse_number,
     strip_ws,
-    title_letter_counts,
+    title_counts,
     title_ratio,
 )
 from framepress.schemas import MANIFEST_COLUMNS, MAX_DURATION_MINUTES, MAX_NON_LATIN_TITLE_RATIO, SEED_COUNTERS
@@ -52,7 +52,7 @@ def prepared_rows(rows: DataFrame, with_titles: bool = True) -> DataFrame:
         F.col("title"),
     )
     if with_titles:
-        out = out.withColumn("title_ratio", title_ratio(title_letter_counts(F.col("title"))))
+        out = out.withColumn("title_ratio", title_ratio(title_counts(F.col("title"))))
     return out.drop("title")
 
 
@@ -206,7 +206,7 @@ def title_script_ratio_table(rows: DataFrame) -> DataFrame:
     Titles are de-duplicated before the Python step so each is examined once.
     """
     titles = manifest_scan(rows).select("title").distinct()
-    counts = titles.withColumn("c", title_letter_counts(F.col("title")))
+    counts = titles.withColumn("c", title_counts(F.col("title")))
     return counts.select(
         "title",
         F.col("c.letters").alias("letters"),
