@@ -16,56 +16,67 @@ from framepress.sources import tables
 
 
 def latest_operation_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each operation's latest polled state despite repeated, duplicated and late polls."""
     return O.latest_operation_state(tables.batch_operations(spark, folder))
 
 
 def transcript_source(spark: SparkSession, folder: str) -> DataFrame:
+    """For each file result of finished operations, which transcript source it provides."""
     return O.transcript_sources(tables.batch_operations(spark, folder))
 
 
 def error_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct operation or file error with the text it records."""
     return O.error_messages(tables.batch_operations(spark, folder))
 
 
 def batch_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """Each URI listed in a batch matched to the videos recording that batch and URI."""
     return B.batch_membership(tables.stt_batches(spark, folder), tables.video_state(spark, folder)).drop("video_status")
 
 
 def reconcile_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of finished, error-free operations classed skipped, missing result, file error, missing transcript or done."""
     return B.reconcile_results(
         tables.stt_batches(spark, folder), tables.batch_operations(spark, folder), tables.video_state(spark, folder)
     )
 
 
 def batch_failure_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos of failed operations, not already done, with the error they receive."""
     return B.batch_failure_cascade(
         tables.stt_batches(spark, folder), tables.batch_operations(spark, folder), tables.video_state(spark, folder)
     )
 
 
 def batch_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful uploads packed in id order into batches of up to five."""
     return B.batch_packing(B.latest_uploads(tables.stage_outcomes(spark, folder))).drop("finished_at")
 
 
 def oldest_submitted_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 oldest submitted batches, which one poll pass checks."""
     return B.oldest_submitted(tables.stt_batches(spark, folder)).select(
         "batch_id", "operation_name", "submitted_at", F.size("gcs_uris").cast("int").alias("n_uris")
     )
 
 
 def poll_loop_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """The pass in which each submitted batch settles when the ten oldest are polled repeatedly."""
     return B.poll_loop_schedule(
         tables.stt_batches(spark, folder), tables.batch_operations(spark, folder), tables.video_state(spark, folder)
     )
 
 
 def poll_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters of one poll pass over the 50 oldest submitted batches."""
     return B.poll_summary(
         tables.stt_batches(spark, folder), tables.batch_operations(spark, folder), tables.video_state(spark, folder)
     )
 
 
 def submission_summary(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Counters of one submission run: selected, uploaded, failed, batches sent."""
     return B.submission_summary(tables.video_state(spark, folder), tables.stage_outcomes(spark, folder), layout.output_root)
 
 
@@ -225,6 +236,7 @@ def collect_batch_results(spark: SparkSession, folder: str, layout: Layout = DEF
 
 
 def merge_poll_outcomes(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One collection pass; returns every video's transcription columns after it and whether it changed."""
     out = new_run_dir(spark, "poll")
     collect_results(spark, folder, out, F.current_timestamp(), layout, export_root=f"{out}/files_root")
     return spark.read.parquet(f"{out}/videos_with_changes").select(

@@ -18,50 +18,62 @@ class QuarantineError(ValueError):
 
 
 def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every manifest row with its six required columns as stored text (null becomes '')."""
     return M.manifest_scan(tables.manifest_rows(spark, folder))
 
 
 def manifest_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every problem that would stop a strict seeding run: blank ids, disagreeing duplicates, unknown flag words."""
     return M.manifest_violations(tables.manifest_rows(spark, folder))
 
 
 def manifest_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stripped id with row count, duration facts and the highest non-Latin title share."""
     return M.manifest_dedup(tables.manifest_rows(spark, folder))
 
 
 def parse_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct flag word of the manifest with its boolean reading, null when unknown."""
     return M.parse_flags_table(tables.manifest_rows(spark, folder))
 
 
 def parse_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct duration text with its minutes, null when it is not a plain number."""
     return M.parse_durations_table(tables.manifest_rows(spark, folder))
 
 
 def title_script_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct title with its NFKC letter counts and non-Latin share."""
     return M.title_script_ratio_table(tables.manifest_rows(spark, folder))
 
 
 def duration_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos whose rows agree on one numeric duration below 30 minutes."""
     return M.duration_filter(tables.manifest_rows(spark, folder))
 
 
 def title_script_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos whose highest non-Latin title share is at most 0.20."""
     return M.title_script_filter(tables.manifest_rows(spark, folder))
 
 
 def exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every video with the first exclusion reason that applies, or null when it is kept."""
     return M.exclusion_reasons(tables.manifest_rows(spark, folder))
 
 
 def seed_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept videos with their agreed values, parsed flags and starting stage statuses."""
     return M.seed_videos(tables.manifest_rows(spark, folder))
 
 
 def seed_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeding funnel in one row: rows, ids, seeded, each exclusion and the starting groups."""
     return M.seed_summary(tables.manifest_rows(spark, folder))
 
 
 def unanalyzed_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of all manifest files not yet analysed downstream, with row and source-file counts."""
     return M.unanalyzed_diff(tables.manifest_rows(spark, folder), tables.analyzed_ids(spark, folder))
 
 

@@ -10,54 +10,67 @@ from framepress.sources import tables
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos per status for each stage and batches per status, every known status listed."""
     return R.status_counts(tables.video_state(spark, folder), tables.stt_batches(spark, folder))
 
 
 def failure_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed transcriptions per error class, largest first."""
     return R.failure_summary(tables.video_state(spark, folder))
 
 
 def stage_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stage and run: videos selected, succeeded, failed and crashed."""
     return R.stage_run_summary(tables.stage_outcomes(spark, folder))
 
 
 def recent_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most recently submitted batches."""
     return R.recent_batches(tables.stt_batches(spark, folder))
 
 
 def recent_failed_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 latest failed transcriptions with batch, audio URI and error."""
     return R.recent_failed_videos(tables.video_state(spark, folder))
 
 
 def recent_done_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 latest done transcriptions and whether their transcript file exists."""
     return R.recent_done_videos(tables.video_state(spark, folder), tables.artifact_files(spark, folder))
 
 
 def done_batch_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 most recent videos of done batches, whatever their own status."""
     return R.done_batch_videos(tables.video_state(spark, folder), tables.stt_batches(spark, folder)).drop("transcript_path")
 
 
 def transcript_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """For the 50 most recent videos of done batches, whether the transcript file exists."""
     return R.transcript_audit(tables.video_state(spark, folder), tables.stt_batches(spark, folder), tables.artifact_files(spark, folder))
 
 
 def stage_throughput_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and stage: finished, done and failed runs with mean run minutes."""
     return R.stage_throughput_daily(tables.video_state(spark, folder))
 
 
 def duration_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate duration percentiles per starting group, for length limits and capacity."""
     return R.duration_percentiles(tables.video_state(spark, folder))
 
 
 def storage_by_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes per file kind, with the folder holding most files of each kind."""
     return R.storage_by_kind(tables.artifact_files(spark, folder))
 
 
 def batch_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """Per finished batch: minutes to finish, listed URIs, done and failed members."""
     return R.batch_turnaround(tables.stt_batches(spark, folder), tables.video_state(spark, folder))
 
 
 def state_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key, not-null, range and status-value rule the status and batch tables break."""
     return R.state_violations(tables.video_state(spark, folder), tables.stt_batches(spark, folder))
 
 

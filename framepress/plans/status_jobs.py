@@ -19,14 +19,17 @@ from framepress.sources import tables
 
 
 def audio_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos eligible for audio extraction: queued, or failed with retry on."""
     return S.stage_candidates(tables.video_state(spark, folder), "audio")
 
 
 def image_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos eligible for frame sampling: queued, or failed with retry on."""
     return S.stage_candidates(tables.video_state(spark, folder), "image")
 
 
 def transcription_candidates(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Videos ready for batch transcription (audio done, under 20 minutes) with their audio file."""
     return S.transcription_candidates(tables.video_state(spark, folder), layout.output_root)
 
 
@@ -36,26 +39,32 @@ def video_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def artifact_inventory(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per video: audio file present, frame files counted, transcript present and blank."""
     return S.artifact_inventory(tables.video_state(spark, folder), tables.artifact_files(spark, folder), layout.output_root)
 
 
 def resume_actions(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per video and stage: reuse, adopt, run or blocked, from status and files on disk."""
     return S.resume_actions(tables.video_state(spark, folder), tables.artifact_files(spark, folder), layout.output_root)
 
 
 def video_progress(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One overview row per video: statuses, files on disk, next action per stage."""
     return S.video_progress(tables.video_state(spark, folder), tables.artifact_files(spark, folder), layout.output_root)
 
 
 def frame_count_check(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Videos whose recorded frame count differs from the frame files listed."""
     return S.frame_count_check(tables.video_state(spark, folder), tables.artifact_files(spark, folder), layout.output_root)
 
 
 def orphan_artifacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Output folders with no status-table row, with their file counts and bytes."""
     return S.orphan_artifacts(tables.video_state(spark, folder), tables.artifact_files(spark, folder))
 
 
 def stale_running_stages(spark: SparkSession, folder: str, as_of: str = "2026-06-30T00:00:00Z") -> DataFrame:
+    """Stages left running for over a day, which no job resumes, for an operator to requeue."""
     return S.stale_running_stages(tables.video_state(spark, folder), utc_timestamp(as_of))
 
 
@@ -85,6 +94,7 @@ def merge_outcomes(spark: SparkSession, folder: str, stage: str) -> DataFrame:
 
 
 def merge_audio_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply audio worker outcomes to the status table and return the audio columns."""
     return merge_outcomes(spark, folder, "audio").select(
         "video_id", "audio_status", "audio_output_path", "audio_attempts", "audio_started_at",
         "audio_finished_at", "audio_error", "transcription_status", "updated_at",
@@ -92,6 +102,7 @@ def merge_audio_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_image_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply frame-sampling outcomes to the status table and return the frame columns."""
     return merge_outcomes(spark, folder, "image").select(
         "video_id", "image_status", "image_output_dir", "frame_count", "image_attempts", "image_started_at",
         "image_finished_at", "image_error", "updated_at",
@@ -99,6 +110,7 @@ def merge_image_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_transcription_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply synchronous transcription outcomes and return the transcription columns."""
     return merge_outcomes(spark, folder, "transcription").select(
         "video_id", "transcription_status", "transcript_path", "text_panel_path", "sentence_panel_path",
         "transcription_attempts", "transcription_finished_at", "transcription_error",
@@ -106,6 +118,7 @@ def merge_transcription_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requeue_internal_errors(spark: SparkSession, folder: str, run_time: Column | None = None) -> DataFrame:
+    """Requeue failed transcriptions whose error mentions an internal error."""
     videos = tables.video_state(spark, folder)
     out = S.requeue_internal_errors(videos, run_time if run_time is not None else F.current_timestamp())
     return _publish(spark, new_run_dir(spark, "requeue-internal"), out, tables.stt_batches(spark, folder)).select(
@@ -115,6 +128,7 @@ def requeue_internal_errors(spark: SparkSession, folder: str, run_time: Column |
 
 
 def requeue_empty_transcripts(spark: SparkSession, folder: str, run_time: Column | None = None) -> DataFrame:
+    """Requeue done transcriptions whose recorded transcript file is missing or blank."""
     videos = tables.video_state(spark, folder)
     out = S.requeue_empty_transcripts(
         videos, tables.artifact_files(spark, folder), run_time if run_time is not None else F.current_timestamp()
@@ -201,6 +215,7 @@ def uri_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def utc_stamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Status-table times as UTC text to the second with a +00:00 suffix."""
     v = tables.video_state(spark, folder)
     return v.select("video_id", utc_text(F.col("created_at")).alias("created_text"), utc_text(F.col("updated_at")).alias("updated_text"))
 

@@ -17,14 +17,17 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored result file once, with its result, word and text-only counts."""
     return TR.result_scan(tables.stored_results(spark, folder))
 
 
 def word_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """One timed row per recognised word of each stored result file."""
     return TR.word_panel(_files(spark, folder), KEY)
 
 
 def sentence_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's words cut into sentences at '.', '!' or '?', with times and numbering."""
     return TR.sentence_panel(TR.word_panel(_files(spark, folder), KEY), KEY)
 
 
@@ -33,38 +36,47 @@ def _copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transcript_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's transcript: its words joined, or its segment transcripts when it has no words."""
     return TR.once_per_file(TR.transcripts(_copies(spark, folder), KEY))
 
 
 def offset_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct stored offset text with its value in seconds."""
     return TR.offset_values(tables.stored_results(spark, folder))
 
 
 def format_panel_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Word panel values as printed in the exported panel files."""
     return TR.formatted_word_panel(TR.word_panel(_files(spark, folder), KEY), KEY)
 
 
 def speech_rate_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: words, spoken time, time span, words per minute, sentences and trailing words."""
     return TR.once_per_file(TR.speech_rate(_copies(spark, folder), KEY))
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate vocabulary size and exact word count per result language."""
     return TR.vocabulary_size(_files(spark, folder))
 
 
 def confidence_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Recognition confidence per result language: mean, low and missing counts."""
     return TR.confidence_by_language(tables.stored_results(spark, folder))
 
 
 def silence_gaps_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: long pauses between consecutive words, the longest and the total paused time."""
     return TR.silence_gaps(TR.word_panel(_files(spark, folder), KEY), KEY)
 
 
 def duplicate_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose non-empty transcript equals another file's, with the group size."""
     return TR.duplicate_transcripts(TR.once_per_file(TR.transcripts(_copies(spark, folder), KEY)), KEY)
 
 
 def inline_word_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Word panel of results returned inline in finished operations."""
     return O.inline_word_panel(tables.batch_operations(spark, folder))
 
 
