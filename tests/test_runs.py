@@ -174,3 +174,36 @@ def test_submission_run_with_rejected_batch(spark, scratch):
     batches = spark.read.parquet(f"{scratch}/sub/transcription_batches").collect()
     assert len(batches) == 1 and batches[0].operation_name.startswith("operations/") and len(batches[0].gcs_uris) == 5
     assert state["v0"].transcription_batch_id == batches[0].batch_id
+
+
+def test_poll_pass_fetches_then_collects(spark, scratch):
+    from tests.builders import entry, inline_words, polls_df, stored_df
+
+    v = videos_df(spark, [video("a", gcs_uri="gs://b/a.wav", transcription_batch_id="B1"),
+                          video("c", gcs_uri="gs://b/c.wav", transcription_batch_id="B2")])
+    b = batches_df(spark, [dict(batch_id="B1", operation_name="op1", gcs_uris=["gs://b/a.wav"]),
+                           dict(batch_id="B2", operation_name="op2", gcs_uris=["gs://b/c.wav"])])
+    no_polls = polls_df(spark, [dict(operation_name="none", done=False)]).where("false")
+
+    def getter(name):
+        # Made-up service: op1 finished with an inline transcript, op2 still running.
+        if name == "op1":
+            return {"done": True, "error": None, "file_results": [entry("gs://b/a.wav", inline_result=inline_words("hi."))]}
+        return {"done": False, "error": None, "file_results": None}
+
+    layout = Layout(output_root=f"{scratch}/out", bucket_uri="gs://b")
+    members = {r.batch_id: r.outcome for r in run_jobs.poll_pass(
+        spark, b, no_polls, v, stored_df(spark, []), getter, f"{scratch}/p", F.lit(RUN), layout).collect()}
+    assert members == {"B1": "done", "B2": "pending"}
+    with open(f"{scratch}/out/a/result_temp/script_google.txt", encoding="utf-8") as fh:
+        assert fh.read() == "hi."
+    state = {r.batch_id: r.status for r in spark.read.parquet(f"{scratch}/p/collect/transcription_batches").collect()}
+    assert state == {"B1": "done", "B2": "submitted"}
+
+
+def test_prepare_videos(spark, scratch):
+    videos = spark.createDataFrame([("x", _source(scratch, "x")), ("y", "")], "video_id string, nas_path string")
+    got = {r.video_id: r for r in run_jobs.prepare_videos(
+        spark, videos, f"{scratch}/std", frame_decoder, audio_decoder, recognizer).collect()}
+    assert (got["x"].frame_count, got["x"].channels, got["x"].transcript_text, got["x"].error) == (2, 2, "hello there.", None)
+    assert got["y"].frame_count == 0 and "blank source path" in got["y"].error
