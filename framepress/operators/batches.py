@@ -362,14 +362,20 @@ def poll_summary(batches: DataFrame, polls: DataFrame, videos: DataFrame, n: int
     broadcast onto the batch table, which is then counted in one pass.
     """
     checked = oldest_submitted(batches, n)
-    members = submitted_members(checked, polls, videos)
+    # At most n batches are checked, so their ids are a bounded broadcast that
+    # keeps only their videos before any aggregation.
+    ids = F.broadcast(checked.select(F.col("batch_id").alias("transcription_batch_id")))
+    their_videos = videos.join(ids, "transcription_batch_id", "left_semi")
+    members = submitted_members(checked, polls, their_videos)
     per_batch = members.groupBy("batch_id").agg(
         F.first("state").alias("state"),
         F.first("new_batch_status").alias("new_status"),
         F.count_if(F.col("outcome") == "done").alias("done_videos"),
         F.count_if(F.col("outcome").isin("missing_result", "file_error", "missing_transcript")).alias("failed_videos"),
     )
-    cascade = batch_failure_cascade(checked, polls, videos).groupBy("batch_id").agg(F.count(F.lit(1)).alias("cascaded"))
+    cascade = batch_failure_cascade(checked, polls, their_videos).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("cascaded")
+    )
     facts = (
         checked.select("batch_id", F.lit(True).alias("is_checked"))
         .join(per_batch, "batch_id", "left")
