@@ -85,3 +85,14 @@ def object_name_parts(uri: Column) -> dict[str, Column]:
         F.lit("UTC"),
     )
     return {"name": name, "stem": part(1), "stamp": stamp, "tag": part(4), "ext": ext}
+
+
+def check_folder_name(video_id: str) -> str:
+    """A video id usable as one folder name: not empty, no '/', not '.' or '..'.
+
+    Ids are used verbatim as folder names, so anything else could reach
+    outside the output root.
+    """
+    if not video_id or "/" in video_id or "\\" in video_id or video_id in (".", ".."):
+        raise ValueError(f"video id {video_id!r} cannot be used as a folder name")
+    return video_id

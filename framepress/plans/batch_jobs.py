@@ -202,7 +202,8 @@ def transcript_export(spark: SparkSession, folder: str) -> DataFrame:
     ready = members.where(F.col("outcome").isin("done", "skipped") & F.col("video_id").isNotNull())
     ready = ready.withColumn("outcome", F.lit("done"))
     files = done_member_files(ready, tables.batch_operations(spark, folder), tables.stored_results(spark, folder))
-    files = files.groupBy("video_id").agg(F.first("norm").alias("norm"))
+    # A video answered by more than one batch keeps one result, chosen by content so reruns agree.
+    files = files.groupBy("video_id").agg(F.max_by("norm", F.sha2(F.to_json("norm"), 256)).alias("norm"))
     files.write.mode("errorifexists").parquet(f"{out}/files")
     files = spark.read.parquet(f"{out}/files")
     words = TR.word_panel(files, ["video_id"])

@@ -141,3 +141,13 @@ def test_duration_percentiles_rank_error(spark, data_root):
         at_or_below = sum(1 for x in xs if x <= r.duration_minutes)
         target = r.p * n
         assert below - 0.01 * n <= target <= at_or_below + 0.01 * n
+
+
+def test_export_refuses_unsafe_ids(spark, scratch):
+    files = _files(spark, [("../escape", HAND_WORKED), ("ok", HAND_WORKED)])
+    wp = TR.word_panel(files, ["result_uri"]).withColumnRenamed("result_uri", "video_id")
+    tp = TR.transcripts(files, ["result_uri"]).withColumnRenamed("result_uri", "video_id")
+    sp = TR.sentence_panel(wp, ["video_id"])
+    out = {r.video_id: r.error for r in export.export_transcripts(export.export_bundles(tp, wp, sp), f"{scratch}/root").collect()}
+    assert out["ok"] is None and "folder name" in out["../escape"]
+    assert not os.path.exists(f"{scratch}/escape")
