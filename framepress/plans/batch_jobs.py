@@ -126,7 +126,8 @@ def collect_tables(
     """One collection pass over every submitted batch.
 
     Writes, under ``out_dir``: the classified members, the word, sentence and
-    transcript tables of done members, the pass counters, and the new videos
+    transcript tables of done members, the done members whose stored result
+    file is missing (``missing_downloads``), the pass counters, and the new videos
     and batches (together, as one state); exports each done video's three
     files under ``export_root`` (the layout's output root unless given).
     Every stage is written before the next reads it, so a lost executor only
@@ -136,6 +137,13 @@ def collect_tables(
     members = spark.read.parquet(f"{out_dir}/members")
 
     files = done_member_files(members, polls, stored)
+    # Done members whose stored result file is not among the fetched files: their
+    # transcripts cannot be built in this pass, so they are listed for a re-fetch.
+    members.where((F.col("outcome") == "done") & F.col("source").isin("stored", "legacy_stored")).join(
+        stored.select("result_uri").distinct(), "result_uri", "left_anti"
+    ).select("batch_id", "member_index", "video_id", "result_uri").write.mode("errorifexists").parquet(
+        f"{out_dir}/missing_downloads"
+    )
     TR.word_panel(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/word_panel")
     words = spark.read.parquet(f"{out_dir}/word_panel")
     TR.sentence_panel(words, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/sentence_panel")

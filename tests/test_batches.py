@@ -91,6 +91,7 @@ def test_member_outcomes(spark):
 def test_collect_writes_state_and_repeat_changes_nothing(spark, scratch):
     v, b, p, s = scenario(spark)
     collect_tables(spark, b, p, v, s, f"{scratch}/run1", F.lit(RUN_TIME), LAYOUT, export_root=f"{scratch}/files")
+    assert spark.read.parquet(f"{scratch}/run1/missing_downloads").count() == 0
     counters = spark.read.parquet(f"{scratch}/run1/poll_counters").collect()[0]
     assert (counters.checked, counters.pending, counters.done_batches, counters.failed_batches, counters.errored_batches) == (7, 1, 3, 2, 1)
     assert counters.done_videos == 2 and counters.failed_videos == 5
