@@ -19,8 +19,14 @@ SNAPSHOT_COLUMNS = ["operation_name", "polled_at", "done", "error", "file_result
 
 
 def row_fingerprint(df: DataFrame, cols: list[str]) -> Column:
-    """A SHA-256 of the whole row, used to count distinct snapshots without shuffling them."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    """Two independent hashes (xxHash64 and Murmur3, 96 bits together) of the whole row.
+
+    Used to count distinct snapshots of an operation without shuffling them and
+    to break ties the same way on every run; hashing the columns directly
+    avoids serialising large nested results to text.
+    """
+    cs = [F.col(c) for c in cols]
+    return F.struct(F.xxhash64(*cs).alias("h1"), F.hash(*cs).alias("h2"))
 
 
 def operation_state(error: Column, done: Column) -> Column:

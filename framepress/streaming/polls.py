@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from framepress.functions.errors import error_text
-from framepress.operators.operations import SNAPSHOT_COLUMNS, operation_state
+from framepress.operators.operations import SNAPSHOT_COLUMNS, operation_state, row_fingerprint
 from framepress.schemas import OPERATION_POLL
 
 
@@ -40,7 +40,7 @@ def start_poll_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     polls = reader.parquet(source).select(*SNAPSHOT_COLUMNS)
-    fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS])), 256)
+    fp = row_fingerprint(polls, SNAPSHOT_COLUMNS)
     distinct = polls.withColumn("fp", fp).dropDuplicates(["operation_name", "fp"])
     order = F.struct("polled_at", F.coalesce(F.col("done"), F.lit(False)).alias("d"), "fp")
     states = distinct.groupBy("operation_name").agg(
