@@ -72,20 +72,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(os.path.join(shared_work_root(spark), "checkpoints"))
 
 
-_SHIPPED: dict[str, str] = {}
+_SHIPPED: dict[tuple[str, str], str] = {}
 
 
 def ship_packages(spark: SparkSession, packages: list[str]) -> None:
     """Send importable Python packages to the executors with ``addPyFile``.
 
     Needed when the package is not installed on the executors (a notebook, a
-    checkout used in place). Each package is zipped once per process.
+    checkout used in place). Each package is sent once per application.
     """
     import importlib
     import zipfile
 
+    app = spark.sparkContext.applicationId
     for name in packages:
-        if name in _SHIPPED:
+        if (app, name) in _SHIPPED:
             continue
         pkg_dir = os.path.dirname(importlib.import_module(name).__file__)
         parent = os.path.dirname(pkg_dir)
@@ -97,4 +98,4 @@ def ship_packages(spark: SparkSession, packages: list[str]) -> None:
                         full = os.path.join(folder, f)
                         zf.write(full, os.path.relpath(full, parent))
         spark.sparkContext.addPyFile(target)
-        _SHIPPED[name] = target
+        _SHIPPED[(app, name)] = target
