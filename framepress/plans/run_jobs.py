@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framepress.functions.errors import is_quota_error
 from framepress.functions.paths import AUDIO_DIR, AUDIO_FILE, IMAGE_DIR, TRANSCRIPT_FILE, result_file, work_dir
 from framepress.operators import batches as B
 from framepress.operators import media as MD
@@ -287,6 +288,15 @@ def poll_pass(
     return collect_tables(spark, batches, polls.unionByName(new_polls), videos, stored, f"{out_dir}/collect", run_time, layout, True)
 
 
+def next_poll_delay(fetched: DataFrame, normal_seconds: int = 120, quota_seconds: int = 600) -> int:
+    """Seconds to wait before the next poll pass: longer when any fetch failed on an exhausted quota.
+
+    ``fetched`` is the output of ``fetch_operations``; one aggregate row reaches the driver.
+    """
+    hit = fetched.agg(F.count_if(F.coalesce(is_quota_error(F.col("fetch_error")), F.lit(False))).alias("n")).first()
+    return quota_seconds if hit and hit["n"] > 0 else normal_seconds
+
+
 def prepare_videos(
     spark: SparkSession,
     videos: DataFrame,

@@ -207,3 +207,10 @@ def test_prepare_videos(spark, scratch):
         spark, videos, f"{scratch}/std", frame_decoder, audio_decoder, recognizer).collect()}
     assert (got["x"].frame_count, got["x"].channels, got["x"].transcript_text, got["x"].error) == (2, 2, "hello there.", None)
     assert got["y"].frame_count == 0 and "blank source path" in got["y"].error
+
+
+def test_next_poll_delay(spark):
+    rows = [("B1", None), ("B2", "429 RESOURCE_EXHAUSTED: check quota")]
+    fetched = spark.createDataFrame(rows, "batch_id string, fetch_error string")
+    assert run_jobs.next_poll_delay(fetched) == 600
+    assert run_jobs.next_poll_delay(fetched.where("fetch_error IS NULL")) == 120
