@@ -323,3 +323,48 @@ def state_violations(videos: DataFrame, batches: DataFrame) -> DataFrame:
         .unionByName(dupes(batches, "stt_batches", "batch_id", "duplicate_key"))
         .unionByName(dupes(batches, "stt_batches", "operation_name", "duplicate_operation_name"))
     )
+
+
+AGE_BUCKETS = [(1.0, "under_1d"), (7.0, "1d_to_7d"), (30.0, "7d_to_30d")]
+WAITING = ["waiting_source", "waiting_audio", "queued", "running", "failed"]
+
+
+def stage_backlog(videos: DataFrame, as_of: Column) -> DataFrame:
+    """Videos not done per stage and status, by days since their row last changed, as of ``as_of``.
+
+    Shows where work piles up and how long it has been waiting.
+    """
+    long = videos.select(
+        "updated_at",
+        F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(f"{s}_status").alias("status")) for s in STAGES])),
+    ).where(F.col("status").isin(WAITING))
+    days = (F.unix_micros(as_of) - F.unix_micros(F.col("updated_at"))) / F.lit(86_400_000_000.0)
+    bucket = F.lit("30d_or_more")
+    for limit, name in reversed(AGE_BUCKETS):
+        bucket = F.when(days < limit, F.lit(name)).otherwise(bucket)
+    return long.groupBy("stage", "status", bucket.alias("age")).agg(F.count(F.lit(1)).alias("videos"))
+
+
+def attempts_histogram(videos: DataFrame) -> DataFrame:
+    """Per stage, videos by attempts made (0, 1, 2, 3, 4+), and how many of them are failed now.
+
+    Many videos at 3 or more attempts point at inputs that keep failing rather than passing faults.
+    """
+    long = videos.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(s).alias("stage"),
+                        F.col(f"{s}_attempts").alias("attempts"),
+                        F.col(f"{s}_status").alias("status"),
+                    )
+                    for s in STAGES
+                ]
+            )
+        )
+    )
+    bucket = F.when(F.col("attempts") >= 4, F.lit("4+")).otherwise(F.col("attempts").cast("string"))
+    return long.groupBy("stage", bucket.alias("attempts")).agg(
+        F.count(F.lit(1)).alias("videos"), F.count_if(F.col("status") == "failed").alias("failed_now")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framepress.functions.times import utc_timestamp
 from framepress.operators import reports as R
 from framepress.plans.sqltext import ascii_lower
 from framepress.sources import tables
@@ -69,6 +70,16 @@ def batch_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     return R.batch_turnaround(tables.stt_batches(spark, folder), tables.video_state(spark, folder))
 
 
+def stage_backlog(spark: SparkSession, folder: str, as_of: str = "2026-06-30T00:00:00Z") -> DataFrame:
+    """Videos waiting per stage and status, by days since their row last changed."""
+    return R.stage_backlog(tables.video_state(spark, folder), utc_timestamp(as_of))
+
+
+def attempts_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos per stage by attempts made, with how many of them are failed now."""
+    return R.attempts_histogram(tables.video_state(spark, folder))
+
+
 def state_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every key, not-null, range and status-value rule the status and batch tables break."""
     return R.state_violations(tables.video_state(spark, folder), tables.stt_batches(spark, folder))
@@ -168,3 +179,25 @@ SELECT b.batch_id, b.status, (epoch_us(b.finished_at) - epoch_us(b.submitted_at)
        coalesce(m.members_failed, 0) AS members_failed
 FROM stt_batches b LEFT JOIN m USING (batch_id) WHERE b.finished_at IS NOT NULL
 """
+
+STAGE_BACKLOG_SQL = """
+WITH s AS (
+  SELECT 'audio' AS stage, audio_status AS status, updated_at FROM video_state
+  UNION ALL SELECT 'image', image_status, updated_at FROM video_state
+  UNION ALL SELECT 'transcription', transcription_status, updated_at FROM video_state),
+d AS (SELECT stage, status, (epoch_us(TIMESTAMPTZ '2026-06-30 00:00:00+00') - epoch_us(updated_at)) / 86400000000.0 AS days
+      FROM s WHERE status IN ('waiting_source', 'waiting_audio', 'queued', 'running', 'failed'))
+SELECT stage, status, CASE WHEN days < 1 THEN 'under_1d' WHEN days < 7 THEN '1d_to_7d' WHEN days < 30 THEN '7d_to_30d'
+                           ELSE '30d_or_more' END AS age, count(*) AS videos
+FROM d GROUP BY ALL
+"""
+
+ATTEMPTS_HISTOGRAM_SQL = """
+WITH s AS (
+  SELECT 'audio' AS stage, audio_attempts AS attempts, audio_status AS status FROM video_state
+  UNION ALL SELECT 'image', image_attempts, image_status FROM video_state
+  UNION ALL SELECT 'transcription', transcription_attempts, transcription_status FROM video_state)
+SELECT stage, CASE WHEN attempts >= 4 THEN '4+' ELSE CAST(attempts AS VARCHAR) END AS attempts,
+       count(*) AS videos, count(*) FILTER (WHERE status = 'failed') AS failed_now
+FROM s GROUP BY ALL
+"""

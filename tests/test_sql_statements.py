@@ -53,6 +53,8 @@ CASES = {
     "stage_throughput_daily": (report_jobs.stage_throughput_daily, report_jobs.STAGE_THROUGHPUT_DAILY_SQL),
     "storage_by_kind": (report_jobs.storage_by_kind, report_jobs.STORAGE_BY_KIND_SQL),
     "batch_turnaround": (report_jobs.batch_turnaround, report_jobs.BATCH_TURNAROUND_SQL),
+    "stage_backlog": (report_jobs.stage_backlog, report_jobs.STAGE_BACKLOG_SQL),
+    "attempts_histogram": (report_jobs.attempts_histogram, report_jobs.ATTEMPTS_HISTOGRAM_SQL),
     "latest_operation_state": (batch_jobs.latest_operation_state, batch_jobs.LATEST_OPERATION_STATE_SQL),
     "transcript_source": (batch_jobs.transcript_source, batch_jobs.TRANSCRIPT_SOURCE_SQL),
     "error_messages": (batch_jobs.error_messages, batch_jobs.ERROR_MESSAGES_SQL),
