@@ -91,9 +91,7 @@ def merge_submissions(spark: SparkSession, folder: str, layout: Layout = DEFAULT
     run_key = F.lit(folder)
     new_videos, new_batches = B.merge_submissions(videos, outcomes, layout.output_root, run_key)
     out = new_run_dir(spark, "submit")
-    new_videos.write.mode("errorifexists").parquet(f"{out}/videos_with_changes")
-    written = spark.read.parquet(f"{out}/videos_with_changes")
-    store.write_state(out, written.drop("changed"), store.conform_batches(batches).unionByName(new_batches))
+    written = store.write_flagged_state(spark, out, new_videos, store.conform_batches(batches).unionByName(new_batches))
     return written.select(
         "video_id", "transcription_status", "transcription_attempts", "gcs_uri", "transcription_error", "transcription_batch_id"
     )
@@ -159,11 +157,10 @@ def collect_tables(
     cascade = B.batch_failure_cascade(batches, polls, videos)
     B.pass_counters(members, cascade).write.mode("errorifexists").parquet(f"{out_dir}/poll_counters")
     events = B.poll_events(members, cascade)
-    B.merge_poll_videos(videos, events, layout.output_root, run_time).write.mode("errorifexists").parquet(
-        f"{out_dir}/videos_with_changes"
+    store.write_flagged_state(
+        spark, out_dir, B.merge_poll_videos(videos, events, layout.output_root, run_time),
+        B.merge_poll_batches(batches, members, run_time),
     )
-    written = spark.read.parquet(f"{out_dir}/videos_with_changes")
-    store.write_state(out_dir, written.drop("changed"), B.merge_poll_batches(batches, members, run_time))
     return members
 
 
@@ -248,7 +245,7 @@ def merge_poll_outcomes(spark: SparkSession, folder: str, layout: Layout = DEFAU
     """One collection pass; returns every video's transcription columns after it and whether it changed."""
     out = new_run_dir(spark, "poll")
     collect_results(spark, folder, out, F.current_timestamp(), layout, export_root=f"{out}/files_root")
-    return spark.read.parquet(f"{out}/videos_with_changes").select(
+    return store.read_flagged_videos(spark, out).select(
         "video_id", "transcription_status", "transcript_path", "text_panel_path", "sentence_panel_path",
         "transcription_error", "changed",
     )

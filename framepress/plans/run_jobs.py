@@ -75,8 +75,7 @@ def _selected(
 
 def _finish(spark: SparkSession, videos: DataFrame, batches: DataFrame, outcomes: DataFrame, stage: str, out_dir: str) -> DataFrame:
     written = _materialize(spark, outcomes, f"{out_dir}/outcomes")
-    merged = _materialize(spark, S.merge_stage_outcomes(videos, written, stage), f"{out_dir}/videos_with_changes")
-    store.write_state(out_dir, merged.drop("changed"), batches)
+    store.write_flagged_state(spark, out_dir, S.merge_stage_outcomes(videos, written, stage), batches)
     return written
 
 

@@ -70,11 +70,7 @@ def stale_running_stages(spark: SparkSession, folder: str, as_of: str = "2026-06
 
 def _publish(spark: SparkSession, out: str, videos: DataFrame, batches: DataFrame) -> DataFrame:
     """Write a complete new state into ``out`` and return its videos read back (lineage cut at the table)."""
-    flagged = videos.select(*store.conform_videos(videos).columns, "changed")
-    flagged.write.mode("errorifexists").parquet(f"{out}/videos_with_changes")
-    written = spark.read.parquet(f"{out}/videos_with_changes")
-    store.write_state(out, written.drop("changed"), batches)
-    return written
+    return store.write_flagged_state(spark, out, videos, batches)
 
 
 def merge_outcomes(spark: SparkSession, folder: str, stage: str) -> DataFrame:

@@ -69,6 +69,32 @@ def write_state(out_dir: str, videos: DataFrame, batches: DataFrame, metadata: D
     return out_dir
 
 
+def write_flagged_state(
+    spark: SparkSession, out_dir: str, videos: DataFrame, batches: DataFrame, metadata: DataFrame | None = None
+) -> DataFrame:
+    """Write a complete state whose videos carry a ``changed`` flag, and return the videos as written.
+
+    The status table is written once, partitioned by ``changed``: readers of
+    the state see the 31 columns (``conform_videos`` drops the flag), and the
+    rows a run changed can be read alone by partition pruning.
+    """
+    cols = [*VIDEO_COLUMNS, "changed"]
+    videos.select(*cols).write.mode("errorifexists").partitionBy("changed").parquet(f"{out_dir}/{VIDEOS_TABLE}")
+    conform_batches(batches).select(*BATCH_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/{BATCHES_TABLE}")
+    if metadata is not None:
+        metadata.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{METADATA_TABLE}")
+    return read_flagged_videos(spark, out_dir)
+
+
+def read_flagged_videos(spark: SparkSession, state_dir: str) -> DataFrame:
+    """A state's videos with the ``changed`` flag of the run that wrote them (false when unflagged)."""
+    videos = spark.read.parquet(f"{state_dir}/{VIDEOS_TABLE}")
+    if "changed" not in videos.columns:
+        return videos.withColumn("changed", F.lit(False))
+    # Partition values are read back as text.
+    return videos.withColumn("changed", F.col("changed").cast("boolean"))
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

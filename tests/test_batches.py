@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from framepress.operators import batches as B
 from framepress.plans.batch_jobs import collect_tables
 from framepress.plans.settings import Layout
+from framepress.sources.state_store import read_flagged_videos, read_state
 from tests.builders import T0, batches_df, entry, inline_words, polls_df, stored_df, video, videos_df
 
 G = "gs://bucket/stt_inputs/"
@@ -97,7 +98,7 @@ def test_collect_writes_state_and_repeat_changes_nothing(spark, scratch):
     assert counters.done_videos == 2 and counters.failed_videos == 5
     with open(f"{scratch}/files/e/result_temp/script_google.txt", encoding="utf-8") as fh:
         assert fh.read() == "from gcs."
-    videos = {r.video_id: r for r in spark.read.parquet(f"{scratch}/run1/videos_with_changes").collect()}
+    videos = {r.video_id: r for r in read_flagged_videos(spark, f"{scratch}/run1").collect()}
     assert videos["a"].transcription_status == "done" and videos["a"].transcript_path == "/out/a/result_temp/script_google.txt"
     assert videos["a"].sentence_panel_path == "/out/a/result_temp/google_sentence_panel.csv"
     assert videos["b"].transcription_status == "failed" and videos["b"].transcription_error == "bad audio"
@@ -116,10 +117,9 @@ def test_collect_writes_state_and_repeat_changes_nothing(spark, scratch):
     sentences = spark.read.parquet(f"{scratch}/run1/sentence_panel").collect()
     assert {(r.video_id, r.text) for r in sentences} == {("a", "hello world."), ("e", "from gcs.")}
 
-    v2 = spark.read.parquet(f"{scratch}/run1/videos")
-    b2 = spark.read.parquet(f"{scratch}/run1/transcription_batches")
+    v2, b2 = read_state(spark, f"{scratch}/run1")
     collect_tables(spark, b2, p, v2, s, f"{scratch}/run2", F.lit(RUN_TIME), LAYOUT, export_root=f"{scratch}/files2")
-    again = spark.read.parquet(f"{scratch}/run2/videos_with_changes")
+    again = read_flagged_videos(spark, f"{scratch}/run2")
     assert again.where("changed").count() == 0
     b3 = spark.read.parquet(f"{scratch}/run2/transcription_batches")
     assert sorted(b3.collect()) == sorted(b2.collect())
