@@ -214,3 +214,30 @@ def test_next_poll_delay(spark):
     fetched = spark.createDataFrame(rows, "batch_id string, fetch_error string")
     assert run_jobs.next_poll_delay(fetched) == 600
     assert run_jobs.next_poll_delay(fetched.where("fetch_error IS NULL")) == 120
+
+
+def test_candidates_limit_and_retry(spark):
+    from framepress.operators import status as S
+
+    v = videos_df(spark, [video("b", audio_status="queued"), video("a", audio_status="queued"), video("c", audio_status="failed")])
+    assert [r.video_id for r in S.stage_candidates(v, "audio", limit=1).collect()] == ["a"]
+    assert {r.video_id for r in S.stage_candidates(v, "audio").collect()} == {"a", "b", "c"}
+    assert {r.video_id for r in S.stage_candidates(v, "audio", retry_failed=False).collect()} == {"a", "b"}
+
+
+def test_three_uploads_in_batches_of_two(spark):
+    later = T0 + dt.timedelta(minutes=1)
+    o = outcomes_df(spark, [dict(video_id=x, stage="upload", ok=True, finished_at=later, gcs_uri=f"gs://b/{x}") for x in "cab"])
+    got = {r.video_id: (r.batch_seq, r.position) for r in B.batch_packing(B.latest_uploads(o), batch_size=2).collect()}
+    assert got == {"a": (1, 1), "b": (1, 2), "c": (2, 1)}
+
+
+def test_finished_batch_is_not_polled_again(spark):
+    from tests.builders import polls_df
+
+    b = batches_df(spark, [dict(batch_id="B1", operation_name="op1", gcs_uris=["gs://b/a"], status="done", finished_at=T0)])
+    v = videos_df(spark, [video("a", gcs_uri="gs://b/a", transcription_batch_id="B1", transcription_status="done")])
+    p = polls_df(spark, [dict(operation_name="op1", done=True, file_results=[])])
+    assert B.oldest_submitted(b).count() == 0
+    assert B.submitted_members(b, p, v).count() == 0
+    assert B.poll_summary(b, p, v).collect()[0].checked == 0
