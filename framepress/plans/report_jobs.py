@@ -201,3 +201,35 @@ SELECT stage, CASE WHEN attempts >= 4 THEN '4+' ELSE CAST(attempts AS VARCHAR) E
        count(*) AS videos, count(*) FILTER (WHERE status = 'failed') AS failed_now
 FROM s GROUP BY ALL
 """
+
+_VIDEO_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT 'video_state' AS table_name, video_id AS key_value, 'not_null:{c}' AS rule FROM video_state WHERE {c} IS NULL"
+    for c in R.VIDEO_NOT_NULL
+)
+_BATCH_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT 'stt_batches', batch_id, 'not_null:{c}' FROM stt_batches WHERE {c} IS NULL" for c in R.BATCH_NOT_NULL
+)
+_STAGE_STATUS_LIST = ", ".join(f"'{x}'" for x in R.STAGE_STATUSES)
+
+STATE_VIOLATIONS_SQL = f"""
+WITH r AS (
+  {_VIDEO_NOT_NULL_SQL}
+  UNION ALL {_BATCH_NOT_NULL_SQL}
+  UNION ALL SELECT 'video_state', video_id, 'bad_status:audio_status' FROM video_state WHERE audio_status NOT IN ({_STAGE_STATUS_LIST})
+  UNION ALL SELECT 'video_state', video_id, 'bad_status:image_status' FROM video_state WHERE image_status NOT IN ({_STAGE_STATUS_LIST})
+  UNION ALL SELECT 'video_state', video_id, 'bad_status:transcription_status' FROM video_state
+            WHERE transcription_status NOT IN ({_STAGE_STATUS_LIST})
+  UNION ALL SELECT 'stt_batches', batch_id, 'bad_status:status' FROM stt_batches WHERE status NOT IN ('submitted', 'done', 'failed')
+  UNION ALL SELECT 'video_state', video_id, 'negative:audio_attempts' FROM video_state WHERE audio_attempts < 0
+  UNION ALL SELECT 'video_state', video_id, 'negative:image_attempts' FROM video_state WHERE image_attempts < 0
+  UNION ALL SELECT 'video_state', video_id, 'negative:transcription_attempts' FROM video_state WHERE transcription_attempts < 0
+  UNION ALL SELECT 'video_state', video_id, 'negative:frame_count' FROM video_state WHERE frame_count < 0
+  UNION ALL SELECT 'video_state', video_id, 'row_count_below_1' FROM video_state WHERE source_row_count < 1)
+SELECT table_name, key_value, rule, count(*) AS n FROM r GROUP BY ALL
+UNION ALL SELECT 'video_state', video_id, 'duplicate_key', count(*) FROM video_state WHERE video_id IS NOT NULL
+          GROUP BY video_id HAVING count(*) > 1
+UNION ALL SELECT 'stt_batches', batch_id, 'duplicate_key', count(*) FROM stt_batches WHERE batch_id IS NOT NULL
+          GROUP BY batch_id HAVING count(*) > 1
+UNION ALL SELECT 'stt_batches', operation_name, 'duplicate_operation_name', count(*) FROM stt_batches
+          WHERE operation_name IS NOT NULL GROUP BY operation_name HAVING count(*) > 1
+"""

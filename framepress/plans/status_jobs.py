@@ -431,3 +431,22 @@ SELECT error, contains({Q.ascii_lower("error")}, 'resource_exhausted') OR contai
               OR contains({Q.ascii_lower("error")}, 'resource has been exhausted') OR contains({Q.ascii_lower("error")}, 'check quota') AS retryable
 FROM e WHERE error IS NOT NULL
 """
+
+OBJECT_NAMES_SQL = """
+WITH n AS (SELECT video_id, regexp_extract(gcs_uri, '[^/]*$') AS name FROM video_state WHERE gcs_uri IS NOT NULL),
+p AS (SELECT video_id, name,
+             CASE WHEN contains(name, '.') THEN regexp_extract(name, '(?s)^(.*)[.][^.]*$', 1) ELSE name END AS base,
+             CASE WHEN contains(name, '.') THEN regexp_extract(name, '[^.]*$') END AS ext
+      FROM n),
+m AS (SELECT *, regexp_matches(base, '(?s)^(.+)_([0-9]{8})_([0-9]{6})_([0-9a-f]{8})$') AS ok FROM p)
+SELECT video_id, name,
+       CASE WHEN ok THEN regexp_extract(base, '(?s)^(.+)_([0-9]{8})_([0-9]{6})_([0-9a-f]{8})$', 1) END AS stem,
+       CASE WHEN ok THEN try_strptime(regexp_extract(base, '(?s)^(.+)_([0-9]{8})_([0-9]{6})_([0-9a-f]{8})$', 2) || ' '
+                                      || regexp_extract(base, '(?s)^(.+)_([0-9]{8})_([0-9]{6})_([0-9a-f]{8})$', 3) || ' +0000',
+                                      '%Y%m%d %H%M%S %z') END AS stamp,
+       CASE WHEN ok THEN regexp_extract(base, '(?s)^(.+)_([0-9]{8})_([0-9]{6})_([0-9a-f]{8})$', 4) END AS tag,
+       ext,
+       coalesce(ok AND starts_with(regexp_extract(base, '(?s)^(.+)_([0-9]{8})_([0-9]{6})_([0-9a-f]{8})$', 1), video_id || '_'), false)
+         AS starts_with_id
+FROM m
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framepress.plans.batch_jobs import LATEST_OPERATION_STATE_SQL
+from framepress.plans.transcript_jobs import WORD_PANEL_SQL
 from framepress.session import new_run_dir
 from framepress.sources import tables
 from framepress.streaming import polls, transcripts
@@ -29,3 +31,13 @@ def stream_poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     q = polls.start_poll_stream(spark, _single_file_source(folder, "batch_operations"), f"{out}/tables", f"{out}/checkpoint")
     q.awaitTermination()
     return polls.current_poll_states(spark, f"{out}/tables")
+
+
+# The same results stated in SQL (DuckDB, tables registered as views under their names):
+# once every row has been read, a stream's tables equal the batch results.
+
+STREAM_TRANSCRIPTS_SQL = WORD_PANEL_SQL
+
+STREAM_POLL_OUTCOMES_SQL = f"""
+SELECT operation_name, polled_at, state, error_code, error_message, n_polls FROM ({LATEST_OPERATION_STATE_SQL})
+"""

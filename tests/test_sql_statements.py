@@ -2,7 +2,7 @@
 
 import pytest
 
-from framepress.plans import batch_jobs, manifest_jobs, report_jobs, status_jobs, transcript_jobs
+from framepress.plans import batch_jobs, manifest_jobs, report_jobs, status_jobs, stream_jobs, transcript_jobs
 from tests.sqlcheck import assert_same, duck
 
 CASES = {
@@ -54,6 +54,10 @@ CASES = {
     "storage_by_kind": (report_jobs.storage_by_kind, report_jobs.STORAGE_BY_KIND_SQL),
     "batch_turnaround": (report_jobs.batch_turnaround, report_jobs.BATCH_TURNAROUND_SQL),
     "stage_backlog": (report_jobs.stage_backlog, report_jobs.STAGE_BACKLOG_SQL),
+    "state_violations": (report_jobs.state_violations, report_jobs.STATE_VIOLATIONS_SQL),
+    "object_names": (status_jobs.object_names, status_jobs.OBJECT_NAMES_SQL),
+    "stream_transcripts": (stream_jobs.stream_transcripts, stream_jobs.STREAM_TRANSCRIPTS_SQL),
+    "stream_poll_outcomes": (stream_jobs.stream_poll_outcomes, stream_jobs.STREAM_POLL_OUTCOMES_SQL),
     "attempts_histogram": (report_jobs.attempts_histogram, report_jobs.ATTEMPTS_HISTOGRAM_SQL),
     "latest_operation_state": (batch_jobs.latest_operation_state, batch_jobs.LATEST_OPERATION_STATE_SQL),
     "transcript_source": (batch_jobs.transcript_source, batch_jobs.TRANSCRIPT_SOURCE_SQL),

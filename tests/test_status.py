@@ -116,7 +116,7 @@ def test_resume_rules(spark):
     assert inv["_x"] == 2 and inv["a4"] == 1 and inv["a1"] == 0
 
 
-def test_state_violations(spark):
+def test_state_violations(spark, scratch):
     v = videos_df(spark, [
         video("a", audio_status="Done", audio_attempts=-1),
         video("a"),
@@ -127,6 +127,14 @@ def test_state_violations(spark):
         dict(batch_id="B2", operation_name="op", gcs_uris=["u"]),
     ])
     got = {(r.table_name, r.key_value, r.rule): r.n for r in R.state_violations(v, b).collect()}
+    from framepress.plans import report_jobs
+    from tests.sqlcheck import duck
+
+    folder = f"{scratch}/tables"
+    v.coalesce(1).write.parquet(f"{folder}/video_state.parquet")
+    b.coalesce(1).write.parquet(f"{folder}/stt_batches.parquet")
+    sql = {(r[0], r[1], r[2]): r[3] for r in duck(folder).sql(report_jobs.STATE_VIOLATIONS_SQL).fetchall()}
+    assert sql == got
     assert got == {
         ("video_state", "a", "duplicate_key"): 2,
         ("video_state", "a", "bad_status:audio_status"): 1,
