@@ -70,3 +70,16 @@ def test_strip_and_numbers_random(spark, values):
         s = v.strip()
         assert r.s == s
         assert r.m == (float(s) if NUMBER.fullmatch(s) else None)
+
+
+def test_global_row_number_is_contiguous_and_ordered(spark):
+    from framepress.operators.ranking import global_row_number
+
+    keys = [f"k{(i * 7919) % 1000:04d}" for i in range(1000)]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, payload long").repartition(5)
+    for parts in (1, 3, 16, 2000):
+        got = [(r.key, r.rank) for r in global_row_number(df, ["key"], partitions=parts).orderBy("rank").collect()]
+        assert [r for _, r in got] == list(range(1, 1001))
+        assert [k for k, _ in got] == sorted(keys)
+    empty = global_row_number(df.where("false"), ["key"], partitions=4)
+    assert empty.count() == 0
