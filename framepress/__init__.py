@@ -10,4 +10,5 @@ Every operator takes and returns DataFrames; nothing per-video passes through
 the Spark driver.
 """
 
+__version__ = "0.1.0"
 __all__ = ["session", "schemas"]
