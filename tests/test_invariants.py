@@ -83,3 +83,57 @@ def test_global_row_number_is_contiguous_and_ordered(spark):
         assert [k for k, _ in got] == sorted(keys)
     empty = global_row_number(df.where("false"), ["key"], partitions=4)
     assert empty.count() == 0
+
+
+def python_sentences(results):
+    """Sentence rows of one file, computed with a plain loop over its words."""
+    words = []
+    for r in results:
+        alts = r["alternatives"] or []
+        if not alts or alts[0] is None:
+            continue
+        for w in alts[0]["words"] or []:
+            on = float(w["start_offset"][:-1]) if w["start_offset"] else 0.0
+            off = float(w["end_offset"][:-1]) if w["end_offset"] else 0.0
+            words.append((w["word"], on, off))
+    out, cur = [], []
+    for w in words:
+        cur.append(w)
+        if w[0] and w[0][-1] in ".!?":
+            dur = 0.0
+            for x in cur:
+                dur += x[2] - x[1]
+            out.append((" ".join(x[0] for x in cur), min(x[1] for x in cur), max(x[2] for x in cur), dur, len(cur)))
+            cur = []
+    return out
+
+
+word_st = st.builds(
+    lambda t, a, b, miss: {"word": t, "start_offset": None if miss == 1 else f"{a / 8}s",
+                           "end_offset": None if miss == 2 else f"{(a + b) / 8}s"},
+    st.sampled_from(["hi", "Dr.", "end.\"", "why?", "yes!", "a,", "", "ok", "x.y", "stop."]),
+    st.integers(0, 400), st.integers(0, 16), st.integers(0, 8),
+)
+result_st = st.one_of(
+    st.builds(lambda ws: {"alternatives": [{"transcript": "t", "confidence": 0.5, "words": ws}], "language_code": "en"},
+              st.lists(word_st, max_size=12)),
+    st.just({"alternatives": [], "language_code": "en"}),
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.lists(result_st, max_size=4), min_size=1, max_size=12))
+def test_sentences_match_plain_loop(spark, files):
+    from framepress.schemas import STORED_RESULT_FILE
+
+    rows = [(f"f{i}", None, results) for i, results in enumerate(files)]
+    df = spark.createDataFrame(rows, "result_uri string, written_at timestamp, results "
+                               + STORED_RESULT_FILE["results"].dataType.simpleString())
+    files_df = TR.normalized_files(df)
+    got = {}
+    for r in TR.sentence_panel(TR.word_panel(files_df, ["result_uri"]), ["result_uri"]).collect():
+        got.setdefault(r.result_uri, []).append((r.sentence_id, (r.text, r.onset, r.offset, r.duration, r.n_words)))
+    for i, results in enumerate(files):
+        want = python_sentences(results)
+        have = [v for _, v in sorted(got.get(f"f{i}", []))]
+        assert have == want
