@@ -24,10 +24,6 @@ OBJECT_URI_PATTERN = r"(?s)^gs://([^/]+)/(.+)\z"
 OBJECT_BASE_PATTERN = r"(?s)^(.+)_([0-9]{8})_([0-9]{6})_([0-9a-f]{8})\z"
 
 
-def join_path(*parts: Column | str) -> Column:
-    return F.concat_ws("/", *[F.lit(p) if isinstance(p, str) else p for p in parts])
-
-
 def work_dir(root: str, video_id: Column) -> Column:
     """A video's work folder; the id is used verbatim as the folder name."""
     return F.concat(F.lit(root.rstrip("/") + "/"), video_id)

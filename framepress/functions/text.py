@@ -43,11 +43,6 @@ def parse_duration_minutes(raw: Column) -> Column:
     return parse_number(strip_ws(raw))
 
 
-def flag_word(stripped: Column) -> Column:
-    """Lower-cased form of an already stripped flag text."""
-    return F.lower(stripped)
-
-
 def parse_flag(raw: Column) -> Column:
     """True, false, or null for an unknown flag word."""
     w = F.lower(strip_ws(raw))

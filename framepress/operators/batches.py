@@ -18,9 +18,6 @@ from framepress.operators.ranking import global_row_number
 from framepress.operators.status import _apply, transcription_candidates
 from framepress.schemas import BATCH_COLUMNS, DEFAULT_BATCH_SIZE, MAX_BATCH_SIZE, POLL_PASS_BATCHES
 
-RECONCILED = ["skipped", "missing_result", "file_error", "missing_transcript", "done"]
-
-
 def batch_members(batches: DataFrame) -> DataFrame:
     """One row per batch and listed URI, ``member_index`` from 1 in list order."""
     return batches.select("batch_id", F.posexplode("gcs_uris").alias("pos", "gcs_uri")).select(

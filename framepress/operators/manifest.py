@@ -26,7 +26,6 @@ from framepress.sources.manifest_csv import ManifestError
 
 FLAG_COLUMNS = ["is_downloaded", "has_heatmap"]
 AGREEING_COLUMNS = ["path", "is_downloaded", "has_heatmap"]
-EXCLUSION_REASONS = ["non_numeric_duration", "duration_conflict", "gte_30", "non_latin_title"]
 
 
 def manifest_scan(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from framepress.operators import transcripts as TR
 from framepress.schemas import STORED_RESULT_FILE
 
 KEY = ["result_uri"]
-OUTPUT_TABLES = ["word_panel", "sentence_panel", "transcripts"]
 
 
 def _write_batch(out_dir: str):
