@@ -40,7 +40,10 @@ def test_transcript_stream_resumes_without_repeats(spark, data_root, scratch):
     assert _rows(got) == _rows(want.select(*got.columns))
     sentences = transcripts.read_stream_output(spark, out, "sentence_panel")
     want_s = TR.sentence_panel(want, ["result_uri"])
-    assert sentences.count() == want_s.count()
+    assert _rows(sentences) == _rows(want_s.select(*sentences.columns))
+    texts = transcripts.read_stream_output(spark, out, "transcripts")
+    want_t = TR.transcripts(TR.normalized_files(spark.read.parquet(table_path)), ["result_uri"])
+    assert _rows(texts) == _rows(want_t.select(*texts.columns))
 
 
 def test_poll_stream_ignores_repeats_and_late_rows(spark, data_root, scratch):
