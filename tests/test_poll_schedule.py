@@ -46,3 +46,22 @@ def test_blocked_head():
     assert closed_form(settles, 10) == {}
     settles = [False] * 9 + [True] * 5
     assert closed_form(settles, 10) == {10: 1, 11: 2, 12: 3, 13: 4, 14: 5}
+
+
+def test_schedule_on_tables_matches_simulation(spark, data_root):
+    from framepress.plans import batch_jobs
+    from tests.sqlcheck import duck
+
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_root}/{scale}"
+        con = duck(folder)
+        status = dict(con.sql(
+            "SELECT batch_id, min(new_batch_status) FROM (" + batch_jobs.COLLECT_BATCH_RESULTS_SQL + ") GROUP BY 1"
+        ).fetchall())
+        order = [r[0] for r in con.sql(
+            "SELECT batch_id FROM stt_batches WHERE status = 'submitted' ORDER BY submitted_at, batch_id").fetchall()]
+        settles = [status.get(b) in ("done", "failed") for b in order]
+        passes = simulate(settles, 10)
+        want = {b: (passes.get(i + 1), status.get(b) if (i + 1) in passes else "submitted") for i, b in enumerate(order)}
+        got = {r.batch_id: (r.settled_pass, r.final_status) for r in batch_jobs.poll_loop_schedule(spark, folder).collect()}
+        assert got == want
