@@ -241,3 +241,32 @@ def test_finished_batch_is_not_polled_again(spark):
     assert B.oldest_submitted(b).count() == 0
     assert B.submitted_members(b, p, v).count() == 0
     assert B.poll_summary(b, p, v).collect()[0].checked == 0
+
+
+def test_merge_submissions_on_tables(spark, data_root):
+    from framepress.operators import status as S
+
+    for scale in ("sf0.01", "odd"):
+        videos = spark.read.parquet(f"{data_root}/{scale}/video_state.parquet")
+        outcomes = spark.read.parquet(f"{data_root}/{scale}/stage_outcomes.parquet")
+        new_videos, new_batches = B.merge_submissions(videos, outcomes, "/mnt/vidwork/out", F.lit("run"))
+        before = {r.video_id: r for r in videos.collect()}
+        cands = {r.video_id for r in S.transcription_candidates(videos, "/mnt/vidwork/out").collect()}
+        ups = {r.video_id: r for r in B.latest_uploads(outcomes).collect()}
+        batches = {r.batch_id: r.gcs_uris for r in new_batches.collect()}
+        members = {}
+        for r in new_videos.collect():
+            old, up = before[r.video_id], ups.get(r.video_id)
+            decided = r.video_id in cands and up is not None and (up.ok is False or (up.ok and up.gcs_uri))
+            assert r.changed == bool(decided)
+            if not r.changed:
+                continue
+            assert r.transcription_attempts == old.transcription_attempts + 1
+            if up.ok:
+                assert r.transcription_status == "running" and r.gcs_uri == up.gcs_uri
+                members.setdefault(r.transcription_batch_id, []).append((r.video_id, r.gcs_uri))
+            else:
+                assert r.transcription_status == "failed" and r.gcs_uri == old.gcs_uri and r.transcription_batch_id is None
+        assert set(members) == set(batches)
+        for bid, ms in members.items():
+            assert len(ms) <= 5 and batches[bid] == [u for _, u in sorted(ms)]
