@@ -36,7 +36,7 @@ def uri_list_json(uris: Column) -> Column:
 def _json_string(s: Column) -> Column:
     # to_json of a one-field struct gives {"v":"..."}: standard escaping of quotes,
     # backslashes and control characters; non-ASCII is then escaped separately.
-    quoted = F.regexp_extract(F.to_json(F.struct(s.alias("v"))), r'^\{"v":(.*)\}$', 1)
+    quoted = F.regexp_extract(F.to_json(F.struct(s.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
     utf16 = F.encode(quoted, "UTF-16BE")
     hexed = F.hex(utf16)
     # Re-build the text four hex digits (one UTF-16 unit) at a time, escaping units above 0x7F.

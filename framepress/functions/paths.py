@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,23 @@ OBJECT_URI_PATTERN = r"(?s)^gs://([^/]+)/(.+)\z"
 OBJECT_BASE_PATTERN = r"(?s)^(.+)_([0-9]{8})_([0-9]{6})_([0-9a-f]{8})\z"
 
 
+def local_path(root: str) -> str:
+    """``root`` as a path for ordinary file calls: ``file:`` is taken off, any other scheme is refused.
+
+    Decoders and exports write with ordinary file calls, so their root must be a
+    folder that every executor has mounted.
+    """
+    scheme = re.match(r"([A-Za-z][A-Za-z0-9+.-]+):", root)
+    if scheme and scheme[1].lower() != "file":
+        raise ValueError(f"{root} is no mounted folder; set spark.checkpoint.dir or the output root to one that all executors share")
+    return re.sub(r"^/+", "/", root[len(scheme[0]) :]) if scheme else root
+
+
+def input_path() -> Column:
+    """The path of the file that a row was read from, without percent-encoding."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def work_dir(root: str, video_id: Column) -> Column:
     """A video's work folder; the id is used verbatim as the folder name."""
     return F.concat(F.lit(root.rstrip("/") + "/"), video_id)

@@ -53,19 +53,11 @@ def is_known_flag(stripped: Column) -> Column:
     return F.lower(stripped).isin(TRUE_WORDS + FALSE_WORDS)
 
 
-def _letter_counts(title: str | None) -> tuple[int, int]:
-    if not title:
-        return 0, 0
-    if title.isascii():
-        # NFKC leaves ASCII unchanged and every ASCII letter is Latin.
-        return sum(1 for ch in title if ch.isalpha()), 0
-    letters = non_latin = 0
-    for ch in unicodedata.normalize("NFKC", title):
-        if unicodedata.category(ch).startswith("L"):
-            letters += 1
-            if "LATIN" not in unicodedata.name(ch, ""):
-                non_latin += 1
-    return letters, non_latin
+def _letter_mark(char: str) -> str:
+    """``L`` for a Latin letter, ``N`` for any other letter, else nothing."""
+    if not unicodedata.category(char).startswith("L"):
+        return ""
+    return "L" if "LATIN" in unicodedata.name(char, "") else "N"
 
 
 LETTER_COUNTS = T.StructType([T.StructField("letters", T.LongType()), T.StructField("non_latin", T.LongType())])
@@ -78,15 +70,10 @@ def title_letter_counts(titles: pd.Series) -> pd.DataFrame:
     Spark has no NFKC function and no access to Unicode character names, so
     this one step runs in Python, vectorised over Arrow batches.
     """
-    seen: dict[str, tuple[int, int]] = {}
-    letters, non_latin = [], []
-    for t in titles:
-        if t not in seen:
-            seen[t] = _letter_counts(t)
-        a, b = seen[t]
-        letters.append(a)
-        non_latin.append(b)
-    return pd.DataFrame({"letters": letters, "non_latin": non_latin})
+    plain = [unicodedata.normalize("NFKC", t or "") for t in titles]
+    marks = {ord(c): _letter_mark(c) for c in set().union(*plain)}
+    marked = pd.Series([t.translate(marks) for t in plain], dtype=object)
+    return pd.DataFrame({"letters": marked.map(len), "non_latin": marked.map(lambda m: m.count("N"))}).astype("int64")
 
 
 def title_ratio(counts: Column) -> Column:

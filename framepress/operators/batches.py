@@ -66,7 +66,8 @@ def submitted_members(
     Outcomes: pending (no poll, or not done), operation_failed, membership_error
     (some URI of the batch matches not exactly one video), then per member
     skipped, missing_result, file_error, missing_transcript or done.
-    ``new_batch_status`` is what the batch becomes.
+    ``new_batch_status`` is what the batch becomes. A batch that lists no URI has one
+    row with a null ``member_index``.
     """
     submitted = batches.where(F.col("status").isin(*statuses))
     snaps = latest_snapshots(polls)
@@ -79,8 +80,10 @@ def submitted_members(
         "operation_name", F.col("audio_uri").alias("gcs_uri"), "source", "result_uri", "file_error", F.lit(True).alias("has_entry"),
         F.col("entry.error.code").alias("file_code"),
     )
-    members = batch_membership(submitted, videos)
-    bad = F.max((F.col("n_matches") != 1).cast("int")).over(Window.partitionBy("batch_id")) > 0
+    # A batch without URIs still settles with its operation, so it has one row without a member.
+    memberless = submitted.where(F.coalesce(F.size("gcs_uris"), F.lit(0)) <= 0).select("batch_id")
+    members = batch_membership(submitted, videos).unionByName(memberless, allowMissingColumns=True)
+    bad = F.max(F.coalesce(F.col("n_matches") != 1, F.lit(False)).cast("int")).over(Window.partitionBy("batch_id")) > 0
     m = (
         members.withColumn("batch_bad", bad)
         .join(submitted.select("batch_id", "operation_name"), "batch_id")
@@ -93,6 +96,7 @@ def submitted_members(
         F.when(state == "pending", "pending")
         .when(state == "failed", "operation_failed")
         .when(F.col("batch_bad"), "membership_error")
+        .when(F.col("member_index").isNull(), F.lit(None))
         .when(F.col("video_status") == "done", "skipped")
         .when(F.col("has_entry").isNull(), "missing_result")
         .when(file_failed, "file_error")
@@ -130,7 +134,7 @@ def submitted_members(
 def reconcile_results(batches: DataFrame, polls: DataFrame, videos: DataFrame) -> DataFrame:
     """Members of submitted batches whose operation finished without error, each classed."""
     m = submitted_members(batches, polls, videos)
-    return m.where(F.col("state") == "done").select("batch_id", "member_index", "gcs_uri", "video_id", "outcome", "error")
+    return m.where((F.col("state") == "done") & F.col("member_index").isNotNull()).select("batch_id", "member_index", "gcs_uri", "video_id", "outcome", "error")
 
 
 def batch_failure_cascade(batches: DataFrame, polls: DataFrame, videos: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from framepress.functions.paths import RESULT_PREFIX_FOLDER
 from framepress.functions.times import utc_text
+from framepress.operators.spreading import spread
 from framepress.schemas import FILE_RESULT, ERROR, MAX_BATCH_SIZE
 
 Uploader = Callable[[str, str], str]
@@ -122,8 +123,7 @@ def audio_upload(
     src = candidates.select(
         "video_id", "audio_path", object_name(F.col("video_id"), F.col("audio_path"), run_time, run_key).alias("object_name")
     )
-    if partitions:
-        src = src.repartition(partitions)
+    src = spread(src, partitions)
     return src.mapInPandas(_uploads(uploader), UPLOAD_ROWS)
 
 
@@ -166,8 +166,7 @@ def submit_batches(
     duplicate when a task is retried.
     """
     src = batches.select("batch_id", "gcs_uris")
-    if partitions:
-        src = src.repartition(partitions)
+    src = spread(src, partitions)
     return src.mapInPandas(_submits(submitter, options, bucket_uri), SUBMIT_ROWS)
 
 
@@ -203,6 +202,5 @@ def _fetches(getter: OperationGetter):
 def fetch_operations(batches: DataFrame, getter: OperationGetter, partitions: int | None = None) -> DataFrame:
     """The current state of each batch's operation, as a new poll row (pending, failed or done with results)."""
     src = batches.select("batch_id", "operation_name")
-    if partitions:
-        src = src.repartition(partitions)
+    src = spread(src, partitions)
     return src.mapInPandas(_fetches(getter), FETCH_ROWS)

@@ -355,8 +355,7 @@ def deciding_outcomes(videos: DataFrame, outcomes: DataFrame, stage: str) -> Dat
 
     Outcomes count once per identical row and only for videos whose stage
     status is queued or failed; outcomes of other or unknown videos are
-    ignored. ``n_deciding`` counts distinct rows at the latest start, which
-    must be 1.
+    ignored.
     """
     rows = outcomes.where(F.col("stage") == stage).distinct()
     order = F.struct(
@@ -371,7 +370,6 @@ def deciding_outcomes(videos: DataFrame, outcomes: DataFrame, stage: str) -> Dat
             F.struct("run_id", "started_at", "finished_at", "ok", "output_path", "frame_count", "gcs_uri", "error"),
             order,
         ).alias("d"),
-        F.max("started_at").alias("latest_start"),
     )
     eligible = videos.where(F.col(f"{stage}_status").isin(RUNNABLE)).select("video_id")
     return per_video.join(eligible, "video_id", "left_semi")
@@ -394,7 +392,8 @@ def merge_stage_outcomes(videos: DataFrame, outcomes: DataFrame, stage: str) ->
 
     The deciding run sets status ('done', 'failed', or 'running' for a crashed
     run), start and finish times and error; attempts grow by the number of
-    distinct runs. Success writes the stage outputs; failure keeps old ones.
+    distinct runs. An outcome without a run id adopts files found on disk and keeps
+    the start time. Success writes the stage outputs; failure keeps old ones.
     Audio success also moves transcription from waiting_audio to queued.
     """
     d = deciding_outcomes(videos, outcomes, stage).select("video_id", "n_runs", "d")
@@ -408,7 +407,7 @@ def merge_stage_outcomes(videos: DataFrame, outcomes: DataFrame, stage: str) ->
     values = {
         f"{stage}_status": status,
         f"{stage}_attempts": F.col(f"{stage}_attempts") + F.col("n_runs"),
-        f"{stage}_started_at": F.col("d.started_at"),
+        f"{stage}_started_at": F.when(F.col("d.run_id").isNull(), F.col(f"{stage}_started_at")).otherwise(F.col("d.started_at")),
         f"{stage}_finished_at": finished,
         f"{stage}_error": error,
         "updated_at": F.coalesce(F.col("d.finished_at"), F.col("d.started_at")),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framepress.functions.paths import input_path
 from framepress.schemas import MANIFEST_COLUMNS
 
 # Some exports name the duration column after its source API field.
@@ -39,4 +40,4 @@ def read_manifest_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     missing = [c for c in MANIFEST_COLUMNS if c not in raw.columns]
     if missing:
         raise ManifestError(f"manifest is missing required column(s): {', '.join(missing)}")
-    return raw.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+    return raw.withColumn("source_file", F.element_at(F.split(input_path(), "/"), -1))

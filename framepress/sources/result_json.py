@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from framepress.functions.paths import input_path
 from pyspark.sql import types as T
 
 # Result files spell offsets either way; both spellings are read and the first present wins.
@@ -75,7 +77,7 @@ def read_result_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         ),
     )
     return raw.select(
-        F.col("_metadata.file_path").alias("result_uri"),
+        input_path().alias("result_uri"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.coalesce(results, F.array()).alias("results"),
     )

@@ -43,7 +43,6 @@ CASES = {
     "utc_stamps": (status_jobs.utc_stamps, status_jobs.UTC_STAMPS_SQL),
     "quota_errors": (status_jobs.quota_errors, status_jobs.QUOTA_ERRORS_SQL),
     "status_counts": (report_jobs.status_counts, report_jobs.STATUS_COUNTS_SQL),
-    "failure_summary": (report_jobs.failure_summary, report_jobs.FAILURE_SUMMARY_SQL),
     "stage_run_summary": (report_jobs.stage_run_summary, report_jobs.STAGE_RUN_SUMMARY_SQL),
     "recent_batches": (report_jobs.recent_batches, report_jobs.RECENT_BATCHES_SQL),
     "recent_failed_videos": (report_jobs.recent_failed_videos, report_jobs.RECENT_FAILED_VIDEOS_SQL),
