@@ -11,7 +11,6 @@ words is trained, which scores any text.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -25,7 +24,6 @@ WORDS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(4, 8)
 
 
-@functools.lru_cache(maxsize=200_000)
 def word_features(word: str) -> tuple[str, ...]:
     """A word and its beginnings of 4 to 7 letters, marked with ``*``."""
     return (word, *[word[:n] + "*" for n in BEGINNINGS if len(word) >= n])
@@ -87,18 +85,25 @@ def fit_linear(present: np.ndarray, target: np.ndarray, penalty: float = 0.1, ro
     return weights
 
 
-def train(words: list[set[str]], toxic: np.ndarray, voters: int = 80, features: int = 600) -> dict[str, float]:
-    """Weights by feature (constant under ``""``) learnt from each text's words and its label."""
-    own = [set().union(*map(word_features, w)) for w in words]
-    seen = {label: Counter(f for o, t in zip(own, toxic) if t == label for f in o) for label in (True, False)}
+def train(words: list[str], toxic: np.ndarray, voters: int = 80, features: int = 600) -> dict[str, float]:
+    """Weights by feature (constant under ``""``) learnt from each text's distinct words, parted by spaces, and its label.
+
+    Features of toxic texts are counted first, and only the repeated ones are looked
+    for in the others, so that memory holds no other words of the clean texts.
+    """
+    own = lambda text: {f for word in text.split() for f in word_features(word)}
+    in_toxic = Counter(f for text, t in zip(words, toxic) if t for f in own(text))
+    in_toxic = {f: n for f, n in in_toxic.items() if n >= 4}
+    in_clean = Counter(f for text, t in zip(words, toxic) if not t for f in own(text) if f in in_toxic)
     n_toxic, n_clean = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-    rated = {
-        f: np.log((n + 0.5) / (n_toxic + 1)) - np.log((seen[False][f] + 0.5) / (n_clean + 1)) for f, n in seen[True].items() if n >= 4
-    }
-    names = sorted(rated, key=lambda f: (-rated[f] * np.sqrt(seen[True][f]), f))[:features]
+    rated = {f: np.log((n + 0.5) / (n_toxic + 1)) - np.log((in_clean[f] + 0.5) / (n_clean + 1)) for f, n in in_toxic.items()}
+    names = sorted(rated, key=lambda f: (-rated[f] * np.sqrt(in_toxic[f]), f))[:features]
     if not names:
         return {"": float(np.log((toxic.sum() + 0.5) / (n_clean + 0.5)))}
-    present = np.array([[f in o for f in names] for o in own], "f4")
+    place = {f: i for i, f in enumerate(names)}
+    present = np.zeros((len(words), len(names)), "f4")
+    for row, text in zip(present, words):
+        row[[place[f] for f in own(text) if f in place]] = 1
     chosen = choose_voters(present, toxic, voters)
     posterior = label_model(present[:, chosen]) if chosen else toxic.astype(float)
     return dict(zip([*names, ""], fit_linear(present, (posterior >= 0.5).astype(float)).tolist()))
@@ -121,7 +126,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id").select("toxic", "text")
     rows = sorted(texts.mapInPandas(distinct_words, "toxic int, words string").collect())
-    return train([set(r.words.split()) for r in rows], np.array([r.toxic == 1 for r in rows], bool))
+    return train([r.words for r in rows], np.array([r.toxic == 1 for r in rows], bool))
 
 
 def toxicity(text: Column, weights: dict[str, float]) -> Column:
