@@ -26,7 +26,7 @@ from framepress.llm.signature_tree import linked_groups
 
 HASHES = 192
 MISSES = 2e-6
-SLICE_BYTES = 24 * 2**20
+SLICE_BYTES = 12 * 2**20
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(2**20, 2**31, HASHES).astype("u4") * np.uint32(2) + np.uint32(1)
 OFFSETS = _random.integers(0, 2**32, HASHES).astype("u4")

@@ -12,7 +12,7 @@ PLACES = _random.integers(2**40, 2**62, 64, "u8") * np.uint64(2) + np.uint64(1)
 WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 FOLD = np.arange(256, dtype="u1")
 FOLD[65:91] += 32
-BLOCK_BYTES = 2**21
+BLOCK_BYTES = 2**19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ import regex
 PIECE = regex.compile(r"\p{White_Space}*+\P{White_Space}++|\p{White_Space}++")
 # How byte-level definitions without a pattern of their own split a text.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(4, 8)
+REMEMBERED = 50_000
 
 
 def word_features(word: str) -> tuple[str, ...]:
@@ -143,7 +144,9 @@ def toxicity(text: Column, weights: dict[str, float]) -> Column:
             for word in set(WORDS.findall(t.lower())) if t else ():
                 own = known.get(word)
                 if own is None:
-                    own = known[word] = tuple(f for f in word_features(word) if f in features)
+                    own = tuple(f for f in word_features(word) if f in features)
+                    if len(known) < REMEMBERED:
+                        known[word] = own
                 found.update(own)
             return constant + sum(features[f] for f in sorted(found))
 
