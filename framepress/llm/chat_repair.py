@@ -13,8 +13,6 @@ very long conversation is cut into stretches that are solved by different tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -114,40 +112,31 @@ def repair_chats(conversations: DataFrame) -> DataFrame:
     """
     turns = conversations.select("conv_id", turn_place().alias("place"), "role", F.coalesce("text", F.lit("")).alias("text"))
     turns = turns.withColumn("stretch", F.floor(F.col("place") / STRETCH)).dropDuplicates(["conv_id", "stretch", "place", "role", "text"])
-
-    def ordered(group: pd.DataFrame) -> pd.DataFrame:
-        return group.sort_values(["place", "role", "text"], na_position="last", kind="stable")
-
-    def cost(group: pd.DataFrame) -> pd.DataFrame:
-        costs = stretch_costs([known_role(r) for r in ordered(group)["role"]])
-        return pd.DataFrame({"conv_id": group["conv_id"].iloc[:1], "stretch": group["stretch"].iloc[:1], "costs": [costs.ravel().tolist()]})
-
-    costs = turns.select("conv_id", "stretch", "place", "role", F.lit("").alias("text")).groupBy("conv_id", "stretch")
-    stretches = settled(costs.applyInPandas(cost, "conv_id long, stretch long, costs array<double>"), "stretch-costs")
-
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for conv_id, found in zip(batch["conv_id"].astype("Int64"), batch["stretches"]):
-                states = best_states([np.array(s["costs"]).reshape(4, 4) for s in found], START)
-                for i, (s, before, after) in enumerate(zip(found, [START, *states], states)):
-                    rows.append((conv_id, s["stretch"], i, len(found), before, after))
-            yield pd.DataFrame(rows, columns=["c", "s", "part", "n_parts", "before", "after"]).astype({"c": "Int64"})
-
-    by_chat = stretches.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("stretch", "costs"))).alias("stretches"))
-    plan = by_chat.mapInPandas(chain, "c long, s long, part int, n_parts int, before int, after int")
-    same = turns["conv_id"].eqNullSafe(F.col("c")) & (F.col("stretch") == F.col("s"))
-
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        group = ordered(group)
-        first = group.iloc[0]
-        own = [(known_role(r), t) for r, t in zip(group["role"], group["text"])]
-        states = best_states([STEPS[r] for r, _ in own], first["before"], first["after"])
-        made = render(own, states, first["before"], first["part"] + 1 == first["n_parts"])
-        return pd.DataFrame([(first["conv_id"], first["part"], first["n_parts"], *made)], columns=columns).astype({"conv_id": "Int64"})
-
-    columns = ["conv_id", "part", "n_parts", "chat", "merged", "relabelled", "inserted"]
-    placed = turns.join(settled(plan, "stretch-states"), same)
-    return placed.groupBy("conv_id", "stretch").applyInPandas(
-        write, "conv_id long, part int, n_parts int, chat string, merged int, relabelled int, inserted int"
-    )
+    turn = F.struct("place", F.col("role").isNull().alias("unnamed"), "role", "text")
+    grouped = turns.groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    stretches = settled(grouped.select("conv_id", "stretch", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts")), "chat-stretches")
+
+    @F.pandas_udf("array<double>")
+    def costs(roles: pd.Series) -> pd.Series:
+        return roles.map(lambda own: stretch_costs([known_role(r) for r in own]).ravel().tolist())
+
+    @F.pandas_udf("array<int>")
+    def states(found: pd.Series) -> pd.Series:
+        return found.map(lambda steps: best_states([np.reshape(s, (4, 4)) for s in steps], START))
+
+    @F.pandas_udf("chat string, merged int, relabelled int, inserted int")
+    def write(roles: pd.Series, texts: pd.Series, before: pd.Series, after: pd.Series, final: pd.Series) -> pd.DataFrame:
+        made = []
+        for own_roles, own_texts, last, end, closes in zip(roles, texts, before, after, final):
+            known = [known_role(r) for r in own_roles]
+            made.append(render(list(zip(known, own_texts)), best_states([STEPS[r] for r in known], last, end), last, closes))
+        return pd.DataFrame(made, columns=["chat", "merged", "relabelled", "inserted"])
+
+    by_chat = stretches.select("conv_id", F.struct("stretch", costs("roles").alias("costs")).alias("s")).groupBy("conv_id")
+    by_chat = by_chat.agg(F.sort_array(F.collect_list("s")).alias("found")).withColumn("states", states("found.costs"))
+    parts = by_chat.select(F.col("conv_id").alias("c"), F.size("found").alias("n_parts"), "states", F.posexplode("found.stretch").alias("part", "s"))
+    before = F.coalesce(F.get("states", F.col("part") - 1), F.lit(START))
+    plan = parts.select("c", "s", "part", "n_parts", before.alias("before"), F.get("states", F.col("part")).alias("after"))
+    placed = stretches.join(plan, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("stretch") == F.col("s")))
+    chat = write("roles", "texts", "before", "after", F.col("part") + 1 == F.col("n_parts"))
+    return placed.select("conv_id", "part", "n_parts", chat.alias("chat")).select("conv_id", "part", "n_parts", "chat.*")
