@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from framepress.functions.errors import error_text, missing_result_text, missing_transcript_text
 from framepress.functions.paths import SENTENCE_PANEL_FILE, TEXT_PANEL_FILE, TRANSCRIPT_FILE, result_file
-from framepress.operators.operations import file_entries, latest_snapshots, operation_state
+from framepress.operators.operations import file_facts, latest_snapshots, operation_state
 from framepress.operators.ranking import global_row_number
 from framepress.operators.status import _apply, transcription_candidates
 from framepress.schemas import BATCH_COLUMNS, DEFAULT_BATCH_SIZE, MAX_BATCH_SIZE, POLL_PASS_BATCHES
@@ -70,15 +70,14 @@ def submitted_members(
     row with a null ``member_index``.
     """
     submitted = batches.where(F.col("status").isin(*statuses))
-    snaps = latest_snapshots(polls)
-    states = snaps.select(
+    states = latest_snapshots(polls, with_results=False).select(
         "operation_name",
         operation_state(F.col("error"), F.col("done")).alias("state"),
         error_text(F.col("error")).alias("op_error"),
     )
-    entries = file_entries(snaps).select(
-        "operation_name", F.col("audio_uri").alias("gcs_uri"), "source", "result_uri", "file_error", F.lit(True).alias("has_entry"),
-        F.col("entry.error.code").alias("file_code"),
+    entries = file_facts(polls).select(
+        "operation_name", F.col("audio_uri").alias("gcs_uri"), "source", "result_uri", error_text(F.col("error")).alias("file_error"),
+        F.lit(True).alias("has_entry"), F.col("error.code").alias("file_code"),
     )
     # A batch without URIs still settles with its operation, so it has one row without a member.
     memberless = submitted.where(F.coalesce(F.size("gcs_uris"), F.lit(0)) <= 0).select("batch_id")

@@ -37,19 +37,37 @@ def operation_state(error: Column, done: Column) -> Column:
     )
 
 
-def latest_snapshots(polls: DataFrame, with_results: bool = True) -> DataFrame:
+def without_transcripts(results: Column) -> Column:
+    """File results reduced to ``audio_uri``, transcript ``source``, ``result_uri`` and ``error``."""
+
+    def facts(entry: Column) -> Column:
+        source = transcript_source(entry)
+        return F.struct(
+            entry["audio_uri"].alias("audio_uri"),
+            source.alias("source"),
+            stored_uri(entry, source).alias("result_uri"),
+            entry["error"].alias("error"),
+        )
+
+    return F.transform(results, facts)
+
+
+def latest_snapshots(polls: DataFrame, with_results: bool = True, with_transcripts: bool = True) -> DataFrame:
     """Per operation: its latest snapshot (``polled_at``, ``done``, ``error``, ``n_entries`` and,
     with ``with_results``, ``file_results``) and ``n_polls``, the number of distinct snapshots.
 
     Among different snapshots polled at the same time one with ``done`` true
     wins. Without ``with_results`` only the entry count travels through the
-    aggregation, not the results themselves.
+    aggregation, not the results themselves; without ``with_transcripts`` the
+    results travel as ``without_transcripts`` gives them.
     """
     fp = row_fingerprint(polls, SNAPSHOT_COLUMNS)
     carried = ["polled_at", "done", "error", "n_entries"] + (["file_results"] if with_results else [])
     rows = polls.select(
         *SNAPSHOT_COLUMNS, fp.alias("fp"), F.coalesce(F.size("file_results"), F.lit(0)).cast("long").alias("n_entries")
     )
+    if not with_transcripts:
+        rows = rows.withColumn("file_results", without_transcripts(F.col("file_results")))
     if not with_results:
         rows = rows.drop("file_results")
     order = F.struct("polled_at", F.coalesce(F.col("done"), F.lit(False)).alias("d"), "fp")
@@ -90,7 +108,7 @@ def stored_uri(entry: Column, source: Column) -> Column:
     return F.when(source == "stored", entry["cloud_storage_uri"]).when(source == "legacy_stored", entry["uri"])
 
 
-def file_entries(state: DataFrame) -> DataFrame:
+def _first_entries(state: DataFrame) -> DataFrame:
     """One row per (operation, audio URI) of finished, error-free operations.
 
     ``state`` is the output of ``latest_snapshots``. When a URI is listed more
@@ -99,23 +117,26 @@ def file_entries(state: DataFrame) -> DataFrame:
     """
     done = state.where(operation_state(F.col("error"), F.col("done")) == "done")
     exploded = done.select("operation_name", F.posexplode("file_results").alias("pos", "entry"))
-    first = exploded.groupBy("operation_name", F.col("entry.audio_uri").alias("audio_uri")).agg(
+    return exploded.groupBy("operation_name", F.col("entry.audio_uri").alias("audio_uri")).agg(
         F.min_by("entry", "pos").alias("entry")
     )
-    source = transcript_source(F.col("entry"))
-    return first.select(
-        "operation_name",
-        "audio_uri",
-        "entry",
-        source.alias("source"),
-        stored_uri(F.col("entry"), source).alias("result_uri"),
-        error_text(F.col("entry.error")).alias("file_error"),
+
+
+def file_entries(state: DataFrame) -> DataFrame:
+    """Every file result of finished operations (``entry``) with its transcript ``source``."""
+    return _first_entries(state).withColumn("source", transcript_source(F.col("entry")))
+
+
+def file_facts(polls: DataFrame) -> DataFrame:
+    """Every file result of finished operations: ``source``, ``result_uri`` and ``error``, but no transcript."""
+    return _first_entries(latest_snapshots(polls, with_transcripts=False)).select(
+        "operation_name", "audio_uri", "entry.source", "entry.result_uri", "entry.error"
     )
 
 
 def transcript_sources(polls: DataFrame) -> DataFrame:
     """For every file result of finished operations, the transcript source used."""
-    return file_entries(latest_snapshots(polls)).select("operation_name", "audio_uri", "source", "result_uri")
+    return file_facts(polls).drop("error")
 
 
 def inline_results(entries: DataFrame) -> DataFrame:

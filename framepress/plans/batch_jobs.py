@@ -91,7 +91,7 @@ def merge_submissions(spark: SparkSession, folder: str, layout: Layout = DEFAULT
     run_key = F.lit(folder)
     new_videos, new_batches = B.merge_submissions(videos, outcomes, layout.output_root, run_key)
     out = new_run_dir(spark, "submit")
-    written = store.write_flagged_state(spark, out, new_videos, store.conform_batches(batches).unionByName(new_batches))
+    written = store.write_flagged_state(spark, out, new_videos, store.conform_batches(batches).unionByName(new_batches), store.read_metadata(spark, folder))
     return written.select(
         "video_id", "transcription_status", "transcription_attempts", "gcs_uri", "transcription_error", "transcription_batch_id"
     )
@@ -99,14 +99,56 @@ def merge_submissions(spark: SparkSession, folder: str, layout: Layout = DEFAULT
 
 def done_member_files(members: DataFrame, polls: DataFrame, stored: DataFrame) -> DataFrame:
     """Normalised recognition per video for members classed done: inline results from the
-    operation, stored results from the result files."""
-    done = members.where(F.col("outcome") == "done").select("video_id", "operation_name", "gcs_uri", "source", "result_uri")
-    entries = O.file_entries(O.latest_snapshots(polls))
-    inline = O.inline_results(entries).withColumnRenamed("audio_uri", "gcs_uri")
-    from_inline = done.join(inline, ["operation_name", "gcs_uri"]).select("video_id", "norm")
-    files = TR.normalized_files(stored).select("result_uri", "norm")
-    from_stored = done.where(F.col("source").isin("stored", "legacy_stored")).join(files, "result_uri").select("video_id", "norm")
-    return from_inline.unionByName(from_stored)
+    operation, stored results from the result files. Polls and result files that no done
+    member needs are dropped before anything is grouped. ``batch_id`` and ``member_index`` say
+    which member a result answers."""
+    keys = ["video_id", "batch_id", "member_index"]
+    done = members.where(F.col("outcome") == "done").select(*keys, "operation_name", "gcs_uri", "source", "result_uri")
+    by_inline = done.where(F.col("source").isin("inline", "legacy_inline"))
+    needed = polls.join(by_inline.select("operation_name"), "operation_name", "left_semi")
+    inline = O.inline_results(O.file_entries(O.latest_snapshots(needed))).withColumnRenamed("audio_uri", "gcs_uri")
+    from_inline = by_inline.join(inline, ["operation_name", "gcs_uri"]).select(*keys, "norm")
+    by_file = done.where(F.col("source").isin("stored", "legacy_stored"))
+    files = TR.normalized_files(stored.join(by_file.select("result_uri"), "result_uri", "left_semi")).select("result_uri", "norm")
+    return from_inline.unionByName(by_file.join(files, "result_uri").select(*keys, "norm"))
+
+
+def write_transcripts(
+    spark: SparkSession, members: DataFrame, polls: DataFrame, stored: DataFrame, out_dir: str, export_root: str | None
+) -> None:
+    """Word, sentence and transcript tables of done members under ``out_dir``, and their three files
+    under ``export_root`` if given. Done members whose stored result file has not arrived are listed
+    in ``missing_downloads``, which ``finish_downloads`` completes."""
+    late = members.where((F.col("outcome") == "done") & F.col("source").isin("stored", "legacy_stored")).join(
+        stored.select("result_uri"), "result_uri", "left_anti"
+    )
+    late.select("batch_id", "member_index", "video_id", "operation_name", "gcs_uri", "outcome", "source", "result_uri").write.mode(
+        "errorifexists"
+    ).parquet(f"{out_dir}/missing_downloads")
+    done_member_files(members, polls, stored).write.mode("errorifexists").parquet(f"{out_dir}/files")
+    files = spark.read.parquet(f"{out_dir}/files")
+    TR.word_panel(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/word_panel")
+    words = spark.read.parquet(f"{out_dir}/word_panel")
+    TR.sentence_panel(words, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/sentence_panel")
+    TR.transcripts(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/transcripts")
+    if export_root is not None:
+        bundles = export.export_bundles(
+            spark.read.parquet(f"{out_dir}/transcripts"), words, spark.read.parquet(f"{out_dir}/sentence_panel")
+        )
+        export.export_transcripts(bundles, export_root).write.mode("errorifexists").parquet(f"{out_dir}/exported")
+
+
+def finish_downloads(
+    spark: SparkSession, earlier_dir: str, polls: DataFrame, stored: DataFrame, out_dir: str, export_root: str | None = None
+) -> DataFrame:
+    """Transcripts of members whose result file had not arrived when ``earlier_dir`` was written.
+
+    ``earlier_dir`` is the folder of a collection pass or of an earlier call. Writes the
+    same transcript tables and files as a pass, and returns the members that still wait.
+    """
+    waiting = spark.read.parquet(f"{earlier_dir}/missing_downloads")
+    write_transcripts(spark, waiting, polls, stored, out_dir, export_root)
+    return spark.read.parquet(f"{out_dir}/missing_downloads")
 
 
 def collect_tables(
@@ -120,46 +162,28 @@ def collect_tables(
     layout: Layout = DEFAULT_LAYOUT,
     export_files: bool = True,
     export_root: str | None = None,
+    metadata: DataFrame | None = None,
 ) -> DataFrame:
     """One collection pass over every submitted batch.
 
     Writes, under ``out_dir``: the classified members, the word, sentence and
     transcript tables of done members, the done members whose stored result
     file is missing (``missing_downloads``), the pass counters, and the new videos
-    and batches (together, as one state); exports each done video's three
+    and batches (together with ``metadata``, as one state); exports each done video's three
     files under ``export_root`` (the layout's output root unless given).
     Every stage is written before the next reads it, so a lost executor only
     recomputes from the last written table. Returns the members as written.
     """
     B.submitted_members(batches, polls, videos).write.mode("errorifexists").parquet(f"{out_dir}/members")
     members = spark.read.parquet(f"{out_dir}/members")
-
-    files = done_member_files(members, polls, stored)
-    # Done members whose stored result file is not among the fetched files: their
-    # transcripts cannot be built in this pass, so they are listed for a re-fetch.
-    members.where((F.col("outcome") == "done") & F.col("source").isin("stored", "legacy_stored")).join(
-        stored.select("result_uri").distinct(), "result_uri", "left_anti"
-    ).select("batch_id", "member_index", "video_id", "result_uri").write.mode("errorifexists").parquet(
-        f"{out_dir}/missing_downloads"
-    )
-    TR.word_panel(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/word_panel")
-    words = spark.read.parquet(f"{out_dir}/word_panel")
-    TR.sentence_panel(words, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/sentence_panel")
-    TR.transcripts(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/transcripts")
-    if export_files:
-        bundles = export.export_bundles(
-            spark.read.parquet(f"{out_dir}/transcripts"), words, spark.read.parquet(f"{out_dir}/sentence_panel")
-        )
-        export.export_transcripts(bundles, export_root or layout.output_root).write.mode("errorifexists").parquet(
-            f"{out_dir}/exported"
-        )
+    write_transcripts(spark, members, polls, stored, out_dir, (export_root or layout.output_root) if export_files else None)
 
     cascade = B.batch_failure_cascade(batches, polls, videos)
     B.pass_counters(members, cascade).write.mode("errorifexists").parquet(f"{out_dir}/poll_counters")
     events = B.poll_events(members, cascade)
     store.write_flagged_state(
         spark, out_dir, B.merge_poll_videos(videos, events, layout.output_root, run_time),
-        B.merge_poll_batches(batches, members, run_time),
+        B.merge_poll_batches(batches, members, run_time), metadata,
     )
     return members
 
@@ -185,6 +209,7 @@ def collect_results(
         layout,
         export_files,
         export_root,
+        store.read_metadata(spark, folder),
     )
 
 
@@ -207,14 +232,15 @@ def transcript_export(spark: SparkSession, folder: str) -> DataFrame:
     ready = members.where(F.col("outcome").isin("done", "skipped") & F.col("video_id").isNotNull())
     ready = ready.withColumn("outcome", F.lit("done"))
     files = done_member_files(ready, tables.batch_operations(spark, folder), tables.stored_results(spark, folder))
-    # A video answered by more than one batch keeps one result, chosen by content so reruns agree.
-    files = files.groupBy("video_id").agg(F.max_by("norm", F.sha2(F.to_json("norm"), 256)).alias("norm"))
+    # A video answered more than once keeps the result of its first batch and member.
+    files = files.groupBy("video_id").agg(F.min_by("norm", F.struct("batch_id", "member_index")).alias("norm"))
     files.write.mode("errorifexists").parquet(f"{out}/files")
     files = spark.read.parquet(f"{out}/files")
     words = TR.word_panel(files, ["video_id"])
     words.write.mode("errorifexists").parquet(f"{out}/word_panel")
     words = spark.read.parquet(f"{out}/word_panel")
-    sentences = TR.sentence_panel(words, ["video_id"])
+    TR.sentence_panel(words, ["video_id"]).write.mode("errorifexists").parquet(f"{out}/sentence_panel")
+    sentences = spark.read.parquet(f"{out}/sentence_panel")
     bundles = export.export_bundles(TR.transcripts(files, ["video_id"]), words, sentences)
     root = f"{out}/files_root"
     export.export_transcripts(bundles, root).write.mode("errorifexists").parquet(f"{out}/exported")

@@ -2,8 +2,8 @@
 
 Each run takes the current status table, a listing of the output root (see
 ``framepress.sources.artifacts.scan_output_root``), the codec or service
-callables and a run id, and writes its outcomes and the new status table into
-``out_dir``. Side effects (files, uploads, requests) are materialised once,
+callables and a run id, and writes its outcomes and the new status table, with the
+``metadata`` row of the state before, into ``out_dir``. Side effects (files, uploads, requests) are materialised once,
 written to Parquet, and only then read by later steps, so a recomputed
 lineage never repeats them.
 """
@@ -27,6 +27,7 @@ from framepress.sources import export
 from framepress.sources import state_store as store
 
 OUTCOME_COLUMNS = [f.name for f in STAGE_OUTCOMES.fields]
+TRANSCRIPT_PATHS = ["transcript_path", "text_panel_path", "sentence_panel_path"]
 
 
 def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -73,9 +74,9 @@ def _selected(
     return _materialize(spark, progress, f"{out_dir}/selected")
 
 
-def _finish(spark: SparkSession, videos: DataFrame, batches: DataFrame, outcomes: DataFrame, stage: str, out_dir: str) -> DataFrame:
+def _finish(spark: SparkSession, videos: DataFrame, batches: DataFrame, outcomes: DataFrame, stage: str, out_dir: str, metadata: DataFrame | None) -> DataFrame:
     written = _materialize(spark, outcomes, f"{out_dir}/outcomes")
-    store.write_flagged_state(spark, out_dir, S.merge_stage_outcomes(videos, written, stage), batches)
+    store.write_flagged_state(spark, out_dir, S.merge_stage_outcomes(videos, written, stage), batches, metadata)
     return written
 
 
@@ -92,6 +93,7 @@ def audio_stage_run(
     retry_failed: bool = True,
     limit: int | None = None,
     partitions: int | None = None,
+    metadata: DataFrame | None = None,
 ) -> DataFrame:
     """Extract audio (and stereo channels) for queued videos; adopt files already there.
 
@@ -116,7 +118,7 @@ def audio_stage_run(
         F.coalesce(F.col("error"), F.col("split_error")).alias("error"),
     )
     outcomes = _outcomes(adopt.unionByName(ran, allowMissingColumns=True), "audio", F.col("run_id"), run_time)
-    return _finish(spark, videos, batches, outcomes, "audio", out_dir)
+    return _finish(spark, videos, batches, outcomes, "audio", out_dir, metadata)
 
 
 def frame_stage_run(
@@ -133,6 +135,7 @@ def frame_stage_run(
     retry_failed: bool = True,
     limit: int | None = None,
     partitions: int | None = None,
+    metadata: DataFrame | None = None,
 ) -> DataFrame:
     """Sample frames for queued videos and record their counts; adopt frame folders already there."""
     root = layout.output_root
@@ -159,7 +162,7 @@ def frame_stage_run(
         "error",
     )
     outcomes = _outcomes(adopt.unionByName(ran, allowMissingColumns=True), "image", F.col("run_id"), run_time)
-    return _finish(spark, videos, batches, outcomes, "image", out_dir)
+    return _finish(spark, videos, batches, outcomes, "image", out_dir, metadata)
 
 
 def sync_transcription_run(
@@ -175,6 +178,7 @@ def sync_transcription_run(
     retry_failed: bool = True,
     limit: int | None = None,
     partitions: int | None = None,
+    metadata: DataFrame | None = None,
 ) -> DataFrame:
     """Recognise runnable videos' audio one file at a time, write panels and transcripts, record outcomes.
 
@@ -205,7 +209,7 @@ def sync_transcription_run(
         F.coalesce(F.col("error"), F.col("export_error")).alias("error"),
     )
     outcomes = _outcomes(ran, "transcription", F.col("run_id"), run_time)
-    return _finish(spark, videos, batches, outcomes, "transcription", out_dir)
+    return _finish(spark, videos, batches, outcomes, "transcription", out_dir, metadata)
 
 
 def submit_transcription_batches(
@@ -221,6 +225,7 @@ def submit_transcription_batches(
     options: SV.RecognitionOptions = SV.RecognitionOptions(),
     batch_size: int = 5,
     partitions: int | None = None,
+    metadata: DataFrame | None = None,
 ) -> DataFrame:
     """Upload candidates' audio, pack uploads into batches, submit them and record batches and videos.
 
@@ -264,7 +269,7 @@ def submit_transcription_batches(
             for c in store.conform_videos(videos).columns
         ]
     )
-    store.write_state(out_dir, final_videos, store.conform_batches(batches).unionByName(accepted))
+    store.write_state(out_dir, final_videos, store.conform_batches(batches).unionByName(accepted), metadata)
     return outcomes
 
 
@@ -280,11 +285,12 @@ def poll_pass(
     layout: Layout = DEFAULT_LAYOUT,
     n: int = 50,
     partitions: int | None = None,
+    metadata: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch the state of the ``n`` oldest submitted batches, then collect every submitted batch."""
     fetched = _materialize(spark, SV.fetch_operations(B.oldest_submitted(batches, n), getter, partitions), f"{out_dir}/fetched")
     new_polls = fetched.where(F.col("fetch_error").isNull()).select(*polls.columns)
-    return collect_tables(spark, batches, polls.unionByName(new_polls), videos, stored, f"{out_dir}/collect", run_time, layout, True)
+    return collect_tables(spark, batches, polls.unionByName(new_polls), videos, stored, f"{out_dir}/collect", run_time, layout, metadata=metadata)
 
 
 def next_poll_delay(fetched: DataFrame, normal_seconds: int = 120, quota_seconds: int = 600) -> int:
@@ -310,7 +316,7 @@ def prepare_videos(
 
     ``videos`` has ``video_id`` and ``nas_path``; outputs go under
     ``out_dir``. One row per video with its frame count, audio file, channel
-    count, transcript and the first error.
+    count, transcript, the paths of its three transcript files and the first error.
     """
     frames = _materialize(spark, MD.sample_frames(videos, out_dir, frame_decoder, fps, partitions), f"{out_dir}/_frames")
     audio = _materialize(spark, MD.extract_audio(videos, out_dir, audio_decoder, partitions), f"{out_dir}/_audio")
@@ -323,21 +329,27 @@ def prepare_videos(
         .join(audio.select("video_id", "audio_path", "channels", F.col("error").alias("audio_error")), "video_id", "left")
         .join(split_err, "video_id", "left")
     )
-    texts = None
     if recognizer is not None:
         rec = _materialize(
             spark, MD.transcribe_audio(audio.where(F.col("error").isNull()), recognizer, partitions), f"{out_dir}/_recognized"
         )
         files = rec.where(F.col("error").isNull()).select("video_id", TR.normalize_inline(F.col("results")).alias("norm"))
-        texts = TR.transcripts(files, ["video_id"]).join(rec.select("video_id", F.col("error").alias("rec_error")), "video_id", "right")
-        out = out.join(texts, "video_id", "left")
+        words = _materialize(spark, TR.word_panel(files, ["video_id"]), f"{out_dir}/_words")
+        sentences = _materialize(spark, TR.sentence_panel(words, ["video_id"]), f"{out_dir}/_sentences")
+        texts = _materialize(spark, TR.transcripts(files, ["video_id"]), f"{out_dir}/_transcripts")
+        exported = export.export_transcripts(export.export_bundles(texts, words, sentences), out_dir)
+        exported = _materialize(spark, exported, f"{out_dir}/_exported").withColumnRenamed("error", "export_error")
+        out = out.join(rec.select("video_id", F.col("error").alias("rec_error")), "video_id", "left")
+        out = out.join(texts, "video_id", "left").join(exported, "video_id", "left")
     else:
-        out = out.withColumn("transcript_text", F.lit(None).cast("string")).withColumn("rec_error", F.lit(None).cast("string"))
+        absent = ["transcript_text", *TRANSCRIPT_PATHS, "rec_error", "export_error"]
+        out = out.withColumns({c: F.lit(None).cast("string") for c in absent})
     return out.select(
         "video_id",
         F.coalesce(F.col("frame_count"), F.lit(0)).cast("long").alias("frame_count"),
         "audio_path",
         "channels",
         "transcript_text",
-        F.coalesce("frame_error", "audio_error", "split_error", "rec_error").alias("error"),
+        *TRANSCRIPT_PATHS,
+        F.coalesce("frame_error", "audio_error", "split_error", "rec_error", "export_error").alias("error"),
     )

@@ -68,9 +68,10 @@ def stale_running_stages(spark: SparkSession, folder: str, as_of: str = "2026-06
     return S.stale_running_stages(tables.video_state(spark, folder), utc_timestamp(as_of))
 
 
-def _publish(spark: SparkSession, out: str, videos: DataFrame, batches: DataFrame) -> DataFrame:
-    """Write a complete new state into ``out`` and return its videos read back (lineage cut at the table)."""
-    return store.write_flagged_state(spark, out, videos, batches)
+def _publish(spark: SparkSession, out: str, videos: DataFrame, folder: str) -> DataFrame:
+    """Write a complete new state into ``out``, with batches and metadata as in ``folder``, and return its
+    videos read back (lineage cut at the table)."""
+    return store.write_flagged_state(spark, out, videos, tables.stt_batches(spark, folder), store.read_metadata(spark, folder))
 
 
 def merge_outcomes(spark: SparkSession, folder: str, stage: str) -> DataFrame:
@@ -84,7 +85,7 @@ def merge_outcomes(spark: SparkSession, folder: str, stage: str) -> DataFrame:
     outcomes = tables.stage_outcomes(spark, folder)
     merged = S.merge_stage_outcomes(videos, outcomes, stage)
     out = new_run_dir(spark, f"merge-{stage}")
-    written = _publish(spark, out, merged, tables.stt_batches(spark, folder))
+    written = _publish(spark, out, merged, folder)
     S.ambiguous_outcomes(outcomes, stage).write.mode("errorifexists").parquet(f"{out}/ambiguous_outcomes")
     return written
 
@@ -117,7 +118,7 @@ def requeue_internal_errors(spark: SparkSession, folder: str, run_time: Column |
     """Requeue failed transcriptions whose error mentions an internal error."""
     videos = tables.video_state(spark, folder)
     out = S.requeue_internal_errors(videos, run_time if run_time is not None else F.current_timestamp())
-    return _publish(spark, new_run_dir(spark, "requeue-internal"), out, tables.stt_batches(spark, folder)).select(
+    return _publish(spark, new_run_dir(spark, "requeue-internal"), out, folder).select(
         "video_id", "transcription_status", "transcription_error", "transcription_batch_id", "gcs_uri",
         "transcription_started_at", "transcription_finished_at", "changed",
     )
@@ -129,7 +130,7 @@ def requeue_empty_transcripts(spark: SparkSession, folder: str, run_time: Column
     out = S.requeue_empty_transcripts(
         videos, tables.artifact_files(spark, folder), run_time if run_time is not None else F.current_timestamp()
     )
-    return _publish(spark, new_run_dir(spark, "requeue-empty"), out, tables.stt_batches(spark, folder)).select(
+    return _publish(spark, new_run_dir(spark, "requeue-empty"), out, folder).select(
         "video_id", "transcription_status", "transcript_path", "text_panel_path", "sentence_panel_path",
         "transcription_batch_id", "gcs_uri", "changed",
     )

@@ -1,9 +1,9 @@
 """The status store on Parquet: videos, batches and one metadata row per run folder.
 
 Parquet tables cannot be updated in place, so every run that changes state
-writes complete new tables into a new folder (``errorifexists``), and the
-folder becomes current only once all of its tables are written. Nothing here
-deletes or overwrites an existing path.
+writes complete new tables into a new folder (``errorifexists``). The batch table
+is written last, so a folder without it was left unfinished and is refused. Nothing
+here deletes or overwrites an existing path.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ METADATA_TABLE = "state_metadata"
 
 
 class MissingStateError(FileNotFoundError):
-    """The status table does not exist."""
+    """The status table does not exist, or its run did not finish."""
 
 
 def empty_batches(spark: SparkSession) -> DataFrame:
@@ -63,10 +63,14 @@ def metadata_row(counters: DataFrame, csv_path: str, seeded_at: Column) -> DataF
 def write_state(out_dir: str, videos: DataFrame, batches: DataFrame, metadata: DataFrame | None = None) -> str:
     """Write a complete state into a new folder and return the folder."""
     conform_videos(videos).select(*VIDEO_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/{VIDEOS_TABLE}")
-    conform_batches(batches).select(*BATCH_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/{BATCHES_TABLE}")
+    _finish_state(out_dir, batches, metadata)
+    return out_dir
+
+
+def _finish_state(out_dir: str, batches: DataFrame, metadata: DataFrame | None) -> None:
     if metadata is not None:
         metadata.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{METADATA_TABLE}")
-    return out_dir
+    conform_batches(batches).select(*BATCH_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/{BATCHES_TABLE}")
 
 
 def write_flagged_state(
@@ -80,9 +84,7 @@ def write_flagged_state(
     """
     cols = [*VIDEO_COLUMNS, "changed"]
     videos.select(*cols).write.mode("errorifexists").partitionBy("changed").parquet(f"{out_dir}/{VIDEOS_TABLE}")
-    conform_batches(batches).select(*BATCH_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/{BATCHES_TABLE}")
-    if metadata is not None:
-        metadata.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{METADATA_TABLE}")
+    _finish_state(out_dir, batches, metadata)
     return read_flagged_videos(spark, out_dir)
 
 
@@ -112,10 +114,20 @@ def read_videos(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_state(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Videos and batches of a state folder, brought to the current layout."""
+    """Videos and batches of a finished state folder, brought to the current layout.
+
+    Older layouts without a batch table are read by ``upgrade_tables``.
+    """
     videos = conform_videos(read_videos(spark, f"{state_dir}/{VIDEOS_TABLE}"))
     batches = _read(spark, f"{state_dir}/{BATCHES_TABLE}")
-    return videos, conform_batches(batches) if batches is not None else empty_batches(spark)
+    if batches is None:
+        raise MissingStateError(f"{state_dir} has no batch table: the run that wrote it did not finish")
+    return videos, conform_batches(batches)
+
+
+def read_metadata(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The metadata row of a state folder, to be handed to the next state; none where none was recorded."""
+    return _read(spark, f"{state_dir}/{METADATA_TABLE}")
 
 
 def upgrade_tables(spark: SparkSession, videos_path: str, batches_path: str) -> tuple[DataFrame, DataFrame, bool]:

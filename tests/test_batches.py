@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from framepress.operators import batches as B
-from framepress.plans.batch_jobs import collect_tables
+from framepress.plans.batch_jobs import collect_tables, finish_downloads
 from framepress.plans.settings import Layout
 from framepress.sources.state_store import read_flagged_videos, read_state
 from tests.builders import T0, batches_df, entry, inline_words, polls_df, stored_df, video, videos_df
@@ -125,6 +125,20 @@ def test_collect_writes_state_and_repeat_changes_nothing(spark, scratch):
     assert sorted(b3.collect()) == sorted(b2.collect())
 
 
+def test_late_result_file_gives_the_same_tables(spark, scratch):
+    v, b, p, s = scenario(spark)
+    collect_tables(spark, b, p, v, s, f"{scratch}/on_time", F.lit(RUN_TIME), LAYOUT, export_root=f"{scratch}/f1")
+    collect_tables(spark, b, p, v, s.limit(0), f"{scratch}/early", F.lit(RUN_TIME), LAYOUT, export_root=f"{scratch}/f2")
+    assert [r.video_id for r in spark.read.parquet(f"{scratch}/early/missing_downloads").collect()] == ["e"]
+    assert finish_downloads(spark, f"{scratch}/early", p, s.limit(0), f"{scratch}/wait").count() == 1
+    assert finish_downloads(spark, f"{scratch}/wait", p, s, f"{scratch}/late", f"{scratch}/f2").count() == 0
+    for table in ("word_panel", "sentence_panel", "transcripts"):
+        on_time = spark.read.parquet(f"{scratch}/on_time/{table}").where("video_id = 'e'").collect()
+        assert on_time and sorted(spark.read.parquet(f"{scratch}/late/{table}").collect()) == sorted(on_time)
+    with open(f"{scratch}/f2/e/result_temp/script_google.txt", encoding="utf-8") as fh:
+        assert fh.read() == "from gcs."
+
+
 def test_poll_summary_counts(spark):
     v, b, p, _ = scenario(spark)
     s = B.poll_summary(b, p, v).collect()[0]

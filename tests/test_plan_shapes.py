@@ -61,3 +61,15 @@ def test_listing_join_drops_frames_before_shuffle(static_plans, data_root):
     finally:
         static_plans.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "NOT RLIKE(path" in p
+
+
+def test_transcripts_are_not_shuffled_to_class_members(static_plans, data_root):
+    for job in (batch_jobs.reconcile_results, batch_jobs.transcript_source):
+        tree = job(static_plans, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan()
+        todo, shuffled = [tree], []
+        while todo:
+            node = todo.pop()
+            if node.nodeName() == "Exchange":
+                shuffled.append(node.schema().simpleString())
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+        assert shuffled and not any("alternatives" in s for s in shuffled)

@@ -4,8 +4,10 @@ import datetime as dt
 import os
 import wave
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from framepress.operators import media as MD
 from framepress.operators import batches as B
 from framepress.plans import run_jobs
 from framepress.plans.settings import Layout
@@ -207,6 +209,22 @@ def test_prepare_videos(spark, scratch):
         spark, videos, f"{scratch}/std", frame_decoder, audio_decoder, recognizer).collect()}
     assert (got["x"].frame_count, got["x"].channels, got["x"].transcript_text, got["x"].error) == (2, 2, "hello there.", None)
     assert got["y"].frame_count == 0 and "blank source path" in got["y"].error
+    with open(got["x"].transcript_path, encoding="utf-8") as fh:
+        assert fh.read() == "hello there."
+    assert os.path.exists(got["x"].text_panel_path) and os.path.exists(got["x"].sentence_panel_path)
+    assert got["y"].transcript_path is None
+
+
+def test_channels_split_in_blocks(tmp_path):
+    left, right = (np.arange(10, dtype="<i2") + start for start in (0, 1000))
+    with wave.open(str(tmp_path / "a.wav"), "wb") as w:
+        w.setparams((2, 2, 8000, 0, "NONE", ""))
+        w.writeframes(np.column_stack([left, right]).tobytes())
+    channels, written = MD.split_channels(str(tmp_path / "a.wav"), block=3)
+    assert channels == 2 and [track for track, _ in written] == ["left", "right"]
+    for (_, path), samples in zip(written, (left, right)):
+        with wave.open(path, "rb") as w:
+            assert (w.getnchannels(), w.readframes(100)) == (1, samples.tobytes())
 
 
 def test_next_poll_delay(spark):

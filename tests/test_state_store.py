@@ -60,3 +60,14 @@ def test_upgrade_adds_columns_and_is_idempotent(spark, scratch):
     assert sorted(spark.read.parquet(f"{second}/{store.VIDEOS_TABLE}").collect()) == sorted(v1.collect())
     with pytest.raises(store.MissingStateError):
         upgrade_state(spark, f"{scratch}/none/videos", f"{scratch}/none/b", f"{scratch}/u3")
+
+
+def test_unfinished_state_is_refused_and_metadata_is_kept(spark, scratch):
+    rows = spark.createDataFrame([Row(**r) for r in ROWS[:2]])
+    seeded = seed_state(spark, rows, f"{scratch}/first", F.current_timestamp(), "m.csv", strict=False)
+    videos, batches = store.read_state(spark, seeded)
+    store.write_flagged_state(spark, f"{scratch}/next", videos.withColumn("changed", F.lit(True)), batches, store.read_metadata(spark, seeded))
+    assert store.read_metadata(spark, f"{scratch}/next").collect() == store.read_metadata(spark, seeded).collect()
+    videos.write.parquet(f"{scratch}/half/{store.VIDEOS_TABLE}")
+    with pytest.raises(store.MissingStateError, match="did not finish"):
+        store.read_state(spark, f"{scratch}/half")
