@@ -3,8 +3,14 @@
 An item may differ from a passage by up to ``errors`` of its length in single
 character edits. Split into one piece more than it may have edits, at least one
 piece must then occur unchanged. All pieces are looked up in one scan of a text
-(Aho-Corasick); around each hit the item is compared with the text by Myers'
-bit-parallel edit distance.
+(Aho-Corasick).
+
+Short pieces also occur by chance. Pieces are therefore joined in pairs, these in
+fours and so on: where an item matches, some piece is unchanged and every group
+around it has fewer edits than pieces (else the edits would add up to more than the
+item may have). A hit is followed up group by group and dropped at the first one
+that fails, so few are left where the whole item is compared with the text, by
+Myers' bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -53,31 +59,55 @@ class LeakFinder:
 
     def __init__(self, items: tuple[tuple[int, str], ...], errors: float):
         self.items, self.pieces = [], ahocorasick.Automaton()
-        where: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        where: dict[str, list[tuple]] = defaultdict(list)
         for item_id, text in items:
             item = plain(text)
             if not item:
                 continue
             budget = int(errors * len(item))
             cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
-            for a, b in zip(cuts, cuts[1:]):
-                where[item[a:b]].append((len(self.items), a))
-            self.items.append((item_id, item, budget))
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                beside = item[cuts[i ^ 1] : cuts[(i ^ 1) + 1]] if i ^ 1 <= budget else ""
+                half = len(beside) // 2
+                where[item[a:b]].append((len(self.items), i, a, i % 2 == 0, beside[:half], beside[half:]))
+            self.items.append((item_id, item, budget, cuts))
         for piece, places in where.items():
             self.pieces.add_word(piece, (len(piece), places))
         self.pieces.make_automaton()
 
+    def _groups_match(self, text: str, item: int, piece: int, start: int) -> bool:
+        """Whether the groups of four and more pieces around a piece, but for the whole item, are near ``start`` with fewer edits than pieces."""
+        _, pattern, budget, cuts = self.items[item]
+        size = 4
+        while size <= budget:
+            first = piece - piece % size
+            last = min(first + size, budget + 1)
+            edits = last - first - 1
+            low, high = start + cuts[first] - edits, start + cuts[last] + edits
+            if best_match(pattern[cuts[first] : cuts[last]], text[max(0, low) : max(0, high)])[0] > edits:
+                return False
+            size *= 2
+        return True
+
     def find(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
         """Per item found: its id, edit distance, and about where the best passage starts and ends in the plain text."""
         text = plain(text)
         if not self.items or not text:
             return
-        starts: dict[int, list[int]] = defaultdict(list)
+        starts: dict[int, set[int]] = defaultdict(set)
         for last, (length, places) in self.pieces.iter(text):
-            for item, offset in places:
-                starts[item].append(last + 1 - length - offset)
+            end = last + 1
+            begin = end - length
+            for item, piece, offset, first, left, right in places:
+                # With one edit at most, one half of the piece beside this one is unchanged.
+                if first:
+                    near = text.startswith(left, end) or text.find(right, end + len(left) - 1, end + len(left) + len(right) + 1) >= 0
+                else:
+                    near = text.endswith(right, 0, begin) or text.find(left, max(0, begin - len(left) - len(right) - 1), max(0, begin - len(right) + 1)) >= 0
+                if near and begin - offset not in starts[item] and self._groups_match(text, item, piece, begin - offset):
+                    starts[item].add(begin - offset)
         for item, found in starts.items():
-            item_id, pattern, budget = self.items[item]
+            item_id, pattern, budget, _ = self.items[item]
             best, done = (budget + 1, 0), -1
             for start in sorted(found):
                 if start + len(pattern) + budget <= done:
@@ -95,7 +125,7 @@ def finder(items: tuple[tuple[int, str], ...], errors: float) -> LeakFinder:
     return LeakFinder(items, errors)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.1) -> DataFrame:
     """One row per document and benchmark item that it contains: ``doc_id``, ``item_id``, ``distance``, ``start``, ``end``.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.

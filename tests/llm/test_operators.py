@@ -127,6 +127,27 @@ def test_leaks(spark):
     found = leaks.find_leaks(docs(spark, rows), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(1, 1, 0), (2, 1, 1), (None, 1, 0)}
     assert leaks.find_leaks(docs(spark, rows), benchmark.limit(0)).count() == 0
+    reworded = leaks.find_leaks(docs(spark, [(1, f"so {item.replace('circles', 'surrounds')} then", None)]), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.distance) for r in reworded] == [(1, 1, 7)]
+
+
+def test_leak_search_equals_comparing_every_item():
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abe", k=rng.randint(1, 6)))
+    items = tuple((i, " ".join(word() for _ in range(rng.choice([1, 3, 12, 30])))) for i in range(40))
+    n_found = 0
+    for errors in (0.05, 0.1, 0.2):
+        finder = leaks.LeakFinder(items, errors)
+        for _ in range(60):
+            passage = list(rng.choice(items)[1])
+            for _ in range(rng.randint(0, int(errors * len(passage)) + 1)):
+                at = rng.randrange(len(passage))
+                passage[at : at + rng.randint(0, 1)] = rng.choices("abe", k=rng.randint(0, 1))
+            text = leaks.plain(f"{word()} {word()} {''.join(passage)} {word()}")
+            expected = {(i, d) for i, item in items if (d := leaks.best_match(item, text)[0]) <= int(errors * len(item))}
+            assert {(i, d) for i, d, _, _ in finder.find(text)} == expected
+            n_found += len(expected)
+    assert n_found > 100
 
 
 @pytest.fixture(scope="module")
