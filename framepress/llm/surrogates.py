@@ -6,14 +6,18 @@ letters keep their case and script, separators stay, and names keep their title
 and gender. A value always gets the same stand-in, so mentions still agree with
 each other; without the key it cannot be found again.
 
-Two values could draw the same stand-in, or one that is a real value elsewhere in
-the corpus. All distinct values are therefore checked against each other, and
-those that clash draw again until none does. Only these exceptions are joined
+Stand-ins are drawn for units: a value as a whole, but a titled name word by word, so
+that a surname has one stand-in whatever stands before it. Two units could draw the
+same stand-in, or one that is a real value elsewhere in the corpus. All distinct units
+are therefore checked against each other, and those that clash draw again until none
+does; names get longer with each draw, so they never run out. Only these exceptions are joined
 to the documents; all other stand-ins are computed where the text lies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,7 @@ PHONE = r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Mme|Madame|Sra\.|Señora|г-жа"
 MALE = r"Mr\.?|Sir|Herr|Monsieur|Sr\.|Señor|г-н"
 NAME = rf"\b(?:{FEMALE}|{MALE}) \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
+TITLES = rf"^(?:{FEMALE}|{MALE}) "
 ANY = "|".join([EMAIL, SECRET, IP, IBAN, CARD, PHONE, NAME])
 
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -37,6 +42,11 @@ SYLLABLES = {
     "latin": ("ba be da do fa ga ka la lo ma mi na ne ra ro sa".split(), ["lia", "nna"], ["rik", "ton"]),
     "cyrillic": ("ба бе да до фа га ка ла ло ма ми на не ра ро са".split(), ["лия", "нна"], ["рик", "тон"]),
 }
+ENDINGS = "(?:" + "|".join(e for _, female, male in SYLLABLES.values() for e in female + male) + ")$"
+# Goes before a name word where it is a unit; no other unit starts like this.
+NAME_UNIT = "name "
+# From this draw on, addresses get longer: short ones may all be taken.
+LONGER = 4
 
 
 def _byte(digest: Column, place: Column) -> Column:
@@ -58,55 +68,81 @@ def _same_form(value: Column, digest: Column, letters: str = LOWER) -> Column:
     return F.array_join(F.transform(characters, one), "")
 
 
-def _stand_in_name(value: Column, key: Column) -> Column:
-    """A titled name with every given name and the surname replaced, each always by the same one."""
-    title = F.regexp_extract(value, rf"^(?:{FEMALE}|{MALE})", 0)
-    woman = title.rlike(rf"^(?:{FEMALE})$")
-    words = F.split(F.substr(value, F.length(title) + 2), " ")
-
-    def word(w: Column, i: Column) -> Column:
-        digest = F.sha2(F.concat_ws("\x1f", key, w), 256)
+def _name_stem(word: Column, digest: Column, draw: Column) -> Column:
+    """A made-up surname in the script of ``word``, of four syllables and one more for each further draw."""
 
-        def built(script: str) -> Column:
-            syllables, female, male = SYLLABLES[script]
-            table = F.array(*[F.lit(s) for s in syllables])
-            stem = F.concat(*[F.get(table, _byte(digest, F.lit(k)) % len(syllables)) for k in range(4)])
-            ending = lambda ends: F.get(F.array(*[F.lit(e) for e in ends]), _byte(digest, F.lit(9)) % len(ends))
-            given = i < F.size(words) - 1
-            return F.initcap(F.concat(stem, F.when(given & woman, ending(female)).when(given, ending(male)).otherwise(F.lit(""))))
+    def built(script: str) -> Column:
+        table = F.array(*[F.lit(s) for s in SYLLABLES[script][0]])
+        return F.array_join(F.transform(F.sequence(F.lit(0), draw + 3), lambda k: F.get(table, _byte(digest, k) % 16)), "")
 
-        return F.when(w.rlike(r"\p{IsCyrillic}"), built("cyrillic")).otherwise(built("latin"))
+    return F.initcap(F.when(word.rlike(r"\p{IsCyrillic}"), built("cyrillic")).otherwise(built("latin")))
 
-    return F.concat(title, F.lit(" "), F.array_join(F.transform(words, word), " "))
 
-
-def stand_in(value: Column, key: str, draw: Column) -> Column:
-    """The stand-in of a detected value; ``draw`` is 0, or higher after clashes."""
-    salted = F.concat_ws("\x1f", F.lit(key), draw.cast("string"))
-    digest = F.sha2(F.concat_ws("\x1f", salted, value), 256)
+def stand_in(unit: Column, key: str, draw: Column) -> Column:
+    """The stand-in of a unit; ``draw`` is 0, or higher after clashes."""
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), draw.cast("string"), unit), 256)
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: _byte(digest, i).cast("string")), ".")
-    top_level = F.regexp_extract(value, r"\.[^.]+$", 0)
-    stem = F.substr(value, F.lit(1), F.length(value) - F.length(top_level))
+    top_level = F.regexp_extract(unit, r"\.[^.]+$", 0)
+    stem = F.substr(unit, F.lit(1), F.length(unit) - F.length(top_level))
+    more = F.substr(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), F.greatest(draw - (LONGER - 1), F.lit(0)))
     return (
-        F.when(value.contains("@"), F.concat(_same_form(stem, digest), top_level))
-        .when(value.rlike(rf"^(?:{IP})$"), octets)
-        .when(value.rlike(rf"^(?:{SECRET})$"), _same_form(value, digest, "abcdef"))
-        .when(value.rlike(rf"^(?:{FEMALE}|{MALE}) "), _stand_in_name(value, salted))
-        .otherwise(_same_form(value, digest))
+        F.when(unit.startswith(NAME_UNIT), F.concat(F.lit(NAME_UNIT), _name_stem(unit, digest, draw)))
+        .when(unit.contains("@"), F.concat(more, _same_form(stem, digest), top_level))
+        .when(unit.rlike(rf"^(?:{IP})$"), octets)
+        .when(unit.rlike(rf"^(?:{SECRET})$"), _same_form(unit, digest, "abcdef"))
+        .otherwise(_same_form(unit, digest))
     )
 
 
+def _name_words(value: Column) -> Column:
+    """The words after the title of a titled name."""
+    return F.split(F.regexp_replace(value, TITLES, ""), " ")
+
+
+def units(value: Column) -> Column:
+    """What of a detected value gets stand-ins of its own."""
+    return F.when(value.rlike(TITLES), F.transform(_name_words(value), lambda w: F.concat(F.lit(NAME_UNIT), w))).otherwise(F.array(value))
+
+
+def _new_name(value: Column, key: str, swap: Callable[[Column], Column]) -> Column:
+    """The new words of a titled name; given names end as the title's gender asks."""
+    words = _name_words(value)
+
+    def word(w: Column, i: Column) -> Column:
+        pick = _byte(F.sha2(F.concat_ws("\x1f", F.lit(key), w), 256), F.lit(0)) % 2
+
+        def ending(script: str) -> Column:
+            _, female, male = SYLLABLES[script]
+            of = lambda ends: F.get(F.array(*[F.lit(e) for e in ends]), pick)
+            return F.when(value.rlike(rf"^(?:{FEMALE}) "), of(female)).otherwise(of(male))
+
+        given = F.when(w.rlike(r"\p{IsCyrillic}"), ending("cyrillic")).otherwise(ending("latin"))
+        stem = F.substr(swap(F.concat(F.lit(NAME_UNIT), w)), F.lit(len(NAME_UNIT) + 1))
+        return F.concat(stem, F.when(i < F.size(words) - 1, given).otherwise(F.lit("")))
+
+    return F.transform(words, word)
+
+
+def _replaced(value: Column, key: str, swap: Callable[[Column], Column]) -> Column:
+    """A detected value with each unit replaced by what ``swap`` gives for it."""
+    name = F.concat(F.regexp_extract(value, TITLES, 0), F.array_join(_new_name(value, key, swap), " "))
+    return F.when(value.rlike(TITLES), name).otherwise(swap(value))
+
+
 def clashing_draws(values: DataFrame, key: str) -> DataFrame:
-    """``value`` and ``replacement`` of the values whose first stand-in is not theirs alone.
+    """``value`` and ``replacement`` of the units whose first stand-in is not theirs alone.
 
-    ``values`` holds every distinct value. In each round the values whose stand-in
-    equals a real value, or that of a value before them, draw once more.
+    ``values`` holds every distinct unit. In each round the units whose stand-in
+    equals a real one, or that of a unit before them, draw once more. A real name
+    counts without its ending too, as given names get one behind their stand-in.
     """
+    bare = F.when(F.col("value").startswith(NAME_UNIT), F.regexp_replace("value", ENDINGS, "")).otherwise(F.col("value"))
+    real_units = values.select(F.explode(F.array("value", bare)).alias("replacement"))
     book = settled(values.select("value", F.lit(0).alias("draw"), stand_in(F.col("value"), key, F.lit(0)).alias("replacement")), "stand-ins")
     while True:
         owner = book.groupBy("replacement").agg(F.min("value").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
         taken = book.join(owner, "replacement").where("value <> owner").select("value")
-        real = book.join(values.select(F.col("value").alias("replacement")), "replacement", "left_semi").select("value")
+        real = book.join(real_units, "replacement", "left_semi").select("value")
         clashing = settled(taken.unionByName(real).distinct(), "clashing-stand-ins")
         if clashing.isEmpty():
             return book.where("draw > 0").select("value", "replacement")
@@ -125,6 +161,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     mentions = settled(docs.select("doc_id", F.explode(F.array_distinct(found)).alias("value")), "personal-data")
+    mentions = mentions.select("doc_id", F.explode(units(F.col("value"))).alias("value"))
     values = settled(mentions.select("value").distinct(), "distinct-personal-data")
     exceptions = settled(clashing_draws(values, key), "stand-in-exceptions")
     per_doc = (
@@ -134,7 +171,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .select(F.col("doc_id").alias("_id"), "_other")
     )
     per_doc = settled(per_doc, "stand-in-exceptions-by-document")
-    replaced = F.transform("_found", lambda v: F.coalesce(F.try_element_at("_other", v), stand_in(v, key, F.lit(0))))
+    swap = lambda unit: F.coalesce(F.try_element_at("_other", unit), stand_in(unit, key, F.lit(0)))
+    replaced = F.transform("_found", lambda v: _replaced(v, key, swap))
     rebuilt = F.zip_with(F.split("text", ANY, -1), F.concat(replaced, F.array(F.lit(""))), lambda kept, new: F.concat(kept, new))
     return (
         docs.drop("n_replaced", "_found")

@@ -230,6 +230,17 @@ def test_clashing_stand_ins_draw_again(spark):
     assert len(set(final.values())) == len(values) and not set(final.values()) & set(values)
 
 
+def test_names_outnumber_short_stand_ins(spark, monkeypatch):
+    """With two syllables to choose from, only longer names can part so many; a surname stays one across titles."""
+    few = {script: (["ba", "be"] * 8, female, male) for script, (_, female, male) in surrogates.SYLLABLES.items()}
+    monkeypatch.setattr(surrogates, "SYLLABLES", few)
+    names = [f"N{a}{b}" for a in "abcdef" for b in "abcdef"]
+    rows = [(i, f"Mr {name} and Mr John {name}", None) for i, name in enumerate(names)]
+    found = [re.fullmatch(r"Mr (\w+) and Mr (\w+) (\w+)", r.text) for r in surrogates.replace_personal_data(docs(spark, rows), "key").collect()]
+    assert all(m[1] == m[3] for m in found)
+    assert len({m[1] for m in found}) == len(names) and len({m[2] for m in found}) == 1
+
+
 def test_url_rules_and_links(spark):
     link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
     pages = [
