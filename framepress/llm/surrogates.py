@@ -3,7 +3,8 @@
 Every e-mail address, IP address, card or account number, phone number, secret
 and titled name is replaced by another value of its kind: digits stay digits,
 letters keep their case and script, separators stay, and names keep their title
-and gender. A value always gets the same stand-in, so mentions still agree with
+and gender. Where a document names someone with a title, bare mentions of the same
+name words in it are replaced too. A value always gets the same stand-in, so mentions still agree with
 each other; without the key it cannot be found again.
 
 Stand-ins are drawn for units: a value as a whole, but a titled name word by word, so
@@ -28,13 +29,29 @@ SECRET = r"\b[0-9a-fA-F]{32,128}\b"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]?\d)"
 IBAN = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
-PHONE = r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{2,3}[.-]\d{4})(?!\d)"
+# With a country code; (555) 555-1234; 555 555 1234; 06 12 34 56 78; 612 34 56 78; 8 (495) 123-45-67; 020 7946 0958 or 0171/1234567.
+PHONE = r"(?<![\d\p{L}])(?:" + "|".join([
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}",
+    r"(?:1[ .-])?\(\d{3}\) ?\d{3}[ .-]\d{4}",
+    r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"\d{3}[.-]\d{2}[.-]\d{4}",
+    r"0\d(?:[ .-]\d{2}){4}",
+    r"[679]\d{2}(?: \d{2}){3}",
+    r"8[ -]?\(?\d{3}\)?[ -]\d{3}[ -]\d{2}[ -]\d{2}",
+    r"(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{2,5}(?:[ -]\d{2,5})?",
+]) + r")(?!\d)"
+# What a secret is assigned to, up to its first character, and secrets: anything in quotes, or a bare run with a digit.
+SECRET_KEY = r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private|auth|secret)[_-]?key)[\"']?\s?(?::=|=>|=|:)\s?"
+KEYED = SECRET_KEY + r"(?:\"[^\s\"]{6,256}(?=\")|'[^\s']{6,256}(?=')|(?=[^\s\d]{0,64}\d)[\w+/.~=-]{8,256})"
 # Titles that go before a name, by the gender they state.
-FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Mme|Madame|Sra\.|Señora|г-жа"
-MALE = r"Mr\.?|Sir|Herr|Monsieur|Sr\.|Señor|г-н"
-NAME = rf"\b(?:{FEMALE}|{MALE}) \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
-TITLES = rf"^(?:{FEMALE}|{MALE}) "
-ANY = "|".join([EMAIL, SECRET, IP, IBAN, CARD, PHONE, NAME])
+FEMALE = r"Mrs\.?|Ms\.?|Miss|Madam|Lady|Dame|Frau|Mme\.?|Mlle\.?|Madame|Mademoiselle|Sra\.?|Srta\.?|Señora|Señorita|Doña|Dra\.|Doctora|Profesora|г-жа|госпожа|Госпожа"
+MALE = r"Mr\.?|Mister|Sir|Lord|Herrn?|Monsieur|Sr\.?|Señor|г-н|господин|Господин"
+NEUTRAL = r"Dr\.?|Doctor|Doktor|Docteur|Prof\.?|Professor|Professeur|Profesor|Mx\.?|Rev\.?|Reverend|Capt\.?|Captain|Sgt\.?|Lt\.?|Col\.|Gen\.|доктор|Доктор|профессор|Профессор"
+TITLE = f"{FEMALE}|{MALE}|{NEUTRAL}"
+WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)*(?:-\p{Lu}\p{Ll}+)*"
+NAME = rf"(?<![\p{{L}}\p{{N}}])(?:(?:{TITLE}) )+(?:\p{{Lu}}\. ){{0,3}}(?:(?:von|van|der|den|de|del|la|du|di|da|zu) ){{0,3}}{WORD}(?: (?:\p{{Lu}}\. )?{WORD}){{0,2}}"
+TITLES = rf"^(?:(?:{TITLE}) )+"
+ANY = "|".join([KEYED, EMAIL, SECRET, IP, IBAN, CARD, PHONE, NAME])
 
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 # Syllables that stand-in names are made of, by script, and the endings that mark a woman's or a man's given name.
@@ -99,9 +116,20 @@ def _name_words(value: Column) -> Column:
     return F.split(F.regexp_replace(value, TITLES, ""), " ")
 
 
+def _is_name(word: Column) -> Column:
+    """Whether a word of a titled name is a name, not an initial or a particle."""
+    return word.rlike(rf"^{WORD}$")
+
+
+def _key_part(value: Column) -> Column:
+    """What stands before the secret in a value found by its key; empty for others."""
+    return F.regexp_extract(value, rf"^{SECRET_KEY}[\"']?", 0)
+
+
 def units(value: Column) -> Column:
     """What of a detected value gets stand-ins of its own."""
-    return F.when(value.rlike(TITLES), F.transform(_name_words(value), lambda w: F.concat(F.lit(NAME_UNIT), w))).otherwise(F.array(value))
+    names = F.transform(F.filter(_name_words(value), _is_name), lambda w: F.concat(F.lit(NAME_UNIT), w))
+    return F.when(value.rlike(TITLES), names).otherwise(F.array(F.substr(value, F.length(_key_part(value)) + 1)))
 
 
 def _new_name(value: Column, key: str, swap: Callable[[Column], Column]) -> Column:
@@ -114,11 +142,14 @@ def _new_name(value: Column, key: str, swap: Callable[[Column], Column]) -> Colu
         def ending(script: str) -> Column:
             _, female, male = SYLLABLES[script]
             of = lambda ends: F.get(F.array(*[F.lit(e) for e in ends]), pick)
-            return F.when(value.rlike(rf"^(?:{FEMALE}) "), of(female)).otherwise(of(male))
+            stated = lambda titles: F.regexp_extract(value, TITLES, 0).rlike(rf"(?:^| )(?:{titles}) ")
+            return F.when(stated(FEMALE), of(female)).when(stated(MALE), of(male)).otherwise(F.lit(""))
 
         given = F.when(w.rlike(r"\p{IsCyrillic}"), ending("cyrillic")).otherwise(ending("latin"))
         stem = F.substr(swap(F.concat(F.lit(NAME_UNIT), w)), F.lit(len(NAME_UNIT) + 1))
-        return F.concat(stem, F.when(i < F.size(words) - 1, given).otherwise(F.lit("")))
+        name = F.concat(stem, F.when(i < F.size(words) - 1, given).otherwise(F.lit("")))
+        initial = _same_form(w, F.sha2(F.concat_ws("\x1f", F.lit(key), w), 256))
+        return F.when(_is_name(w), name).when(w.endswith("."), initial).otherwise(w)
 
     return F.transform(words, word)
 
@@ -126,7 +157,14 @@ def _new_name(value: Column, key: str, swap: Callable[[Column], Column]) -> Colu
 def _replaced(value: Column, key: str, swap: Callable[[Column], Column]) -> Column:
     """A detected value with each unit replaced by what ``swap`` gives for it."""
     name = F.concat(F.regexp_extract(value, TITLES, 0), F.array_join(_new_name(value, key, swap), " "))
-    return F.when(value.rlike(TITLES), name).otherwise(swap(value))
+    before = _key_part(value)
+    return F.when(value.rlike(TITLES), name).otherwise(F.concat(before, swap(F.substr(value, F.length(before) + 1))))
+
+
+def _known_names(found: Column, key: str, swap: Callable[[Column], Column]) -> Column:
+    """``old`` and ``new`` of each name word in the titled names among ``found``."""
+    pairs = lambda v: F.zip_with(_name_words(v), _new_name(v, key, swap), lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    return F.filter(F.flatten(F.transform(F.filter(found, lambda v: v.rlike(TITLES)), pairs)), lambda p: _is_name(p["old"]))
 
 
 def clashing_draws(values: DataFrame, key: str) -> DataFrame:
@@ -156,7 +194,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with stand-ins in ``text`` and their number in ``n_replaced``.
 
     Null texts stay null and count 0. All columns pass through, but for one named
-    ``n_replaced``. Repeated rows and ids are treated alike; a null ``doc_id`` is
+    ``n_replaced``. Names that no title goes before anywhere in the document stay. Repeated rows and ids are treated alike; a null ``doc_id`` is
     an id like any other here.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
@@ -172,13 +210,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
     per_doc = settled(per_doc, "stand-in-exceptions-by-document")
     swap = lambda unit: F.coalesce(F.try_element_at("_other", unit), stand_in(unit, key, F.lit(0)))
-    replaced = F.transform("_found", lambda v: _replaced(v, key, swap))
-    rebuilt = F.zip_with(F.split("text", ANY, -1), F.concat(replaced, F.array(F.lit(""))), lambda kept, new: F.concat(kept, new))
+    bare = F.array_join(F.sort_array(F.array_distinct("_names.old"), asc=False), "|")
+    pattern = F.when(F.size("_names") > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), bare, F.lit(r")(?![\p{L}\p{N}])"))).otherwise(F.lit(ANY))
+    known = lambda v: F.get(F.filter("_names", lambda p: p["old"] == v), F.lit(0))["new"]
+    replaced = F.transform("_found", lambda v: F.coalesce(known(v), _replaced(v, key, swap)))
+    rebuilt = F.zip_with(F.split("text", F.col("_pattern"), -1), F.concat(replaced, F.array(F.lit(""))), lambda kept, new: F.concat(kept, new))
     return (
-        docs.drop("n_replaced", "_found")
+        docs.drop("n_replaced", "_found", "_names", "_pattern")
         .join(small_side(per_doc), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
         .withColumn("_found", found)
+        .withColumn("_names", _known_names(F.col("_found"), key, swap))
+        .withColumn("_pattern", pattern)
+        .withColumn("_found", F.when(F.size("_names") > 0, F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))).otherwise(F.col("_found")))
         .withColumn("n_replaced", F.coalesce(F.size("_found"), F.lit(0)))
         .withColumn("text", F.when(F.col("n_replaced") > 0, F.array_join(rebuilt, "")).otherwise(F.col("text")))
-        .drop("_found", "_id", "_other")
+        .drop("_found", "_names", "_pattern", "_id", "_other")
     )

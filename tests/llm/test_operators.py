@@ -230,6 +230,24 @@ def test_clashing_stand_ins_draw_again(spark):
     assert len(set(final.values())) == len(values) and not set(final.values()) & set(values)
 
 
+def test_more_forms_and_bare_names(spark):
+    """The names, numbers and secrets are made up for the test."""
+    rows = [
+        (1, "Dr. Jane Doe met Mr Smith. Later Smith left, and Jane's friend Herr Dr. von Berg-Tal called J. Smithson.", None),
+        (2, "Call 06 12 34 56 78, 555 123 4567, 020 7946 0958 or 0171/1234567 by 05/2020, 12 000 000 times.", None),
+        (3, """token = "zQ9-xw_Lm!pR" api_key: 'plainwords' password=hunter2hunter2 password: required""", None),
+        (4, "Smith and Jane without titles", None),
+    ]
+    text = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs(spark, rows), "key").collect()}
+    names = re.fullmatch(r"Dr\. (\w+) (\w+) met Mr (\w+)\. Later (\w+) left, and (\w+)'s friend Herr Dr\. von (\w+) called J\. Smithson\.", text[1])
+    assert names and names[3] == names[4] != "Smith" and names[1] == names[5] != "Jane" and names[2] != "Doe"
+    form = r"Call \d\d \d\d \d\d \d\d \d\d, \d{3} \d{3} \d{4}, \d{3} \d{4} \d{4} or \d{4}/\d{7} by 05/2020, 12 000 000 times\."
+    assert re.fullmatch(form, text[2]) and not any(n in text[2] for n in ("06 12", "555 123", "7946", "1234567"))
+    secrets = re.fullmatch(r"""token = "(\S+)" api_key: '(\w+)' password=(\w+) password: required""", text[3])
+    assert secrets and not {"zQ9-xw_Lm!pR", "plainwords", "hunter2hunter2"} & set(secrets.groups())
+    assert text[4] == rows[3][1]
+
+
 def test_names_outnumber_short_stand_ins(spark, monkeypatch):
     """With two syllables to choose from, only longer names can part so many; a surname stays one across titles."""
     few = {script: (["ba", "be"] * 8, female, male) for script, (_, female, male) in surrogates.SYLLABLES.items()}
