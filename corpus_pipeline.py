@@ -17,6 +17,11 @@ from framepress.llm.common import settled, small_side
 from framepress.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a number ``_row`` of each row's own, as ids may be missing or repeated."""
+    return settled(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity; the labels of ``folder`` teach the score."""
     weights = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
@@ -34,10 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any benchmark item; rows without an id cannot be told apart and go if one of them has an item."""
-    found = settled(leaks.find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaking-documents")
-    found = small_side(found.withColumnRenamed("doc_id", "_leaking"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_leaking")), "left_anti").select(docs.columns)
+    """Documents without any benchmark item, whatever their ids."""
+    rows = numbered(docs)
+    found = leaks.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    found = settled(found.select(F.col("doc_id").alias("_row")).distinct(), "leaking-documents")
+    return rows.join(small_side(found), "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
