@@ -29,13 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar ones: the one with the smallest id.
+    """One row of each group of similar documents: the one with the smallest id, and of several or none the first.
 
-    Rows without an id, or without words, are not compared and stay.
+    Rows without words are not compared and stay.
     """
-    groups = near_copies.linked_documents(docs)
-    extra = settled(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(small_side(extra), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    groups = near_copies.linked_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    others = settled(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"), "component_id"), "near-copies")
+    members = others.unionByName(others.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    members = settled(rows.select("_row", "doc_id").join(small_side(members), "_row"), "near-copy-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    extra = settled(members.select("_row").join(kept, "_row", "left_anti"), "extra-near-copies")
+    return rows.join(small_side(extra), "_row", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

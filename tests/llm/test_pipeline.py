@@ -10,3 +10,10 @@ def test_only_leaking_documents_go(spark, scratch):
     rows = [(None, f"so {ITEM}"), (None, "clean"), (None, None), (7, ITEM), (7, "also clean"), (8, "clean")]
     kept = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (1, 2, 4, 5)], key=str)
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, scratch):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(9, a), (3, a), (3, a), (3, b), (None, b), (None, c), (None, c), (None, None), (None, "")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, a), (3, b), (None, c), (None, None), (None, "")], key=str)
