@@ -41,7 +41,7 @@ PHONE = r"(?<![\d\p{L}])(?:" + "|".join([
     r"(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{2,5}(?:[ -]\d{2,5})?",
 ]) + r")(?!\d)"
 # What a secret is assigned to, up to its first character, and secrets: anything in quotes, or a bare run with a digit.
-SECRET_KEY = r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private|auth|secret)[_-]?key)[\"']?\s?(?::=|=>|=|:)\s?"
+SECRET_KEY = r"(?=[aApPsStT])(?i:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private|auth|secret)[_-]?key)[\"']?\s?(?::=|=>|=|:)\s?"
 KEYED = SECRET_KEY + r"(?:\"[^\s\"]{6,256}(?=\")|'[^\s']{6,256}(?=')|(?=[^\s\d]{0,64}\d)[\w+/.~=-]{8,256})"
 # Titles that go before a name, by the gender they state.
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Madam|Lady|Dame|Frau|Mme\.?|Mlle\.?|Madame|Mademoiselle|Sra\.?|Srta\.?|Señora|Señorita|Doña|Dra\.|Doctora|Profesora|г-жа|госпожа|Госпожа"
