@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framepress.llm.common import settled
+from framepress.llm.common import settled, small_side
+from framepress.operators.ranking import global_row_number
 
 START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = {"system": SYSTEM, "user": USER, "assistant": ASSISTANT}
@@ -100,6 +101,26 @@ def turn_place() -> Column:
     return F.coalesce(F.col("turn").cast("long"), F.lit(2**40) + F.pmod(F.xxhash64("text", "role"), F.lit(2**20)))
 
 
+def cut_stretches(turns: DataFrame) -> DataFrame:
+    """Distinct ``turns`` with ``stretch``: 0, 1, ... for each ``STRETCH`` turns of a conversation in order.
+
+    Only long conversations are ranked, all in one range-partitioned order, so that
+    no task holds a whole one, whatever numbers its turns have.
+    """
+    long = settled(turns.groupBy(F.col("conv_id").alias("long")).count().where(F.col("count") > STRETCH).select("long"), "long-chats")
+    n_long = long.count()
+    distinct = lambda df: df.dropDuplicates(["conv_id", "place", "role", "text"])
+    if not n_long:
+        return distinct(turns).withColumn("stretch", F.lit(0).cast("long"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long"))
+    short = distinct(turns.join(small_side(long, n_long), is_long, "left_anti")).withColumn("stretch", F.lit(0).cast("long"))
+    rest = distinct(turns.join(small_side(long, n_long), is_long, "left_semi")).withColumn("unnamed", F.col("role").isNull())
+    ranked = global_row_number(rest, ["conv_id", "place", "unnamed", "role", "text"])
+    first = ranked.groupBy(F.col("conv_id").alias("long")).agg(F.min("rank").alias("first"))
+    ranked = ranked.join(small_side(first, n_long), is_long).withColumn("stretch", F.floor((F.col("rank") - F.col("first")) / STRETCH))
+    return short.unionByName(ranked.select(short.columns))
+
+
 def repair_chats(conversations: DataFrame) -> DataFrame:
     """Every conversation of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``) as legal chat text.
 
@@ -107,13 +128,12 @@ def repair_chats(conversations: DataFrame) -> DataFrame:
     others with the same number follow by role and text. A null text is empty.
     Returns ``conv_id``, ``part``, ``n_parts``, ``chat`` and the numbers of turns
     ``merged``, ``relabelled`` and ``inserted``. A conversation is one row, but one
-    whose turn numbers span more than ``STRETCH`` comes in parts, which read on in
+    of more than ``STRETCH`` turns comes in parts, which read on in
     order. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
     """
     turns = conversations.select("conv_id", turn_place().alias("place"), "role", F.coalesce("text", F.lit("")).alias("text"))
-    turns = turns.withColumn("stretch", F.floor(F.col("place") / STRETCH)).dropDuplicates(["conv_id", "stretch", "place", "role", "text"])
     turn = F.struct("place", F.col("role").isNull().alias("unnamed"), "role", "text")
-    grouped = turns.groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    grouped = cut_stretches(turns).groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     stretches = settled(grouped.select("conv_id", "stretch", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts")), "chat-stretches")
 
     @F.pandas_udf("array<double>")

@@ -326,6 +326,18 @@ def test_repaired_chats(spark):
     assert found[None].chat.count("<|end|>") == 2
 
 
+def test_many_turns_with_few_numbers_come_in_parts(spark, monkeypatch):
+    """Chats without an id share the numbers 0 to 7; the turns are made up for the test."""
+    monkeypatch.setattr(chat_repair, "STRETCH", 32)
+    rows = [(None, i % 8, ["user", "assistant"][i % 2], f"t{i:03}") for i in range(200)] + [(5, 0, "user", "q"), (5, 900, "assistant", "a")]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = chat_repair.repair_chats(table).orderBy("part").collect()
+    turns = [re.findall(r"t\d+", r.chat) for r in found if r.conv_id is None]
+    assert [len(t) for t in turns] == [32] * 6 + [8]
+    assert sum(turns, []) == [t for _, _, _, t in sorted(rows[:200], key=lambda r: r[1:])]
+    assert [(r.part, r.n_parts) for r in found if r.conv_id == 5] == [(0, 1)]
+
+
 def test_long_conversation_in_parts_equals_one_solution(spark, monkeypatch):
     rng = random.Random(11)
     rows = [(1, i, rng.choice(["user", "assistant", "what"]), f"t{i}") for i in range(300)]
