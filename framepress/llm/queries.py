@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framepress.llm import chat_repair, exact_copies, leaks, mixing, near_copies, surrogates, token_store, tokenizing, toxicity, url_trust
+from framepress.llm import alignment, chat_repair, exact_copies, leaks, mixing, near_copies, ranking, secret_scan, surrogates, token_store, tokenizing, toxicity, url_trust
 from framepress.sources.tables import read_table
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -64,3 +64,27 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation in a legal order of turns, as chat text."""
     return chat_repair.repair_chats(read_table(spark, folder, "conversations"))
+
+
+def tokens_aligned(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common their pairs are."""
+    definition = tokenizing.read_definition(tokenizing.default_tokenizer("byte_bpe_50k.json"))
+    with open(tokenizing.default_tokenizer("piece_bpe_32k.model"), "rb") as model:
+        return alignment.align_tokens(read_table(spark, folder, "documents"), definition, model.read())
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets: numbers by form, a checksum of the plain forms, and all places."""
+    words = secret_scan.common_words(tokenizing.default_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"), words)
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.FORMS))
+    return found.select(
+        "doc_id", *(number(k) for k in secret_scan.FORMS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
+
+
+def documents_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, weighing rare words more."""
+    return ranking.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
