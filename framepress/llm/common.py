@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framepress.session import new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SMALL_ROWS = 50_000
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -24,6 +28,20 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Python steps that run within it get at most ``BATCH_ROWS`` rows at a time.
+
+    Whole texts can be long, and a batch is held in memory on both sides.
+    """
+    before = int(spark.conf.get(BATCH_SETTING))
+    spark.conf.set(BATCH_SETTING, min(before, BATCH_ROWS) if before > 0 else BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def settled(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
@@ -31,7 +49,8 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     executors are lost, and values such as row ids no longer change.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framepress.llm import tokenizing
+from framepress.llm.common import small_batches
 from framepress.session import new_run_dir
 
 MAGIC = b"TOKENS01"
@@ -108,15 +109,20 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, dictionary_docs:
     ``end_id`` closes each document; a null text is an empty one. Documents lie in
     ascending ``doc_id`` order, null ids first; rows that repeat an id keep a place
     each, in any order. Other columns are ignored. An empty table gives a folder
-    without shards. The dictionary is trained on ``dictionary_docs`` documents.
+    without shards. The dictionary is trained on ``dictionary_docs`` documents, drawn by a hash of their text.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "tokens")
-    encode = tokenizing.encoder(definition).encode
     id_bytes = 2 if max(tokenizing.encoder(definition).tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else 4
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    trained = [np.frombuffer(encode(r.text), "<u4").astype(f"<u{id_bytes}").tobytes() for r in texts.limit(dictionary_docs).collect()]
-    dictionary = train_dictionary(trained)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("_hash", F.xxhash64("text"))
+
+    def serialize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = tokenizing.encoder(definition).encode
+        for batch in batches:
+            yield pd.DataFrame({"ids": [np.frombuffer(encode(t), "<u4").astype(f"<u{id_bytes}").tobytes() for t in batch["text"]]})
+
+    sample = texts.orderBy("_hash").limit(dictionary_docs).select("text").mapInPandas(serialize, "ids binary")
+    dictionary = train_dictionary([bytes(r.ids) for r in sample.collect()])
     end = np.array([end_id], "<u4")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,9 +143,11 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, dictionary_docs:
 
     columns = ["part", "place", "uri", "docs", "tokens"]
     make_folder(folder)
-    ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The hash spreads rows that share an id or have none.
+    ordered = texts.repartitionByRange("doc_id", "_hash").sortWithinPartitions("doc_id", "_hash").drop("_hash")
     written = ordered.mapInPandas(write, "part int, place int, uri string, docs long, tokens long")
-    written.write.parquet(f"{folder}/written")
+    with small_batches(spark):
+        written.write.parquet(f"{folder}/written")
     before = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)
     shards = spark.read.parquet(f"{folder}/written").withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
     shards.withColumn("dictionary", F.lit(bytearray(dictionary))).write.parquet(f"{folder}/shards")
