@@ -13,7 +13,8 @@ import regex
 PIECE = regex.compile(r"\p{White_Space}*+\P{White_Space}++|\p{White_Space}++")
 # How byte-level definitions without a pattern of their own split a text.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 200_000
+# Words are remembered rather than pieces, as a word also comes with other characters around it.
+WORDS_REMEMBERED, PIECES_REMEMBERED = 200_000, 50_000
 LONGEST_REMEMBERED = 64
 
 
@@ -29,14 +30,14 @@ def default_tokenizer(name: str) -> str:
 
 
 class Remembered(dict):
-    """``make(key)``, kept for the first ``REMEMBERED`` short keys; frequent keys come early."""
+    """``make(key)``, kept for the first ``most`` short keys; frequent keys come early."""
 
-    def __init__(self, make):
-        self.make = make
+    def __init__(self, make, most: int):
+        self.make, self.most = make, most
 
     def __missing__(self, key: str) -> bytes:
         value = self.make(key)
-        if len(self) < REMEMBERED and len(key) <= LONGEST_REMEMBERED:
+        if len(self) < self.most and len(key) <= LONGEST_REMEMBERED:
             self[key] = value
         return value
 
@@ -60,8 +61,8 @@ class PieceEncoder:
         self.special_start = os.path.commonprefix([t.content for t in self.tokenizer.get_added_tokens_decoder().values()])
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.lowers = self.normalizer is not None and self.normalizer.normalize_str("A") == "a"
-        self.words = Remembered(self._word)
-        self.pieces = Remembered(self._piece)
+        self.words = Remembered(self._word, WORDS_REMEMBERED)
+        self.pieces = Remembered(self._piece, PIECES_REMEMBERED)
         self.white_counts = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
 
     def _word(self, word: str) -> bytes:
