@@ -52,6 +52,10 @@ def audio_path(root: str, video_id: Column) -> Column:
     return F.concat(work_dir(root, video_id), F.lit(f"/{AUDIO_DIR}/{AUDIO_FILE}"))
 
 
+def image_dir(root: str, video_id: Column) -> Column:
+    return F.concat(work_dir(root, video_id), F.lit(f"/{IMAGE_DIR}"))
+
+
 def result_file(root: str, video_id: Column, name: str) -> Column:
     return F.concat(work_dir(root, video_id), F.lit(f"/{RESULT_DIR}/{name}"))
 

@@ -70,6 +70,8 @@ def submitted_members(
     row with a null ``member_index``.
     """
     submitted = batches.where(F.col("status").isin(*statuses))
+    # Polls of other operations, nearly all of a long history, are left out before anything is grouped.
+    polls = polls.join(submitted.select("operation_name"), "operation_name", "left_semi")
     states = latest_snapshots(polls, with_results=False).select(
         "operation_name",
         operation_state(F.col("error"), F.col("done")).alias("state"),
@@ -130,6 +132,25 @@ def submitted_members(
     )
 
 
+def hold_for_files(members: DataFrame, files: DataFrame) -> DataFrame:
+    """``members`` (of ``submitted_members``), where batches with a result file that has not arrived stay submitted.
+
+    A done member whose stored file is not in ``files`` becomes ``waiting_file``, with
+    an error that names the file; all other members of its batch become ``held``.
+    """
+    here = files.select("result_uri", F.lit(True).alias("_here")).distinct()
+    needs = (F.col("outcome") == "done") & F.col("source").isin("stored", "legacy_stored")
+    m = members.join(here, "result_uri", "left").withColumn("_waits", F.coalesce(needs & F.col("_here").isNull(), F.lit(False)))
+    m = m.withColumn("_held", F.max("_waits").over(Window.partitionBy("batch_id")))
+    waiting = F.concat(F.lit("Result file "), F.col("result_uri"), F.lit(" has not arrived."))
+    changes = {
+        "outcome": F.when(F.col("_waits"), "waiting_file").when(F.col("_held"), "held").otherwise(F.col("outcome")),
+        "error": F.when(F.col("_waits"), waiting).when(~F.col("_held"), F.col("error")),
+        "new_batch_status": F.when(F.col("_held"), "submitted").otherwise(F.col("new_batch_status")),
+    }
+    return m.select(*[changes.get(c, F.col(c)).alias(c) for c in members.columns])
+
+
 def reconcile_results(batches: DataFrame, polls: DataFrame, videos: DataFrame) -> DataFrame:
     """Members of submitted batches whose operation finished without error, each classed."""
     m = submitted_members(batches, polls, videos)
@@ -138,16 +159,12 @@ def reconcile_results(batches: DataFrame, polls: DataFrame, videos: DataFrame) -
 
 def batch_failure_cascade(batches: DataFrame, polls: DataFrame, videos: DataFrame) -> DataFrame:
     """Videos of submitted batches whose operation failed, not already done, with the error."""
-    snaps = latest_snapshots(polls, with_results=False)
+    submitted = batches.where(F.col("status") == "submitted").select("batch_id", "operation_name")
+    snaps = latest_snapshots(polls.join(submitted, "operation_name", "left_semi"), with_results=False)
     failed_ops = snaps.where(operation_state(F.col("error"), F.col("done")) == "failed").select(
         "operation_name", error_text(F.col("error")).alias("error")
     )
-    failed = (
-        batches.where(F.col("status") == "submitted")
-        .select("batch_id", "operation_name")
-        .join(failed_ops, "operation_name")
-        .select(F.col("batch_id").alias("transcription_batch_id"), "error")
-    )
+    failed = submitted.join(failed_ops, "operation_name").select(F.col("batch_id").alias("transcription_batch_id"), "error")
     v = videos.where(F.col("transcription_status") != "done").select("video_id", "transcription_batch_id")
     return v.join(failed, "transcription_batch_id").select(
         "video_id", F.col("transcription_batch_id").alias("batch_id"), "error"
@@ -324,11 +341,11 @@ def merge_poll_videos(videos: DataFrame, events: DataFrame, output_root: str, ru
 
 def merge_poll_batches(batches: DataFrame, members: DataFrame, run_time: Column) -> DataFrame:
     """The batch table after a poll pass: failed operations fail, reconciled batches are done,
-    batches with a membership error stay submitted with the error recorded."""
+    batches with a membership error or a missing result file stay submitted with the error recorded."""
     per_batch = members.groupBy("batch_id").agg(
         F.first("new_batch_status").alias("new_status"),
         F.first("state").alias("state"),
-        F.min_by("error", F.when(F.col("outcome") == "membership_error", F.col("member_index"))).alias("m_error"),
+        F.min_by("error", F.when(F.col("outcome").isin("membership_error", "waiting_file"), F.col("member_index"))).alias("m_error"),
         F.max(F.when(F.col("outcome") == "operation_failed", F.col("error"))).alias("op_error"),
     )
     b = batches.join(per_batch, "batch_id", "left")

@@ -21,7 +21,7 @@ from framepress.functions.text import (
     title_counts,
     title_ratio,
 )
-from framepress.schemas import MANIFEST_COLUMNS, MAX_DURATION_MINUTES, MAX_NON_LATIN_TITLE_RATIO, SEED_COUNTERS
+from framepress.schemas import MANIFEST_COLUMNS, MAX_DURATION_MINUTES, MAX_NON_LATIN_TITLE_RATIO, SEED_COUNTERS, STAGES, VIDEO_COLUMNS
 from framepress.sources.manifest_csv import ManifestError
 
 FLAG_COLUMNS = ["is_downloaded", "has_heatmap"]
@@ -180,6 +180,46 @@ def manifest_violations(rows: DataFrame) -> DataFrame:
     return blank.unionByName(found)
 
 
+def seed_quarantine(rows: DataFrame) -> DataFrame:
+    """The ids that a lenient seeding run sets aside: ``reason``, the first that applies, and ``n_rows`` of the id.
+
+    All rows with a blank id are one, with ``video_id`` ''. A path or flag conflicts
+    when an id's rows hold more than one stripped text; a flag is unknown when a text is no flag word.
+    """
+    differ = lambda c: F.min(f"{c}_s") != F.max(f"{c}_s")
+    reasons = F.when(F.col("video_id") == "", "blank_id").when(differ("path"), "path_conflict")
+    for c in FLAG_COLUMNS:
+        reasons = reasons.when(differ(c), f"{c}_conflict").when(F.bool_or(~is_known_flag(F.col(f"{c}_s"))), f"{c}_unknown")
+    found = prepared_rows(rows, with_titles=False).groupBy("video_id").agg(reasons.alias("reason"), F.count(F.lit(1)).alias("n_rows"))
+    return found.where(F.col("reason").isNotNull())
+
+
+STATUSES = [f"{stage}_status" for stage in STAGES]
+
+
+def refresh_videos(videos: DataFrame, seeds: DataFrame, run_time: Column) -> DataFrame:
+    """A running status table brought up to a newer manifest: its 31 columns and ``change`` per video.
+
+    ``added`` videos are seeds that the table lacks. ``released`` ones waited for their
+    source in all three stages and take the statuses of their seed. All others are
+    ``kept``. Facts about the source come from the seed where there is one; attempts,
+    times, outputs and errors stay. ``updated_at`` changes only with a value.
+    """
+    source = [c for c in SEED_COLUMNS if c not in ("video_id", *STATUSES)]
+    new = seeds.select("video_id", F.lit(True).alias("_seeded"), *[F.col(c).alias(f"_new_{c}") for c in SEED_COLUMNS[1:]])
+    v = videos.withColumn("_known", F.lit(True)).join(new, "video_id", "full")
+    waits = lambda prefix: F.array(*[F.col(prefix + c) for c in STATUSES]) == F.array(*[F.lit("waiting_source")] * len(STATUSES))
+    released = F.col("_seeded") & waits("") & ~waits("_new_")
+    v = v.withColumn("change", F.when(F.col("_known").isNull(), "added").when(released, "released").otherwise("kept"))
+    moved = ~F.struct(*source).eqNullSafe(F.struct(*[F.col(f"_new_{c}").alias(c) for c in source]))
+    values = {c: F.when(F.col("_seeded"), F.col(f"_new_{c}")).otherwise(F.col(c)) for c in source}
+    values |= {c: F.when(F.col("change") == "kept", F.col(c)).otherwise(F.col(f"_new_{c}")) for c in STATUSES}
+    values |= {f"{s}_attempts": F.coalesce(F.col(f"{s}_attempts"), F.lit(0)) for s in STAGES}
+    values["created_at"] = F.coalesce(F.col("created_at"), run_time)
+    values["updated_at"] = F.when((F.col("change") != "kept") | (F.col("_seeded") & moved), run_time).otherwise(F.col("updated_at"))
+    return v.select(*[values.get(c, F.col(c)).alias(c) for c in VIDEO_COLUMNS], "change")
+
+
 def parse_flags_table(rows: DataFrame) -> DataFrame:
     """Each distinct (flag column, raw text) with its boolean reading, null when unknown."""
     scan = manifest_scan(rows)

@@ -7,12 +7,15 @@ listing after a limit broadcast only the limited side, whose size is the limit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framepress.functions.errors import ascii_lower
+from framepress.functions.paths import audio_path, image_dir
+from framepress.functions.text import strip_ws
 from framepress.functions.times import minutes_between, utc_date
+from framepress.operators.status import artifact_inventory
 from framepress.schemas import BATCH_STATUSES, STAGE_STATUSES, STAGES
 
 VIDEO_NOT_NULL = [
@@ -368,3 +371,59 @@ def attempts_histogram(videos: DataFrame) -> DataFrame:
     return long.groupBy("stage", bucket.alias("attempts")).agg(
         F.count(F.lit(1)).alias("videos"), F.count_if(F.col("status") == "failed").alias("failed_now")
     )
+
+
+def analysis_handoff(videos: DataFrame, files: DataFrame, analyzed: DataFrame, root: str) -> DataFrame:
+    """Per downstream analysis and fully prepared video that it has not seen: the paths it needs.
+
+    A video is ready when all its stages are done and its audio, frames and a
+    transcript with text are on disk. Each ready video carries the analyses that have
+    seen it, and only the missing ones become rows, so work done forms no pairs. The list of
+    analyses is one row for all videos.
+    """
+    inventory = artifact_inventory(videos, files, root, keep=[*[f"{s}_status" for s in STAGES], "transcript_path"])
+    done = F.lit(True)
+    for s in STAGES:
+        done = done & (F.col(f"{s}_status") == "done")
+    ready = inventory.where(done & F.col("audio_exists") & (F.col("n_frames") > 0) & F.col("transcript_exists") & ~F.col("transcript_blank"))
+    seen = analyzed.select(strip_ws(F.col("video_id")).alias("video_id"), "analysis")
+    per_video = seen.groupBy("video_id").agg(F.collect_set("analysis").alias("seen"))
+    every = analyzed.agg(F.collect_set("analysis").alias("analyses"))
+    left = F.array_except("analyses", F.coalesce("seen", F.array().cast("array<string>")))
+    return ready.join(per_video, "video_id", "left").crossJoin(F.broadcast(every)).select(
+        F.explode(left).alias("analysis"), "video_id", audio_path(root, F.col("video_id")).alias("audio_path"),
+        image_dir(root, F.col("video_id")).alias("image_dir"), "n_frames", "transcript_path",
+    )
+
+
+def video_timeline(videos: DataFrame, batches: DataFrame, polls: DataFrame, outcomes: DataFrame, analyzed: DataFrame) -> DataFrame:
+    """Every dated event of each video in order: ``step`` from 1, ``at``, ``event`` and minutes since the step before.
+
+    Events are seeding, the start and end of each stage (of the status table and of
+    single runs), submission and answer of its recognition batch, and analyses.
+    """
+    event = lambda at, name: F.struct(at.alias("at"), name.alias("event"))
+    own = [event(F.col("created_at"), F.lit("added"))]
+    for s in STAGES:
+        ended = F.when(F.col(f"{s}_status") == "failed", f"{s}_failed").otherwise(f"{s}_finished")
+        own += [event(F.col(f"{s}_started_at"), F.lit(f"{s}_started")), event(F.col(f"{s}_finished_at"), ended)]
+    answered = polls.where(F.col("done")).groupBy("operation_name").agg(F.min("polled_at").alias("answered_at"))
+    asked = batches.select(F.col("batch_id").alias("transcription_batch_id"), "operation_name", "submitted_at").join(answered, "operation_name", "left")
+    in_batch = videos.select("video_id", "transcription_batch_id").join(asked, "transcription_batch_id")
+    stage = F.col("stage")
+    ended = F.when(~F.col("ok"), F.concat(stage, F.lit("_failed"))).otherwise(F.concat(stage, F.lit("_finished")))
+    runs = F.array(event(F.col("started_at"), F.concat(stage, F.lit("_started"))), event(F.col("finished_at"), ended))
+    seen = event(F.col("analyzed_at"), F.concat(F.lit("analysed:"), F.col("analysis")))
+    others = (
+        outcomes.select("video_id", F.inline(runs))
+        .unionByName(analyzed.select(strip_ws(F.col("video_id")).alias("video_id"), F.inline(F.array(seen))))
+        .join(videos.select("video_id"), "video_id", "left_semi")
+    )
+    sent = F.array(event(F.col("submitted_at"), F.lit("submitted")), event(F.col("answered_at"), F.lit("answered")))
+    events = videos.select("video_id", F.inline(F.array(*own))).unionByName(in_batch.select("video_id", F.inline(sent))).unionByName(others)
+    events = events.where(F.col("at").isNotNull() & F.col("event").isNotNull()).distinct()
+    in_order = Window.partitionBy("video_id").orderBy("at", "event")
+    return events.select(
+        "video_id", F.row_number().over(in_order).cast("long").alias("step"), "at", "event",
+        minutes_between(F.col("at"), F.lag("at").over(in_order)).alias("minutes_since"),
+    )

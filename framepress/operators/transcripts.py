@@ -50,6 +50,7 @@ def _normalize(results: Column, offset) -> Column:
                 w["word"].alias("word"),
                 offset(w["start_offset"]).alias("onset"),
                 offset(w["end_offset"]).alias("offset"),
+                w["start_offset"].isNotNull().alias("has_onset"),
             ),
         )
         return F.struct(
@@ -122,6 +123,25 @@ def word_panel(files: DataFrame, keys: Sequence[str], norm_col: str = "norm") ->
     )
 
 
+def with_sentence_ids(words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``words`` with the number of the sentence each one is in, from 1 per file; null after the last closed sentence."""
+    closes = _last_char_in(F.col("text"), SENTENCE_END_CHARS).cast("int")
+    before = Window.partitionBy(*keys).orderBy("word_index").rowsBetween(Window.unboundedPreceding, -1)
+    number = (F.coalesce(F.sum("_closes").over(before), F.lit(0)) + 1).cast("long")
+    numbered = words.withColumn("_closes", closes).withColumn("_number", number).withColumn("_closed", F.sum("_closes").over(Window.partitionBy(*keys)))
+    return numbered.withColumn("sentence_id", F.when(F.col("_number") <= F.col("_closed"), F.col("_number"))).drop("_closes", "_number", "_closed")
+
+
+def sentence_count(norm: Column) -> Column:
+    """How many sentences of a normalised file are closed, counted in place."""
+    return F.size(F.filter(file_words(norm), lambda w: _last_char_in(w["word"], SENTENCE_END_CHARS))).cast("long")
+
+
+def arrived_files(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """All result files, ``late`` ones only where ``stored`` has none of that URI."""
+    return stored.unionByName(late.join(stored.select("result_uri"), "result_uri", "left_anti").select(stored.columns))
+
+
 def sentence_panel(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Words cut into sentences after a final '.', '!' or '?'.
 
@@ -129,15 +149,7 @@ def sentence_panel(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     word durations, added in word order. Words after the last closing word
     belong to no sentence and are left out.
     """
-    closes = _last_char_in(F.col("text"), SENTENCE_END_CHARS).cast("int")
-    w_before = Window.partitionBy(*keys).orderBy("word_index").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*keys)
-    tagged = (
-        words.withColumn("closes", closes)
-        .withColumn("sentence_id", (F.coalesce(F.sum("closes").over(w_before), F.lit(0)) + 1).cast("long"))
-        .withColumn("n_closed", F.sum("closes").over(w_all))
-        .where(F.col("sentence_id") <= F.col("n_closed"))
-    )
+    tagged = with_sentence_ids(words, keys).where(F.col("sentence_id").isNotNull())
     grouped = tagged.groupBy(*keys, "sentence_id").agg(
         F.array_sort(F.collect_list(F.struct("word_index", "text", "duration"))).alias("ws"),
         F.min("onset").alias("onset"),

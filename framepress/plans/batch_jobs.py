@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from framepress.operators import batches as B
 from framepress.operators import operations as O
 from framepress.operators import transcripts as TR
+from framepress.operators.status import merge_stage_outcomes
 from framepress.plans.settings import DEFAULT_LAYOUT, Layout
+from framepress.schemas import STAGES
 from framepress.session import new_run_dir
 from framepress.sources import export
 from framepress.sources import state_store as store
@@ -113,6 +115,27 @@ def done_member_files(members: DataFrame, polls: DataFrame, stored: DataFrame) -
     return from_inline.unionByName(by_file.join(files, "result_uri").select(*keys, "norm"))
 
 
+def once_per_video(files: DataFrame) -> DataFrame:
+    """A video answered more than once keeps the result of its first batch and member."""
+    return files.groupBy("video_id").agg(F.min_by("norm", F.struct("batch_id", "member_index")).alias("norm"))
+
+
+def write_panels(spark: SparkSession, files: DataFrame, out_dir: str, export_root: str | None) -> None:
+    """Word, sentence and transcript tables of normalised recognition (``video_id``, ``norm``), one row per
+    video, under ``out_dir``, and each video's three files under ``export_root`` if given."""
+    files.write.mode("errorifexists").parquet(f"{out_dir}/files")
+    files = spark.read.parquet(f"{out_dir}/files")
+    TR.word_panel(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/word_panel")
+    words = spark.read.parquet(f"{out_dir}/word_panel")
+    TR.sentence_panel(words, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/sentence_panel")
+    TR.transcripts(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/transcripts")
+    if export_root is not None:
+        bundles = export.export_bundles(
+            spark.read.parquet(f"{out_dir}/transcripts"), words, spark.read.parquet(f"{out_dir}/sentence_panel")
+        )
+        export.export_transcripts(bundles, export_root).write.mode("errorifexists").parquet(f"{out_dir}/exported")
+
+
 def write_transcripts(
     spark: SparkSession, members: DataFrame, polls: DataFrame, stored: DataFrame, out_dir: str, export_root: str | None
 ) -> None:
@@ -125,17 +148,7 @@ def write_transcripts(
     late.select("batch_id", "member_index", "video_id", "operation_name", "gcs_uri", "outcome", "source", "result_uri").write.mode(
         "errorifexists"
     ).parquet(f"{out_dir}/missing_downloads")
-    done_member_files(members, polls, stored).write.mode("errorifexists").parquet(f"{out_dir}/files")
-    files = spark.read.parquet(f"{out_dir}/files")
-    TR.word_panel(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/word_panel")
-    words = spark.read.parquet(f"{out_dir}/word_panel")
-    TR.sentence_panel(words, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/sentence_panel")
-    TR.transcripts(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/transcripts")
-    if export_root is not None:
-        bundles = export.export_bundles(
-            spark.read.parquet(f"{out_dir}/transcripts"), words, spark.read.parquet(f"{out_dir}/sentence_panel")
-        )
-        export.export_transcripts(bundles, export_root).write.mode("errorifexists").parquet(f"{out_dir}/exported")
+    write_panels(spark, once_per_video(done_member_files(members, polls, stored)), out_dir, export_root)
 
 
 def finish_downloads(
@@ -231,19 +244,10 @@ def transcript_export(spark: SparkSession, folder: str) -> DataFrame:
     )
     ready = members.where(F.col("outcome").isin("done", "skipped") & F.col("video_id").isNotNull())
     ready = ready.withColumn("outcome", F.lit("done"))
-    files = done_member_files(ready, tables.batch_operations(spark, folder), tables.stored_results(spark, folder))
-    # A video answered more than once keeps the result of its first batch and member.
-    files = files.groupBy("video_id").agg(F.min_by("norm", F.struct("batch_id", "member_index")).alias("norm"))
-    files.write.mode("errorifexists").parquet(f"{out}/files")
-    files = spark.read.parquet(f"{out}/files")
-    words = TR.word_panel(files, ["video_id"])
-    words.write.mode("errorifexists").parquet(f"{out}/word_panel")
-    words = spark.read.parquet(f"{out}/word_panel")
-    TR.sentence_panel(words, ["video_id"]).write.mode("errorifexists").parquet(f"{out}/sentence_panel")
-    sentences = spark.read.parquet(f"{out}/sentence_panel")
-    bundles = export.export_bundles(TR.transcripts(files, ["video_id"]), words, sentences)
+    files = once_per_video(done_member_files(ready, tables.batch_operations(spark, folder), tables.stored_results(spark, folder)))
     root = f"{out}/files_root"
-    export.export_transcripts(bundles, root).write.mode("errorifexists").parquet(f"{out}/exported")
+    write_panels(spark, files, out, root)
+    words, sentences = (spark.read.parquet(f"{out}/{t}") for t in ("word_panel", "sentence_panel"))
     done = spark.read.parquet(f"{out}/exported")
     counts = words.groupBy("video_id").agg(F.count(F.lit(1)).alias("n_words"))
     n_sent = sentences.groupBy("video_id").agg(F.count(F.lit(1)).alias("n_sentences"))
@@ -277,6 +281,78 @@ def merge_poll_outcomes(spark: SparkSession, folder: str, layout: Layout = DEFAU
     )
 
 
+def collect_transcript_tables(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The word, sentence and transcript tables that one collection pass over all polls writes, as one table.
+
+    ``position`` counts from 1 per video and ``panel``. Members whose stored file has
+    not arrived have no rows; the pass lists them for a later one.
+    """
+    out = new_run_dir(spark, "collect")
+    collect_tables(
+        spark, tables.stt_batches(spark, folder), tables.all_polls(spark, folder), tables.video_state(spark, folder),
+        TR.arrived_files(tables.stored_results(spark, folder), tables.new_results(spark, folder)),
+        out, F.current_timestamp(), layout, export_root=f"{out}/files_root", metadata=store.read_metadata(spark, folder),
+    )
+    time = ["onset", "offset", "duration"]
+    words = spark.read.parquet(f"{out}/word_panel").select("video_id", F.lit("word").alias("panel"), F.col("word_index").alias("position"), "text", *time, "sentence_end")
+    sentences = spark.read.parquet(f"{out}/sentence_panel").select("video_id", F.lit("sentence").alias("panel"), F.col("sentence_id").alias("position"), "text", *time)
+    texts = spark.read.parquet(f"{out}/transcripts").select("video_id", F.lit("transcript").alias("panel"), F.lit(1).cast("long").alias("position"), F.col("transcript_text").alias("text"))
+    return words.unionByName(sentences, allowMissingColumns=True).unionByName(texts, allowMissingColumns=True)
+
+
+def advance_state(
+    spark: SparkSession,
+    state_dir: str,
+    outcomes: DataFrame,
+    polls: DataFrame,
+    files: DataFrame,
+    out_dir: str,
+    run_time: Column,
+    layout: Layout = DEFAULT_LAYOUT,
+    export_root: str | None = None,
+) -> DataFrame:
+    """Apply a day's work to the state in ``state_dir`` and write one complete new state into ``out_dir``.
+
+    Worker outcomes of all stages come first, then submissions, then what polls and
+    result files say of submitted batches. A batch with a result file that has not
+    arrived stays submitted, with the reason in its ``error``, and its videos stay as they
+    are. The transcript tables and files of done members are written too. An unfinished
+    state is refused, and the new one is complete once its batch table is there. Returns the new videos.
+    """
+    videos, batches = store.read_state(spark, state_dir)
+    for stage in STAGES:
+        videos = merge_stage_outcomes(videos, outcomes, stage).drop("changed")
+    videos.write.mode("errorifexists").parquet(f"{out_dir}/after_stages")
+    run_key = F.lit(f"{state_dir}\n{out_dir}")
+    videos, added = B.merge_submissions(spark.read.parquet(f"{out_dir}/after_stages"), outcomes, layout.output_root, run_key)
+    videos.drop("changed").write.mode("errorifexists").parquet(f"{out_dir}/after_submissions")
+    videos = spark.read.parquet(f"{out_dir}/after_submissions")
+    batches = batches.unionByName(added)
+
+    B.hold_for_files(B.submitted_members(batches, polls, videos), files).write.mode("errorifexists").parquet(f"{out_dir}/members")
+    members = spark.read.parquet(f"{out_dir}/members")
+    write_transcripts(spark, members, polls, files, out_dir, export_root or layout.output_root)
+    events = B.poll_events(members, B.batch_failure_cascade(batches, polls, videos))
+    merged = B.merge_poll_videos(videos, events, layout.output_root, run_time)
+    store.write_state(out_dir, merged, B.merge_poll_batches(batches, members, run_time), store.read_metadata(spark, state_dir))
+    return store.read_state(spark, out_dir)[0]
+
+
+def run_status_round(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The status table after one working day: all outcomes, submissions and collected results applied at once."""
+    start, out = new_run_dir(spark, "round-start"), new_run_dir(spark, "round")
+    store.write_state(start, tables.video_state(spark, folder), tables.stt_batches(spark, folder), store.read_metadata(spark, folder))
+    files = TR.arrived_files(tables.stored_results(spark, folder), tables.new_results(spark, folder))
+    videos = advance_state(
+        spark, start, tables.stage_outcomes(spark, folder), tables.all_polls(spark, folder), files, out,
+        F.current_timestamp(), layout, f"{out}/files_root",
+    )
+    return videos.select(
+        "video_id", *[f"{s}_status" for s in STAGES], *[f"{s}_attempts" for s in STAGES],
+        "frame_count", "gcs_uri", "transcript_path", "transcription_error",
+    )
+
+
 # The same results stated in SQL (DuckDB, tables registered as views under their names).
 _LATEST = """
 polls AS (SELECT DISTINCT * FROM batch_operations),

@@ -151,8 +151,38 @@ def state_write(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def seed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that a lenient seeding run sets aside, with one reason each."""
+    return M.seed_quarantine(tables.manifest_rows(spark, folder))
+
+
+def refresh_state(
+    spark: SparkSession, videos: DataFrame, batches: DataFrame, rows: DataFrame, out_dir: str, run_time: Column, metadata: DataFrame | None = None
+) -> DataFrame:
+    """Bring a running state up to a newer manifest and write it, with its batches, into ``out_dir``.
+
+    Ids with a violation are left as they are and listed in ``quarantine``. Returns
+    ``video_id`` and ``change`` (added, released or kept) as written beside the state.
+    """
+    refreshed = M.refresh_videos(store.conform_videos(videos), M.seed_videos(rows), run_time)
+    refreshed.write.mode("errorifexists").parquet(f"{out_dir}/refreshed")
+    M.seed_quarantine(rows).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    refreshed = spark.read.parquet(f"{out_dir}/refreshed")
+    store.write_state(out_dir, refreshed, batches, metadata)
+    return refreshed.select("video_id", "change")
+
+
 # The same results stated in SQL (DuckDB, tables registered as views under their names).
 
+SEED_QUARANTINE_SQL = f"""
+WITH r AS (SELECT {strip('id')} AS video_id, {strip('path')} AS p, {strip('is_downloaded')} AS d, {strip('has_heatmap')} AS h FROM manifest_rows),
+g AS (SELECT video_id, count(*) AS n_rows, count(DISTINCT p) > 1 AS pc, count(DISTINCT d) > 1 AS dc, count(DISTINCT h) > 1 AS hc,
+             bool_or(lower(d) NOT IN ({KNOWN_SQL})) AS du, bool_or(lower(h) NOT IN ({KNOWN_SQL})) AS hu FROM r GROUP BY video_id)
+SELECT * FROM (SELECT video_id, CASE WHEN video_id = '' THEN 'blank_id' WHEN pc THEN 'path_conflict' WHEN dc THEN 'is_downloaded_conflict'
+       WHEN du THEN 'is_downloaded_unknown' WHEN hc THEN 'has_heatmap_conflict' WHEN hu THEN 'has_heatmap_unknown' END AS reason, n_rows FROM g)
+WHERE reason IS NOT NULL
+"""
+
 MANIFEST_SCAN_SQL = """
 SELECT coalesce(id, '') AS id, coalesce(path, '') AS path, coalesce(title, '') AS title,
        coalesce(is_downloaded, '') AS is_downloaded, coalesce(has_heatmap, '') AS has_heatmap,

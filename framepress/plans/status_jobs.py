@@ -78,7 +78,7 @@ def merge_outcomes(spark: SparkSession, folder: str, stage: str) -> DataFrame:
     """Merge one stage's outcomes into a new state.
 
     Videos whose latest start has more than one distinct outcome are decided
-    by a fixed tie-break (later finish, then success, then run id) and listed
+    by a fixed tie-break (success, then failure, then later finish, then run id) and listed
     in ``ambiguous_outcomes`` beside the new state.
     """
     videos = tables.video_state(spark, folder)
@@ -351,7 +351,7 @@ _DECIDING = """
 o AS (SELECT DISTINCT * FROM stage_outcomes WHERE stage = '{stage}'),
 runs AS (SELECT video_id, count(DISTINCT run_id) AS n_runs FROM o GROUP BY video_id),
 d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY started_at DESC,
-                          coalesce(finished_at, started_at) DESC, CAST(ok AS INT) DESC NULLS LAST, run_id DESC) AS rn FROM o) WHERE rn = 1),
+                          CAST(ok AS INT) DESC NULLS LAST, coalesce(finished_at, started_at) DESC, run_id DESC) AS rn FROM o) WHERE rn = 1),
 m AS (SELECT v.*, d.video_id IS NOT NULL AND v.{stage}_status IN ('queued', 'failed') AS changed, runs.n_runs,
              d.started_at AS d_started, d.finished_at AS d_finished, d.ok AS d_ok, d.output_path AS d_output,
              d.frame_count AS d_frames, d.error AS d_error

@@ -9,7 +9,9 @@ A collection folder holds one Parquet table per name:
 - ``stored_results``: recognition result files fetched from the object store;
 - ``artifact_files``: a listing of the output root, one row per file;
 - ``stage_outcomes``: worker results of a run, to be merged into the status table;
-- ``analyzed_ids``: videos already analysed downstream.
+- ``analyzed_ids``: videos already analysed downstream;
+- ``new_polls``, ``new_results``: operation snapshots and result files that arrived since;
+- ``speech_replies``: what the recognition service answered for single audio files.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ TABLES = [
     "artifact_files",
     "stage_outcomes",
     "analyzed_ids",
+    "new_polls",
+    "new_results",
+    "speech_replies",
 ]
 
 
@@ -67,3 +72,16 @@ def stage_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def analyzed_ids(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "analyzed_ids")
+
+
+def all_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every operation snapshot so far."""
+    return batch_operations(spark, folder).unionByName(read_table(spark, folder, "new_polls"))
+
+
+def new_results(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "new_results")
+
+
+def speech_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "speech_replies")

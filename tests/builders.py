@@ -72,7 +72,7 @@ def inline_words(*words):
     return {"results": [{"alternatives": [{"transcript": " ".join(words), "confidence": 0.9, "words": ws}], "language_code": "en-US"}]}
 
 
-def entry(uri, **over):
-    e = {"audio_uri": uri, "error": None, "inline_result": None, "transcript": None, "cloud_storage_uri": None, "uri": None}
+def entry(audio, /, **over):
+    e = {"audio_uri": audio, "error": None, "inline_result": None, "transcript": None, "cloud_storage_uri": None, "uri": None}
     e.update(over)
     return e

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["manifest_rows", "video_state", "stt_batches", "batch_operations", "stored_results",
-          "artifact_files", "stage_outcomes", "analyzed_ids"]
+          "artifact_files", "stage_outcomes", "analyzed_ids", "new_polls", "new_results", "speech_replies"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

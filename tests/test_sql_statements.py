@@ -2,10 +2,13 @@
 
 import pytest
 
-from framepress.plans import batch_jobs, manifest_jobs, report_jobs, status_jobs, stream_jobs, transcript_jobs
+from framepress.plans import batch_jobs, manifest_jobs, report_jobs, status_jobs, stream_jobs, transcript_jobs, video_jobs
 from tests.sqlcheck import assert_same, duck
 
 CASES = {
+    "seed_quarantine": (manifest_jobs.seed_quarantine, manifest_jobs.SEED_QUARANTINE_SQL),
+    "analysis_handoff": (video_jobs.analysis_handoff, video_jobs.ANALYSIS_HANDOFF_SQL),
+    "video_timeline": (video_jobs.video_timeline, video_jobs.VIDEO_TIMELINE_SQL),
     "manifest_scan": (manifest_jobs.manifest_scan, manifest_jobs.MANIFEST_SCAN_SQL),
     "manifest_violations": (manifest_jobs.manifest_violations, manifest_jobs.MANIFEST_VIOLATIONS_SQL),
     "parse_flags": (manifest_jobs.parse_flags, manifest_jobs.PARSE_FLAGS_SQL),
