@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framepress.functions.paths import FRAME_PREFIX, IMAGE_DIR
+from framepress.functions.errors import error_text
+from framepress.functions.paths import (
+    FRAME_PREFIX,
+    IMAGE_DIR,
+    SENTENCE_PANEL_FILE,
+    TEXT_PANEL_FILE,
+    TRANSCRIPT_FILE,
+    audio_path,
+    image_dir,
+    result_file,
+)
 from framepress.functions.text import strip_ws
 from framepress.operators import transcripts as TR
 from framepress.operators.operations import latest_snapshots, operation_state, stored_uri, transcript_source
+from framepress.operators.status import FRAME_PATH_PATTERN, RUNNABLE, artifact_inventory
 
 # Frames are named by their number in the source video, which runs at this many frames per second.
 SOURCE_FRAME_RATE = 30
@@ -73,6 +84,73 @@ def restorable_transcripts(inventory: DataFrame, results: DataFrame) -> DataFram
     ).where(F.col("reason").isNotNull())
 
 
+def synchronous_outcomes(videos: DataFrame, files: DataFrame, replies: DataFrame, root: str) -> DataFrame:
+    """What a synchronous run makes of the service's ``replies`` (``audio_path``, ``error``, ``results`` as in stored files).
+
+    One row per video whose audio is done and whose transcription is queued or failed: the new
+    status, error and attempts, and ``norm``, the normalised result of done ones.
+    """
+    audio = F.when(F.coalesce("audio_output_path", F.lit("")) != "", F.col("audio_output_path")).otherwise(audio_path(root, F.col("video_id")))
+    chosen = videos.where((F.col("audio_status") == "done") & F.col("transcription_status").isin(RUNNABLE))
+    chosen = chosen.select("video_id", "transcription_attempts", audio.alias("audio_path"))
+    # Frames make up nearly all of a listing and are no audio.
+    listed = files.where(~F.col("path").rlike(FRAME_PATH_PATTERN)).select(F.col("path").alias("audio_path"), F.lit(True).alias("_exists")).distinct()
+    v = chosen.join(listed, "audio_path", "left").join(replies.withColumn("_answered", F.lit(True)), "audio_path", "left")
+    error = (
+        F.when(F.col("_exists").isNull(), F.concat(F.lit("Audio output does not exist: "), F.col("audio_path")))
+        .when(F.col("_answered").isNull(), F.concat(F.lit("No reply for "), F.col("audio_path")))
+        .otherwise(error_text(F.col("error")))
+    )
+    return v.select(
+        "video_id",
+        "audio_path",
+        F.when(error.isNull(), "done").otherwise("failed").alias("transcription_status"),
+        error.alias("transcription_error"),
+        (F.col("transcription_attempts") + 1).alias("transcription_attempts"),
+        F.when(error.isNull(), TR.normalize_stored(F.col("results"))).alias("norm"),
+    )
+
+
+def results_by_name(files: DataFrame) -> DataFrame:
+    """Per video the latest result file with text, found by the audio's name in its URI: ``video_id``, ``result_uri``, ``norm``."""
+    named = TR.normalized_copies(files).withColumn("video_id", F.regexp_extract("result_uri", r"([^/]*?)_audio_full_[^/]*$", 1))
+    spoken = named.where((F.col("video_id") != "") & (strip_ws(TR.transcript_text(F.col("norm"))) != ""))
+    latest = spoken.groupBy("video_id").agg(F.max_by(F.struct("result_uri", "norm"), F.struct("written_at", "result_uri")).alias("r"))
+    return latest.select("video_id", "r.result_uri", "r.norm")
+
+
+def rebuilt_videos(seeds: DataFrame, files: DataFrame, results: DataFrame, root: str) -> DataFrame:
+    """Seeded videos with the work that their files prove: statuses, outputs, and where the transcript comes from.
+
+    ``results`` is ``results_by_name``; ``norm`` goes along for videos restored from a result.
+    """
+    vid = F.col("video_id")
+    expected = seeds.withColumn("transcript_path", result_file(root, vid, TRANSCRIPT_FILE))
+    v = artifact_inventory(expected, files, root, keep=[*seeds.columns[1:], "transcript_path"]).join(results, "video_id", "left")
+    audio = (F.col("audio_status") == "queued") & F.col("audio_exists")
+    framed = F.col("n_frames") > 0
+    source = F.when(F.col("transcript_exists") & ~F.col("transcript_blank"), "file").when(F.col("norm").isNotNull(), "result")
+    v = v.withColumn("transcript_source", source)
+    spoken, restored = F.col("transcript_source").isNotNull(), F.col("transcript_source") == "result"
+    values = {
+        "audio_status": F.when(audio, "done").otherwise(F.col("audio_status")),
+        "image_status": F.when(framed, "done").otherwise(F.col("image_status")),
+        "transcription_status": F.when(spoken, "done").when(audio & (F.col("transcription_status") == "waiting_audio"), "queued").otherwise(F.col("transcription_status")),
+    }
+    return v.select(
+        *[values.get(c, F.col(c)).alias(c) for c in seeds.columns],
+        F.when(F.col("audio_exists"), audio_path(root, vid)).alias("audio_output_path"),
+        F.when(framed, image_dir(root, vid)).alias("image_output_dir"),
+        F.when(framed, F.col("n_frames")).alias("frame_count"),
+        F.when(spoken, F.col("transcript_path")).alias("transcript_path"),
+        F.when(restored, result_file(root, vid, TEXT_PANEL_FILE)).alias("text_panel_path"),
+        F.when(restored, result_file(root, vid, SENTENCE_PANEL_FILE)).alias("sentence_panel_path"),
+        "transcript_source",
+        F.when(restored, F.col("result_uri")).alias("result_uri"),
+        F.when(restored, F.col("norm")).alias("norm"),
+    )
+
+
 def source_frames(files: DataFrame, root: str) -> DataFrame:
     """``video_id``, ``frame_number`` (in the source video) and ``frame_time`` in seconds of every listed frame file."""
     path = rf"(?s)^\Q{root.rstrip('/')}/\E([^/]+)/{IMAGE_DIR}/{FRAME_PREFIX}([0-9]+)\.png\z"

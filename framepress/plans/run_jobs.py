@@ -10,6 +10,9 @@ lineage never repeats them.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,7 +154,7 @@ def frame_stage_run(
     todo = videos.join(actions.where(F.col("action") == "run"), "video_id", "left_semi")
     frames = _materialize(spark, MD.sample_frames(todo, root, decoder, fps, partitions), f"{out_dir}/frames")
     per_video = frames.groupBy("video_id").agg(
-        F.count("frame_num").alias("frame_count"), F.max("error").alias("error")
+        F.count("path").alias("frame_count"), F.max("error").alias("error")
     )
     ran = per_video.select(
         "video_id",
@@ -179,11 +182,15 @@ def sync_transcription_run(
     limit: int | None = None,
     partitions: int | None = None,
     metadata: DataFrame | None = None,
+    journal: str | None = None,
+    exists: Callable[[str], bool] = os.path.exists,
+    export_root: str | None = None,
 ) -> DataFrame:
     """Recognise runnable videos' audio one file at a time, write panels and transcripts, record outcomes.
 
     There is no length limit here (that applies to batches only). A missing
-    audio file fails the video.
+    audio file fails the video. To finish a run that broke off without paying again,
+    give the same ``journal`` folder to the next one.
     """
     root = layout.output_root
     actions = _selected(spark, videos, listing, "transcription", root, retry_failed, limit, out_dir)
@@ -193,13 +200,13 @@ def sync_transcription_run(
         .otherwise(F.concat(work_dir(root, F.col("video_id")), F.lit(f"/{AUDIO_DIR}/{AUDIO_FILE}")))
         .alias("audio_path"),
     )
-    recognized = _materialize(spark, MD.transcribe_audio(todo, recognizer, partitions), f"{out_dir}/recognized")
+    recognized = _materialize(spark, MD.transcribe_audio(todo, recognizer, partitions, journal, exists), f"{out_dir}/recognized")
     files = recognized.where(F.col("error").isNull()).select("video_id", TR.normalize_inline(F.col("results")).alias("norm"))
     words = _materialize(spark, TR.word_panel(files, ["video_id"]), f"{out_dir}/word_panel")
     sentences = _materialize(spark, TR.sentence_panel(words, ["video_id"]), f"{out_dir}/sentence_panel")
     texts = _materialize(spark, TR.transcripts(files, ["video_id"]), f"{out_dir}/transcripts")
     exported = _materialize(
-        spark, export.export_transcripts(export.export_bundles(texts, words, sentences), root), f"{out_dir}/exported"
+        spark, export.export_transcripts(export.export_bundles(texts, words, sentences), export_root or root), f"{out_dir}/exported"
     )
     ran = recognized.join(exported.select("video_id", F.col("error").alias("export_error")), "video_id", "left").select(
         "video_id",
@@ -321,7 +328,7 @@ def prepare_videos(
     frames = _materialize(spark, MD.sample_frames(videos, out_dir, frame_decoder, fps, partitions), f"{out_dir}/_frames")
     audio = _materialize(spark, MD.extract_audio(videos, out_dir, audio_decoder, partitions), f"{out_dir}/_audio")
     tracks = _materialize(spark, MD.split_stereo(audio.where(F.col("error").isNull()), partitions), f"{out_dir}/_tracks")
-    per_frames = frames.groupBy("video_id").agg(F.count("frame_num").alias("frame_count"), F.max("error").alias("frame_error"))
+    per_frames = frames.groupBy("video_id").agg(F.count("path").alias("frame_count"), F.max("error").alias("frame_error"))
     split_err = tracks.groupBy("video_id").agg(F.max("error").alias("split_error"))
     out = (
         videos.select("video_id")

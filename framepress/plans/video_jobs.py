@@ -8,14 +8,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framepress.functions.paths import TRANSCRIPT_FILE, result_file
+from framepress.operators import manifest as M
 from framepress.operators import recognition as R
 from framepress.operators import reports
 from framepress.operators import status as S
 from framepress.operators import transcripts as TR
 from framepress.plans.batch_jobs import write_panels
+from framepress.plans.manifest_jobs import initial_state
 from framepress.plans.settings import DEFAULT_LAYOUT, Layout
 from framepress.plans.sqltext import strip
 from framepress.session import new_run_dir
+from framepress.sources import state_store as store
 from framepress.sources import tables
 
 PHRASES = ["tomorrow", "café", "you know", "first step", "let me know"]
@@ -73,6 +77,50 @@ def video_timeline(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sync_transcription_outcomes(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """What a synchronous run makes of the service's replies: transcripts and panels are written, every outcome is recorded."""
+    out = new_run_dir(spark, "sync-outcomes")
+    videos = tables.video_state(spark, folder)
+    found = R.synchronous_outcomes(videos, tables.artifact_files(spark, folder), tables.speech_replies(spark, folder), layout.output_root)
+    found = _written(spark, found, f"{out}/found")
+    write_panels(spark, found.where(F.col("norm").isNotNull()).select("video_id", "norm"), out, f"{out}/files_root")
+    ok = F.col("transcription_status") == "done"
+    outcomes = found.select(
+        "video_id", F.lit("transcription").alias("stage"), F.lit(out).alias("run_id"), F.current_timestamp().alias("started_at"), F.current_timestamp().alias("finished_at"),
+        ok.alias("ok"), F.when(ok, result_file(layout.output_root, F.col("video_id"), TRANSCRIPT_FILE)).alias("output_path"),
+        F.lit(None).cast("long").alias("frame_count"), F.lit(None).cast("string").alias("gcs_uri"), F.col("transcription_error").alias("error"),
+    )
+    merged = S.merge_stage_outcomes(videos, _written(spark, outcomes, f"{out}/outcomes"), "transcription")
+    store.write_flagged_state(spark, out, merged, tables.stt_batches(spark, folder), store.read_metadata(spark, folder))
+    done = F.col("norm").isNotNull()
+    return found.select(
+        "video_id", "transcription_status", "transcription_error", "transcription_attempts",
+        F.when(done, TR.transcript_text(F.col("norm"))).alias("transcript_text"),
+        F.when(done, F.size(TR.file_words(F.col("norm")))).cast("long").alias("n_words"),
+        F.when(done, TR.sentence_count(F.col("norm"))).alias("n_sentences"),
+    )
+
+
+def rebuild_status_table(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Rebuild a lost status table from the manifest, the output folders and result files.
+
+    Writes a complete new state, the ids set aside, and the files of every video
+    restored from a result.
+    """
+    out = new_run_dir(spark, "rebuild")
+    rows = tables.manifest_rows(spark, folder)
+    classified = M.classified_ids(rows, keep_blank=True)
+    classified = _written(spark, classified, f"{out}/classified")
+    results = R.results_by_name(TR.arrived_files(tables.stored_results(spark, folder), tables.new_results(spark, folder)))
+    found = R.rebuilt_videos(M.seeds_from_classified(classified), tables.artifact_files(spark, folder), results, layout.output_root)
+    found = _written(spark, found, f"{out}/found")
+    write_panels(spark, found.where(F.col("norm").isNotNull()).select("video_id", "norm"), out, f"{out}/files_root")
+    M.seed_quarantine(rows).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    metadata = store.metadata_row(M.summary_from_classified(classified), tables.table_path(folder, "manifest_rows"), F.current_timestamp())
+    store.write_state(out, initial_state(found, F.current_timestamp()), store.empty_batches(spark), metadata)
+    return found.select("video_id", "audio_status", "image_status", "frame_count", "transcription_status", "transcript_source", "result_uri")
+
+
 @F.pandas_udf("string")
 def bare_word(words: pd.Series) -> pd.Series:
     """Words as they are compared: compatibility form, lower case, nothing but letters and digits at both ends."""

@@ -105,7 +105,7 @@ def test_sync_transcription_missing_audio_fails(spark, scratch):
     out = {r.video_id: r for r in run_jobs.sync_transcription_run(
         spark, v, batches_df(spark, []), scan_output_root(v, root), f"{scratch}/s", "run-s", F.lit(RUN), recognizer,
         layout).collect()}
-    assert out["has"].ok and not out["gone"].ok and "not found" in out["gone"].error
+    assert out["has"].ok and not out["gone"].ok and out["gone"].error.startswith("Audio output does not exist")
     with open(f"{root}/has/result_temp/google_sentence_panel.csv", encoding="utf-8") as fh:
         assert fh.read() == "Text,Onset,Offset,Duration,Sentence ID\nhello there.,0.00,2.00,2.00,1\n"
     state = {r.video_id: r for r in spark.read.parquet(f"{scratch}/s/videos").collect()}
