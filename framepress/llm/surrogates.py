@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from framepress.llm.common import settled, small_side
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+)+"
-SECRET = r"\b[0-9a-fA-F]{32,128}\b"
+SECRET = r"\b[0-9a-fA-F]{32,}+\b"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]?\d)"
 IBAN = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
-CARD = r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)"
+# Not a time stamp in milliseconds: 13 digits in a row from 1 on.
+CARD = r"(?<![\d+])(?!1\d{12}(?!\d))\d(?:[ -]?\d){12,18}(?!\d)"
 # With a country code; (555) 555-1234; 555 555 1234; 06 12 34 56 78; 612 34 56 78; 8 (495) 123-45-67; 020 7946 0958 or 0171/1234567.
 PHONE = r"(?<![\d\p{L}])(?:" + "|".join([
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}",
@@ -42,7 +43,7 @@ PHONE = r"(?<![\d\p{L}])(?:" + "|".join([
 ]) + r")(?!\d)"
 # What a secret is assigned to, up to its first character, and secrets: anything in quotes, or a bare run with a digit.
 SECRET_KEY = r"(?=[aApPsStT])(?i:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private|auth|secret)[_-]?key)[\"']?\s?(?::=|=>|=|:)\s?"
-KEYED = SECRET_KEY + r"(?:\"[^\s\"]{6,256}(?=\")|'[^\s']{6,256}(?=')|(?=[^\s\d]{0,64}\d)[\w+/.~=-]{8,256})"
+KEYED = SECRET_KEY + r"(?:\"[^\s\"]{6,}+(?=\")|'[^\s']{6,}+(?=')|(?=[^\s\d]{0,64}\d)[\w+/.~=-]{8,}+)"
 # Titles that go before a name, by the gender they state.
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Madam|Lady|Dame|Frau|Mme\.?|Mlle\.?|Madame|Mademoiselle|Sra\.?|Srta\.?|Señora|Señorita|Doña|Dra\.|Doctora|Profesora|г-жа|госпожа|Госпожа"
 MALE = r"Mr\.?|Mister|Sir|Lord|Herrn?|Monsieur|Sr\.?|Señor|г-н|господин|Господин"
@@ -53,16 +54,17 @@ NAME = rf"(?<![\p{{L}}\p{{N}}])(?:(?:{TITLE}) )+(?:\p{{Lu}}\. ){{0,3}}(?:(?:von|
 TITLES = rf"^(?:(?:{TITLE}) )+"
 ANY = "|".join([KEYED, EMAIL, SECRET, IP, IBAN, CARD, PHONE, NAME])
 
-LOWER = "abcdefghijklmnopqrstuvwxyz"
-# Syllables that stand-in names are made of, by script, and the endings that mark a woman's or a man's given name.
+# Letters that stand-ins are made of, by script, syllables for names, and the endings that mark a woman's or a man's given name.
+ALPHABETS = {"Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 SYLLABLES = {
-    "latin": ("ba be da do fa ga ka la lo ma mi na ne ra ro sa".split(), ["lia", "nna"], ["rik", "ton"]),
-    "cyrillic": ("ба бе да до фа га ка ла ло ма ми на не ра ро са".split(), ["лия", "нна"], ["рик", "тон"]),
+    "Latin": ("ba be da do fa ga ka la lo ma mi na ne ra ro sa".split(), ["lia", "nna"], ["rik", "ton"]),
+    "Cyrillic": ("ба бе да до фа га ка ла ло ма ми на не ра ро са".split(), ["лия", "нна"], ["рик", "тон"]),
+    "Greek": ("βα βε δα δο φα γα κα λα λο μα μι να νε ρα ρο σα".split(), ["λια", "ννα"], ["ρικ", "τον"]),
 }
 ENDINGS = "(?:" + "|".join(e for _, female, male in SYLLABLES.values() for e in female + male) + ")$"
 # Goes before a name word where it is a unit; no other unit starts like this.
 NAME_UNIT = "name "
-# From this draw on, addresses get longer: short ones may all be taken.
+# From this draw on, stand-ins get longer: short ones may all be taken.
 LONGER = 4
 
 
@@ -71,16 +73,19 @@ def _byte(digest: Column, place: Column) -> Column:
     return F.conv(F.substring(digest, (place * 2) % 62 + 1, F.lit(2)), 16, 10).cast("int")
 
 
-def _same_form(value: Column, digest: Column, letters: str = LOWER) -> Column:
+def _by_script(text: Column, made: Callable[[str], Column]) -> Column:
+    """What ``made`` gives for the script of ``text``; Latin where it is none of the others."""
+    chosen = F.when(text.rlike(r"\p{IsCyrillic}"), made("Cyrillic")).when(text.rlike(r"\p{IsGreek}"), made("Greek"))
+    return chosen.otherwise(made("Latin"))
+
+
+def _same_form(value: Column, digest: Column, latin: str = ALPHABETS["Latin"]) -> Column:
     """``value`` with every digit and letter replaced by another of its sort; all else stays."""
     characters = F.filter(F.split(value, ""), lambda c: c != "")
     pick = lambda alphabet, i: F.substring(F.lit(alphabet), _byte(digest, i) % len(alphabet) + 1, F.lit(1))
+    letter = lambda c, i: _by_script(c, lambda script: pick(latin if script == "Latin" else ALPHABETS[script], i))
     one = lambda c, i: (
-        F.when(c.rlike(r"^\d$"), pick("0123456789", i))
-        .when(c.rlike(r"^\p{IsCyrillic}$"), pick("абвгдежзиклмнопрстуфхцчшэюя", i))
-        .when(c.rlike(r"^\p{Lu}$"), F.upper(pick(letters, i)))
-        .when(c.rlike(r"^\p{L}$"), pick(letters, i))
-        .otherwise(c)
+        F.when(c.rlike(r"^\d$"), pick("0123456789", i)).when(c.rlike(r"^\p{Lu}$"), F.upper(letter(c, i))).when(c.rlike(r"^\p{L}$"), letter(c, i)).otherwise(c)
     )
     return F.array_join(F.transform(characters, one), "")
 
@@ -92,7 +97,16 @@ def _name_stem(word: Column, digest: Column, draw: Column) -> Column:
         table = F.array(*[F.lit(s) for s in SYLLABLES[script][0]])
         return F.array_join(F.transform(F.sequence(F.lit(0), draw + 3), lambda k: F.get(table, _byte(digest, k) % 16)), "")
 
-    return F.initcap(F.when(word.rlike(r"\p{IsCyrillic}"), built("cyrillic")).otherwise(built("latin")))
+    return F.initcap(_by_script(word, built))
+
+
+def _account(value: Column, digest: Column) -> Column:
+    """An account number of the same country, with the two check digits that fit it."""
+    country, rest = F.substring(value, 1, 2), _same_form(F.substr(value, F.lit(5)), digest)
+    characters = F.filter(F.split(F.concat(rest, country, F.lit("00")), ""), lambda c: c.rlike("[0-9A-Z]"))
+    # Letters count as two digits, from A = 10 on.
+    step = lambda rest, c: F.when(c.rlike("[0-9]"), rest * 10 + c.cast("int")).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+    return F.concat(country, F.lpad((98 - F.aggregate(characters, F.lit(0), step)).cast("string"), 2, "0"), rest)
 
 
 def stand_in(unit: Column, key: str, draw: Column) -> Column:
@@ -101,13 +115,17 @@ def stand_in(unit: Column, key: str, draw: Column) -> Column:
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: _byte(digest, i).cast("string")), ".")
     top_level = F.regexp_extract(unit, r"\.[^.]+$", 0)
     stem = F.substr(unit, F.lit(1), F.length(unit) - F.length(top_level))
-    more = F.substr(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), F.greatest(draw - (LONGER - 1), F.lit(0)))
+    more = lambda digits: F.substr(F.translate(digest, *digits), F.lit(1), F.greatest(draw - (LONGER - 1), F.lit(0)))
+    letters, numbers = more(("0123456789", "ghijklmnop")), more(("abcdef", "012345"))
+    # A value without any letter or digit, such as a masked one, gets letters.
+    plain = F.when(unit.rlike(r"[\p{L}\p{N}]"), unit).otherwise(F.regexp_replace(unit, "(?s).", "x"))
     return (
         F.when(unit.startswith(NAME_UNIT), F.concat(F.lit(NAME_UNIT), _name_stem(unit, digest, draw)))
-        .when(unit.contains("@"), F.concat(more, _same_form(stem, digest), top_level))
+        .when(unit.contains("@"), F.concat(letters, _same_form(stem, digest), top_level))
         .when(unit.rlike(rf"^(?:{IP})$"), octets)
-        .when(unit.rlike(rf"^(?:{SECRET})$"), _same_form(unit, digest, "abcdef"))
-        .otherwise(_same_form(unit, digest))
+        .when(unit.rlike(rf"^(?:{SECRET})$"), F.concat(_same_form(unit, digest, "abcdef"), numbers))
+        .when(unit.rlike(rf"^(?:{IBAN})$"), _account(unit, digest))
+        .otherwise(F.concat(_same_form(plain, digest), F.when(plain.rlike(r"\p{L}"), letters).otherwise(numbers)))
     )
 
 
@@ -145,7 +163,7 @@ def _new_name(value: Column, key: str, swap: Callable[[Column], Column]) -> Colu
             stated = lambda titles: F.regexp_extract(value, TITLES, 0).rlike(rf"(?:^| )(?:{titles}) ")
             return F.when(stated(FEMALE), of(female)).when(stated(MALE), of(male)).otherwise(F.lit(""))
 
-        given = F.when(w.rlike(r"\p{IsCyrillic}"), ending("cyrillic")).otherwise(ending("latin"))
+        given = _by_script(w, ending)
         stem = F.substr(swap(F.concat(F.lit(NAME_UNIT), w)), F.lit(len(NAME_UNIT) + 1))
         name = F.concat(stem, F.when(i < F.size(words) - 1, given).otherwise(F.lit("")))
         initial = _same_form(w, F.sha2(F.concat_ws("\x1f", F.lit(key), w), 256))
@@ -206,7 +224,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         mentions.join(small_side(exceptions), "value")
         .groupBy("doc_id")
         .agg(F.map_from_entries(F.collect_set(F.struct("value", "replacement"))).alias("_other"))
-        .select(F.col("doc_id").alias("_id"), "_other")
+        .select(F.col("doc_id").alias("_stand_in_doc"), "_other")
     )
     per_doc = settled(per_doc, "stand-in-exceptions-by-document")
     swap = lambda unit: F.coalesce(F.try_element_at("_other", unit), stand_in(unit, key, F.lit(0)))
@@ -217,12 +235,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rebuilt = F.zip_with(F.split("text", F.col("_pattern"), -1), F.concat(replaced, F.array(F.lit(""))), lambda kept, new: F.concat(kept, new))
     return (
         docs.drop("n_replaced", "_found", "_names", "_pattern")
-        .join(small_side(per_doc), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        .join(small_side(per_doc), F.col("doc_id").eqNullSafe(F.col("_stand_in_doc")), "left")
         .withColumn("_found", found)
         .withColumn("_names", _known_names(F.col("_found"), key, swap))
         .withColumn("_pattern", pattern)
         .withColumn("_found", F.when(F.size("_names") > 0, F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))).otherwise(F.col("_found")))
         .withColumn("n_replaced", F.coalesce(F.size("_found"), F.lit(0)))
         .withColumn("text", F.when(F.col("n_replaced") > 0, F.array_join(rebuilt, "")).otherwise(F.col("text")))
-        .drop("_found", "_names", "_pattern", "_id", "_other")
+        .drop("_found", "_names", "_pattern", "_stand_in_doc", "_other")
     )
