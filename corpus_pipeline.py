@@ -45,17 +45,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any benchmark item, whatever their ids."""
-    rows = numbered(docs)
-    found = leaks.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    found = settled(found.select(F.col("doc_id").alias("_row")).distinct(), "leaking-documents")
-    return rows.join(small_side(found), "_row", "left_anti").select(docs.columns)
+    """Documents without any benchmark item, whatever their ids.
+
+    Rows are told apart by a hash of their text, as equal texts hold the same items.
+    """
+    text = F.xxhash64("text")
+    found = leaks.find_leaks(docs.select(text.alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    found = settled(found.select(F.col("doc_id").alias("_leaking")).distinct(), "leaking-texts")
+    return docs.join(small_side(found), text == F.col("_leaking"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix; one that is taken twice is there twice."""
-    mixed = mixing.mix_sources(docs).where("mix.copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select(docs.columns)
+    mixed = mixing.mix_sources(docs.withColumnRenamed("mix", "_own_mix")).where("mix.copies > 0")
+    mixed = mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
+    return mixed.select(*[F.col("_own_mix").alias(c) if c == "mix" else c for c in docs.columns])
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
