@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framepress.functions.paths import TRANSCRIPT_FILE, result_file
+from framepress.functions.text import bare_word
 from framepress.operators import manifest as M
 from framepress.operators import recognition as R
 from framepress.operators import reports
@@ -121,19 +119,6 @@ def rebuild_status_table(spark: SparkSession, folder: str, layout: Layout = DEFA
     return found.select("video_id", "audio_status", "image_status", "frame_count", "transcription_status", "transcript_source", "result_uri")
 
 
-@F.pandas_udf("string")
-def bare_word(words: pd.Series) -> pd.Series:
-    """Words as they are compared: compatibility form, lower case, nothing but letters and digits at both ends."""
-
-    def bare(word: str | None) -> str:
-        word = unicodedata.normalize("NFKC", word or "").lower()
-        kept = [i for i, c in enumerate(word) if unicodedata.category(c)[0] in "LN"]
-        return word[kept[0] : kept[-1] + 1] if kept else ""
-
-    known = {w: bare(w) for w in words.unique()}
-    return words.map(known)
-
-
 def phrase_moments(spark: SparkSession, folder: str, phrases: list[str] | None = None, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Every moment where given phrases are spoken, with the frame that is on screen."""
     out = new_run_dir(spark, "phrases")
