@@ -14,7 +14,7 @@ PIECE = regex.compile(r"\p{White_Space}*+\P{White_Space}++|\p{White_Space}++")
 # How byte-level definitions without a pattern of their own split a text.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words are remembered rather than pieces, as a word also comes with other characters around it.
-WORDS_REMEMBERED, PIECES_REMEMBERED = 200_000, 50_000
+WORDS_REMEMBERED, PIECES_REMEMBERED = 200_000, 150_000
 LONGEST_REMEMBERED = 64
 
 
