@@ -9,7 +9,9 @@ documents of smallest key.
 A source may hold a large part of the corpus, so its documents are never sorted
 in one task. Keys fall into equal-width buckets, about the square root of the
 source's row count per unit of key: the bucket sums say in which bucket the
-budget runs out, and only the documents of that bucket are sorted.
+budget runs out, and only the documents of that bucket are sorted. Rows equal in
+id and text share a key; they are counted, not sorted, and where the budget runs
+out among them only as many are taken as it allows.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framepress.llm.common import WORD, settled, small_side
+from framepress.operators.ranking import global_row_number
 
 LEAST_WEIGHT = 0.25
 
@@ -73,7 +76,8 @@ def source_cuts(keyed: DataFrame, cycle: Sequence[float] = (5, 2, 1), share: flo
     """Per source, how often all of it is taken and up to which key once more.
 
     ``keyed`` has ``source``, ``size`` and ``key`` per document. Returns ``source``,
-    ``source_size``, ``target``, ``epochs`` and ``cut`` (null: nothing more).
+    ``source_size``, ``target``, ``epochs``, ``cut`` (null: nothing more), and
+    ``cut_taken`` of the ``cut_rows`` rows whose key is the cut itself.
     """
     sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     targets = settled(
@@ -96,16 +100,42 @@ def source_cuts(keyed: DataFrame, cycle: Sequence[float] = (5, 2, 1), share: flo
         .select(F.col("source").alias("s"), F.col("bucket").alias("b"), "before", "top_before")
     )
     last = settled(last, "mix-last-buckets")
-    running = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    room = F.col("rest") - F.col("before") - F.coalesce(F.sum("words").over(running), F.lit(0))
+    fitting = F.when(F.col("size") > 0, F.floor(room / F.col("size") + 0.5)).when(room >= 0, F.col("n")).otherwise(0)
+    at_cut = F.struct("key", F.least("n", "fitting").alias("taken"), F.col("n").alias("rows"))
     cuts = (
         bucketed.join(small_side(last), F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-        .withColumn("middle", F.col("before") + F.sum("size").over(running) - F.col("size") / 2)
+        .groupBy("source", "key", "rest", "before", "top_before")
+        .agg(F.max("size").alias("size"), F.sum("size").alias("words"), F.count(F.lit(1)).alias("n"))
+        .withColumn("fitting", fitting)
         .groupBy("source")
-        .agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("key"))).alias("inside"), F.max("top_before").alias("top_before"))
-        .select(F.col("source").alias("s"), F.coalesce("inside", "top_before").alias("cut"))
+        .agg(F.max(F.when(F.col("fitting") >= 1, at_cut)).alias("inside"), F.max("top_before").alias("top_before"))
+        .select(
+            F.col("source").alias("s"),
+            F.coalesce("inside.key", "top_before").alias("cut"),
+            F.coalesce("inside.taken", F.lit(0)).alias("cut_taken"),
+            F.coalesce("inside.rows", F.lit(0)).alias("cut_rows"),
+        )
     )
     return targets.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        "source", "source_size", "target", "epochs", "cut"
+        "source", "source_size", "target", "epochs", "cut", "cut_taken", "cut_rows"
+    )
+
+
+def first_of_equal_rows(rows: DataFrame) -> DataFrame:
+    """Of ``rows``, whose keys all are their source's cut, mark with ``_more`` = 1 as many per source as its budget allows.
+
+    The rows of a source are equal in id and text, so it does not matter which are
+    taken. They are numbered over many tasks, as one row may be repeated very often.
+    """
+    rows = rows.withColumn("_source", F.col("_cut.source")).withColumn("_row", F.monotonically_increasing_id())
+    ranked = global_row_number(rows, ["_source", "_row"], "_rank")
+    first = ranked.groupBy("_source").agg(F.min("_rank").alias("_first")).withColumnRenamed("_source", "_of")
+    return (
+        ranked.join(small_side(first), F.col("_source").eqNullSafe(F.col("_of")))
+        .withColumn("_more", F.when(F.col("_rank") - F.col("_first") < F.col("_cut.cut_taken"), 1).otherwise(0))
+        .drop("_source", "_row", "_rank", "_first", "_of")
     )
 
 
@@ -118,15 +148,22 @@ def mix_sources(
     wanted of the source), ``copies`` (how often the mix takes the document) and
     ``taken`` (words taken, repeats counted). Documents are taken whole, so a
     source's words differ from its target by half a document at most. A null
-    source is a source of its own; a null or empty text has size 0. Rows equal in
-    id and text are taken together. Draws depend on content and ``seed`` alone, so
-    reruns agree. All other columns pass through, but for one named ``mix``.
+    source is a source of its own; a null or empty text has size 0. Repeated rows
+    count each, and the mix may take only some of them. Draws depend on content and
+    ``seed`` alone, so reruns agree. All other columns pass through, but for one
+    named ``mix``.
     """
     docs = docs.drop("mix")
     size, key = word_count(), sampling_key(text_quality(), seed)
     keyed = settled(docs.select("source", size.alias("size"), key.alias("key")), "mix-keys")
-    cuts = settled(source_cuts(keyed, cycle, share, most), "mix-cuts").select(F.struct("*").alias("_cut"))
-    copies = F.col("_cut.epochs") + F.when(key <= F.col("_cut.cut"), 1).otherwise(0)
+    found = settled(source_cuts(keyed, cycle, share, most), "mix-cuts")
+    cuts = found.select(F.struct("*").alias("_cut"))
+    joined = docs.join(small_side(cuts), F.col("source").eqNullSafe(F.col("_cut.source")))
+    drawn = joined.withColumn("_more", F.when(key <= F.col("_cut.cut"), 1).otherwise(0))
+    if not found.where("cut_taken < cut_rows").isEmpty():
+        divided = F.coalesce((key == F.col("_cut.cut")) & (F.col("_cut.cut_taken") < F.col("_cut.cut_rows")), F.lit(False))
+        drawn = drawn.where(~divided).unionByName(first_of_equal_rows(joined.where(divided)))
+    copies = F.col("_cut.epochs") + F.col("_more")
     mix = F.struct(
         F.col("_size").alias("size"),
         F.col("_cut.source_size").alias("source_size"),
@@ -134,9 +171,4 @@ def mix_sources(
         copies.alias("copies"),
         (copies * F.col("_size")).alias("taken"),
     )
-    return (
-        docs.join(small_side(cuts), F.col("source").eqNullSafe(F.col("_cut.source")))
-        .withColumn("_size", size)
-        .withColumn("mix", mix)
-        .drop("_cut", "_size")
-    )
+    return drawn.withColumn("_size", size).withColumn("mix", mix).drop("_cut", "_size", "_more")

@@ -1,12 +1,13 @@
 """URL filtering by rules, and by trust and distrust spread over links between hosts.
 
-Rules judge part of the pages. Hosts whose pages a rule allows are trusted seeds,
-hosts whose pages a rule blocks are blocked seeds, each by its number of such
-pages. Trust follows links (who is linked by good hosts is likely good); distrust
-follows them backwards (who links to bad hosts is likely bad). Both are
-personalised PageRanks over the host graph. A host is blocked when its distrust
-exceeds its trust plus its own share of all pages, so that a host without links
-and seeds is allowed.
+Rules judge part of the pages, links the rest. Hosts with pages that a rule allows
+are trusted seeds, by the number of those pages. Blocked seeds are only hosts that a
+rule blocks as a whole: a blocked section says nothing about the other pages. Trust
+follows links (who is linked by good hosts is likely good); distrust follows them
+backwards (who links to bad hosts is likely bad). Both are personalised PageRanks
+over the host graph. Only rank that reached a host over links judges it: it is
+blocked when its distrust exceeds its trust plus its own share of all pages. A host
+that no link ties to a seed is allowed.
 """
 
 from __future__ import annotations
@@ -50,18 +51,20 @@ def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def link_rank(links: DataFrame, seeds: DataFrame, rounds: int, follow: float) -> DataFrame:
-    """Personalised PageRank: ``host``, ``rank``.
+    """Personalised PageRank: ``host``, ``rank`` and ``by_links``, the part of the rank that came over links.
 
     ``links`` has ``src``, ``dst`` and ``part`` (the part of ``src``'s rank that goes
     to ``dst``, 1 in all); ``seeds`` has ``host`` and ``seed``, 1 in all. Rank that
     reaches a host without links returns to the seeds.
     """
-    rank = seeds.select("host", F.col("seed").alias("rank"))
+    rank = seeds.select("host", F.col("seed").alias("rank"), F.lit(0.0).alias("by_links"))
     for i in range(rounds):
         passed = rank.join(links, rank["host"] == links["src"]).groupBy("dst").agg((follow * F.sum(F.col("rank") * F.col("part"))).alias("rank"))
         lost = passed.agg((1 - F.coalesce(F.sum("rank"), F.lit(0.0))).alias("lost"))
         returned = seeds.crossJoin(F.broadcast(lost)).select("host", (F.col("seed") * F.col("lost")).alias("rank"))
-        rank = passed.withColumnRenamed("dst", "host").unionByName(returned).groupBy("host").agg(F.sum("rank").alias("rank"))
+        came = passed.select(F.col("dst").alias("host"), "rank", F.col("rank").alias("by_links"))
+        both = came.unionByName(returned.withColumn("by_links", F.lit(0.0)))
+        rank = both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("by_links").alias("by_links"))
         if i % 3 == 2:
             rank = settled(rank, "host-ranks")
     return rank
@@ -86,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], rounds: int =
     ruled = settled(ruled, "ruled-urls")
 
     counts = ruled.groupBy("host").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("r.verdict") == "allow").alias("good"), F.count_if(F.col("r.verdict") == "block").alias("bad")
+        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("r.verdict") == "allow").alias("good"), F.count_if((F.col("r.verdict") == "block") & (F.col("r.path") == "/")).alias("bad")
     )
     totals = counts.agg(F.sum("pages").alias("all_pages"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
     hosts = settled(
@@ -108,8 +111,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], rounds: int =
     distrust = link_rank(parts("dst", "src"), hosts.where("bad > 0").select("host", F.col("bad").alias("seed")), rounds, follow)
     none = F.lit(0.0)
     blocked = (
-        hosts.join(trust.withColumnRenamed("rank", "trust"), "host", "left")
-        .join(distrust.withColumnRenamed("rank", "distrust"), "host", "left")
+        hosts.join(trust.select("host", F.col("by_links").alias("trust")), "host", "left")
+        .join(distrust.select("host", F.col("by_links").alias("distrust")), "host", "left")
         .where((F.col("host") != "") & (F.coalesce("distrust", none) > F.coalesce("trust", none) + F.col("share")))
         .select("host", F.lit("block").alias("by_links"))
     )

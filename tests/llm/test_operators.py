@@ -84,6 +84,18 @@ def test_mix_meets_its_targets(spark, seed):
     assert sorted(found, key=lambda r: r.doc_id) == sorted(again, key=lambda r: r.doc_id)
 
 
+def test_mix_divides_repeated_rows(spark):
+    """One row fills most of its source; the mix takes as many of its copies as the target allows."""
+    rows = [(1, "a b c d", "a")] * 400 + [(i, "x y", "a") for i in range(2, 52)] + [(None, None, "a")] * 9 + [(60, "p q r", "b")] * 300
+    found = mixing.mix_sources(docs(spark, rows).repartition(7)).select("source", "doc_id", "mix.*").collect()
+    assert len(found) == len(rows)
+    for source in ("a", "b"):
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 2
+    again = mixing.mix_sources(docs(spark, rows).repartition(2)).select("source", "doc_id", "mix.*").collect()
+    assert sorted(map(str, found)) == sorted(map(str, again))
+
+
 def test_near_copies_equal_all_pairs(spark):
     rng = random.Random(9)
     bases = [[f"w{rng.randrange(4000)}" for _ in range(rng.choice([2, 4, 30, 90]))] for _ in range(12)]
@@ -274,6 +286,13 @@ def test_url_rules_and_links(spark):
     assert (found[1].host, found[1].path, found[2].path, found[5].host, found[6].path) == ("good.org", "/fr/1", "/", "", "")
 
 
+def test_blocked_section_says_nothing_about_other_pages(spark):
+    pages = [(i, f"https://shop.com/{'de' if i % 2 else 'en'}/{i}", None) for i in range(20)] + [(90, "https://fan.com/", '<a href="//shop.com/en/2">')]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = url_trust.judge_urls(table, [("shop.com/de/", "block"), ("org/", "allow")]).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {i for i in range(20) if i % 2}
+
+
 def test_link_rank_equals_matrix_iteration(spark):
     rng = np.random.default_rng(1)
     part = rng.random((6, 6)) * (rng.random((6, 6)) < 0.4)
