@@ -38,9 +38,14 @@ def local_path(root: str) -> str:
     return re.sub(r"^/+", "/", root[len(scheme[0]) :]) if scheme else root
 
 
+def plain_path(path: Column) -> Column:
+    """A path as Spark lists it, without percent-encoding."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def input_path() -> Column:
     """The path of the file that a row was read from, without percent-encoding."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return plain_path(F.col("_metadata.file_path"))
 
 
 def work_dir(root: str, video_id: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import csv
 import os
+import random
 import wave
 
 import pytest
@@ -47,6 +48,37 @@ def test_manifest_csv_missing_column(spark, scratch):
         read_manifest_csv(spark, path)
 
 
+def test_manifest_csv_split_anywhere(spark, scratch):
+    """Blocks of a few bytes begin within quotes, line ends and long values."""
+    rng = random.Random(4)
+    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "a", "é", "\u2028", "漢字", "x" * 90, '""', "\t", "\ufeff"]
+    want, paths = [], []
+    for name, turn in (("a b+%41.csv", 1), ("b.csv", -1)):
+        rows = [["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in HEADER[:6]] for _ in range(60)] + [["", "p", "", "", "", ""]] * 3
+        paths.append(os.path.join(scratch, name))
+        with open(paths[-1], "w", encoding="utf-8-sig" if turn == 1 else "utf-8", newline="") as fh:
+            w = csv.writer(fh, lineterminator="\r\n") if turn == 1 else csv.writer(fh, lineterminator="\n", quoting=csv.QUOTE_ALL)
+            w.writerows([HEADER[:6][::turn], *[r[::turn] for r in rows]])
+        want += [(name, *r) for r in rows]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = [tuple(r) for r in read_manifest_csv(spark, paths).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("text, said", [("", "no header"), ("v1,/a,t,x,y,3\n", "no header"), (",".join(HEADER) + '\n"a,b\n', "never ends")])
+def test_manifest_csv_rejects_broken_files(spark, scratch, text, said):
+    good, bad = os.path.join(scratch, "good.csv"), os.path.join(scratch, "bad.csv")
+    _write(good, HEADER, ROWS)
+    with open(bad, "w", newline="") as fh:
+        fh.write(text)
+    with pytest.raises(ManifestError, match=f"bad.csv.*{said}"):
+        read_manifest_csv(spark, [good, bad])
+
+
 def _wav(path, channels):
     with wave.open(path, "wb") as w:
         w.setnchannels(channels)
