@@ -123,10 +123,11 @@ def recent_failed_videos(videos: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _listed(top: DataFrame, files: DataFrame) -> DataFrame:
-    """``top`` with ``transcript_exists``; ``top`` is a small limited set, broadcast to the listing."""
+    """``top`` with ``transcript_exists``; ``top`` is a small limited set, broadcast to the listing. A file may be listed repeatedly."""
     hits = (
         files.select(F.col("path").alias("transcript_path"))
         .join(F.broadcast(top.select("transcript_path").where(F.col("transcript_path").isNotNull()).distinct()), "transcript_path", "left_semi")
+        .distinct()
         .withColumn("transcript_exists", F.lit(True))
     )
     return top.join(hits, "transcript_path", "left").withColumn(
