@@ -3,6 +3,7 @@
 import datetime as dt
 
 from framepress.operators import batches as B
+from framepress.operators import manifest as M
 from framepress.operators import reports as R
 from tests.builders import T0, batches_df, outcomes_df, video, videos_df
 
@@ -64,3 +65,10 @@ def test_stage_runs_count_each_video_by_its_latest_row(spark):
     table = outcomes_df(spark, [{"stage": "audio", "run_id": r, "video_id": v, "ok": ok, "started_at": at(h)} for r, v, ok, h in rows])
     found = {r.run_id: (r.selected, r.succeeded, r.failed, r.crashed) for r in R.stage_run_summary(table).collect()}
     assert found == {"r1": (3, 1, 1, 1), "r2": (1, 0, 1, 0)}
+
+
+def test_unanalysed_videos_by_stripped_id(spark):
+    rows = spark.createDataFrame([(" v1 ", "a"), ("v1", "b"), ("v2", "a"), ("v2", "a"), ("v3", "a"), (" ", "a"), (None, "b")], "id string, source_file string")
+    seen = spark.createDataFrame([("v3 ",), ("v3",), (None,), ("v9",)], "video_id string")
+    found = M.unanalyzed_diff(rows, seen).collect()
+    assert sorted((r.video_id, r.n_rows, r.n_sources) for r in found) == [("v1", 2, 2), ("v2", 2, 1)]
