@@ -5,11 +5,12 @@ import os
 import random
 import wave
 
+import pandas as pd
 import pytest
 
 from framepress.operators import manifest as M
 from framepress.operators import status as S
-from framepress.sources.artifacts import scan_output_root
+from framepress.sources.artifacts import _lister, scan_output_root
 from framepress.sources.manifest_csv import ManifestError, read_manifest_csv
 from tests.builders import video, videos_df
 
@@ -123,3 +124,12 @@ def test_output_root_listing_and_inventory(spark, scratch):
     assert inv["-dash"].transcript_exists and inv["-dash"].transcript_blank
     assert inv["plain"].transcript_exists and inv["plain"].transcript_blank is False
     assert not inv["none"].transcript_exists and inv["none"].transcript_blank is None
+
+
+def test_folders_without_files_cost_no_frames(scratch):
+    ids = pd.DataFrame({"video_id": [f"v{i}" for i in range(3000)]})
+    for i in (5, 2000):
+        os.makedirs(f"{scratch}/v{i}/image_temp")
+        open(f"{scratch}/v{i}/image_temp/image_split-0.png", "w").close()
+    frames = list(_lister(scratch)(iter([ids])))
+    assert len(frames) == 1 and list(frames[0]["video_id"]) == ["v5", "v2000"]
