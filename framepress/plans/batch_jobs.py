@@ -127,7 +127,7 @@ def write_panels(spark: SparkSession, files: DataFrame, out_dir: str, export_roo
     files = spark.read.parquet(f"{out_dir}/files")
     TR.word_panel(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/word_panel")
     words = spark.read.parquet(f"{out_dir}/word_panel")
-    TR.sentence_panel(words, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/sentence_panel")
+    TR.sentence_rows(TR.file_sentences(files, ["video_id"]), ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/sentence_panel")
     TR.transcripts(files, ["video_id"]).write.mode("errorifexists").parquet(f"{out_dir}/transcripts")
     if export_root is not None:
         bundles = export.export_bundles(

@@ -28,7 +28,7 @@ def word_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's words cut into sentences at '.', '!' or '?', with times and numbering."""
-    return TR.sentence_panel(TR.word_panel(_files(spark, folder), KEY), KEY)
+    return TR.sentence_rows(TR.once_per_file(TR.file_sentences(_copies(spark, folder), KEY)), KEY)
 
 
 def _copies(spark: SparkSession, folder: str) -> DataFrame:

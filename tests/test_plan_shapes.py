@@ -73,3 +73,8 @@ def test_transcripts_are_not_shuffled_to_class_members(static_plans, data_root):
                 shuffled.append(node.schema().simpleString())
             todo += [node.children().apply(i) for i in range(node.children().size())]
         assert shuffled and not any("alternatives" in s for s in shuffled)
+
+
+def test_sentences_are_cut_without_sorting_words(static_plans, data_root):
+    p = plan(transcript_jobs.sentence_panel(static_plans, f"{data_root}/sf0.01"))
+    assert "Window" not in p and "posexplode" not in p

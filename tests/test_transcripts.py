@@ -151,3 +151,10 @@ def test_export_refuses_unsafe_ids(spark, scratch):
     out = {r.video_id: r.error for r in export.export_transcripts(export.export_bundles(tp, wp, sp), f"{scratch}/root").collect()}
     assert out["ok"] is None and "folder name" in out["../escape"]
     assert not os.path.exists(f"{scratch}/escape")
+
+
+def test_sentences_cut_in_the_file_equal_those_cut_from_word_rows(spark, data_root):
+    files = TR.normalized_files(spark.read.parquet(f"{data_root}/sf0.01/stored_results.parquet"))
+    cut = TR.sentence_rows(TR.file_sentences(files, ["result_uri"]), ["result_uri"])
+    rows = TR.sentence_panel(TR.word_panel(files, ["result_uri"]), ["result_uri"])
+    assert cut.columns == rows.columns and sorted(cut.collect()) == sorted(rows.collect())
