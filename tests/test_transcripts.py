@@ -1,5 +1,7 @@
 """Word, sentence and transcript tables and the exported files, on small hand-built results."""
 
+import csv
+import io
 import json
 import os
 
@@ -153,6 +155,22 @@ def test_export_refuses_unsafe_ids(spark, scratch):
     assert not os.path.exists(f"{scratch}/escape")
 
 
+def test_exported_texts_are_what_the_csv_module_writes(spark):
+    # Made-up words with every character that CSV treats specially.
+    texts = ["plain.", "a,b", 'say "hi"', "line\nbreak", "carriage\rreturn", "", " space ", None, "'", "\t", "é,ü!"]
+    rows = [("v", i + 1, t, i / 3, i / 3 + 1234.5, 1.005, i % 2 == 0) for i, t in enumerate(texts)]
+    words = spark.createDataFrame(rows, "video_id string, word_index long, text string, onset double, offset double, duration double, sentence_end boolean")
+    sentences = words.withColumnRenamed("word_index", "sentence_id")
+    transcripts = spark.createDataFrame([("v", "made up"), ("silent", "")], "video_id string, transcript_text string")
+    bundles = export.export_bundles(transcripts, words.orderBy(F.desc("word_index")), sentences)
+    assert dict(bundles.dtypes) == dict.fromkeys(["video_id", "transcript_text", "text_panel", "sentence_panel"], "string")
+    found = {r.video_id: r for r in bundles.collect()}
+    for column, header, last in (("text_panel", export.WORD_PANEL_HEADER, lambda r: str(r[6])), ("sentence_panel", export.SENTENCE_PANEL_HEADER, lambda r: str(r[1]))):
+        want = io.StringIO()
+        csv.writer(want, lineterminator="\n").writerows([header, *[[r[2], *(f"{x:.2f}" for x in r[3:6]), last(r)] for r in rows]])
+        assert found["v"][column] == want.getvalue()
+
+
 def test_sentences_cut_in_the_file_equal_those_cut_from_word_rows(spark, data_root):
     files = TR.normalized_files(spark.read.parquet(f"{data_root}/sf0.01/stored_results.parquet"))
     cut = TR.sentence_rows(TR.file_sentences(files, ["result_uri"]), ["result_uri"])
