@@ -3,6 +3,7 @@
 import os
 import stat
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,11 @@ def test_synchronous_outcomes_follow_the_replies(spark, listing):
         found = {r.video_id: r for r in R.synchronous_outcomes(videos_df(spark, rows), listing, spark.createDataFrame(reply, schema), "/out").collect()}
         assert sorted(found) == ["a", "b", "x"] and found["b"].transcription_error == "Audio output does not exist: /out/b/audio_temp/audio_full.wav"
         assert all((found[v].transcription_status, found[v].transcription_error, found[v].transcription_attempts) == (status, error, 2) for v in "ax")
+
+
+def test_few_answers_are_in_memory_at_a_time(scratch):
+    asked = []
+    work = MD._transcriber(lambda path: asked.append(path) or [], f"{scratch}/replies", lambda path: True)
+    frames = work(iter([pd.DataFrame({"audio_path": [f"{i}.wav" for i in range(50)]})]))
+    assert len(next(frames)) == len(asked) == MD.ANSWERS_AT_ONCE
+    assert len(asked) < 50 == len(asked) + sum(map(len, frames))
