@@ -2,6 +2,7 @@
 
 import pytest
 
+from framepress.operators import media
 from framepress.plans import batch_jobs, manifest_jobs, report_jobs, status_jobs, transcript_jobs
 
 READ_ONLY_JOBS = [
@@ -78,3 +79,9 @@ def test_transcripts_are_not_shuffled_to_class_members(static_plans, data_root):
 def test_sentences_are_cut_without_sorting_words(static_plans, data_root):
     p = plan(transcript_jobs.sentence_panel(static_plans, f"{data_root}/sf0.01"))
     assert "Window" not in p and "posexplode" not in p
+
+
+def test_recognition_answers_are_never_broadcast(static_plans):
+    audio = static_plans.range(10).selectExpr("string(id) AS video_id", "concat('/', id, '.wav') AS audio_path")
+    p = plan(media.transcribe_audio(audio, lambda path: []))
+    assert "SortMergeJoin" in p and "Broadcast" not in p
